@@ -19,9 +19,18 @@ _RANK = "__latest_rank"
 
 
 def _order(spec) -> Column:
-    """``"col"`` sorts descending (latest first); a Column is used as given."""
+    """``"col"`` sorts descending (latest first), ``("col", "asc")`` ascending.
+
+    A Column is used as given; a callable is called to build one (so order
+    specs can be module constants, defined before any session exists).
+    """
     if isinstance(spec, Column):
         return spec
+    if callable(spec):
+        return spec()
+    if isinstance(spec, tuple):
+        name, direction = spec
+        return F.col(name).asc_nulls_last() if direction == "asc" else F.col(name).desc_nulls_last()
     return F.col(spec).desc_nulls_last()
 
 
