@@ -27,6 +27,7 @@ from cohortscope.operators.distributions import (
 from cohortscope.operators.frequencies import compare_measures, count_by_pair, counts_with_group_mean
 from cohortscope.operators.latest import current_forms
 from cohortscope.plans.sql_text import CURRENT_FORMS, box_sql, two_measures
+from cohortscope.session import work_path
 from cohortscope.sources import read_table
 
 ALCOHOL = ["Dalc", "Walc"]
@@ -300,3 +301,15 @@ s AS (SELECT c.Dalc, c.Walc, sc.district FROM cur c
 ABSENCES_BOX_BY_SCHOOL_SQL = f"""WITH {CURRENT_FORMS},
 cs AS (SELECT upper(trim(school_code)) AS cls, absences FROM cur),
 {box_sql("SELECT cls, CAST(absences AS DOUBLE) AS x FROM cs WHERE absences BETWEEN 0 AND 300", "school_code", groups="SELECT DISTINCT cls FROM cs")}"""
+
+
+def survey_analysis_suite_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the suite into a fresh work folder; one row per written table with its row count."""
+    written = survey_analysis_suite(spark, _responses(spark, base_dir), work_path(spark, "survey_analysis_suite"))
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("analysis"), F.lit(path).alias("path"), "rows")
+             for name, path in written.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
