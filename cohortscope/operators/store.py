@@ -52,8 +52,7 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     except AnalysisException:
         existing = None
     if existing is None:
-        (incoming.select(*columns, BUCKET).write.mode("overwrite")
-         .partitionBy(BUCKET).parquet(path))
+        _write_buckets(incoming.select(*columns, BUCKET), path, dynamic=False)
         return
     # The touched buckets are at most ``buckets`` small integers.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
@@ -61,8 +60,16 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
         return
     old = existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
     merged = latest_per_key(old.unionByName(incoming.select(*columns, BUCKET)), keys, order)
-    (merged.select(*columns, BUCKET).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    _write_buckets(merged.select(*columns, BUCKET), path, dynamic=True)
+
+
+def _write_buckets(rows: DataFrame, path: str, dynamic: bool) -> None:
+    """Write rows by bucket; the (already deduplicated) rows are shuffled by bucket first so that
+    every bucket folder is written by one task instead of one file per task and bucket."""
+    writer = rows.repartition(F.col(BUCKET)).write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> str:

@@ -27,7 +27,7 @@ from cohortscope.operators.distributions import (
 from cohortscope.operators.frequencies import compare_measures, count_by_pair, counts_with_group_mean
 from cohortscope.operators.latest import current_forms
 from cohortscope.plans.sql_text import CURRENT_FORMS, box_sql, two_measures
-from cohortscope.session import work_path
+from cohortscope.session import materialize, work_path
 from cohortscope.sources import read_table
 
 ALCOHOL = ["Dalc", "Walc"]
@@ -196,7 +196,7 @@ def survey_analysis_suite(spark: SparkSession, responses: DataFrame, out_dir: st
     The count cube is checkpointed (it is small: one row per observed
     combination), so the raw forms are scanned exactly once.
     """
-    cube = survey_count_cube(responses).checkpoint(eager=True)
+    cube = materialize(survey_count_cube(responses))
     written = {}
     for name, table in suite_tables(cube).items():
         path = os.path.join(out_dir, name)

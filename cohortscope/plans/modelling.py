@@ -41,7 +41,7 @@ from cohortscope.operators.store import write_table
 from cohortscope.plans.grades import COURSE_GRADES_CTE, COURSE_KEY, current_course_grades
 from cohortscope.plans.merge import MERGED_SURVEY_CTE, merged_survey_from_tables
 from cohortscope.plans.survey_cleaning import CLEAN_SURVEY_RESPONSES_SQL, clean_forms_from_tables
-from cohortscope.session import work_path
+from cohortscope.session import materialize, work_path
 from cohortscope.sources import read_table
 
 # --- survey model -------------------------------------------------------------------
@@ -59,6 +59,11 @@ def survey_model_rows(clean_forms: DataFrame) -> DataFrame:
     return clean_forms.where(all_not_null(SURVEY_REQUIRED))
 
 
+def _model_rows_once(rows: DataFrame) -> DataFrame:
+    """The model rows written once, so fitting passes do not recompute cleaning and joins."""
+    return materialize(rows)
+
+
 def prepare_survey_features(clean_forms: DataFrame, fit_on: str = "all", seed: int = 0,
                             train_fraction: float = 0.8):
     """Prepared survey rows (vectors) and the fitted pipeline; ``fit_on='train'`` fits on the train side only."""
@@ -108,7 +113,8 @@ def response_split_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _survey_split(spark, base_dir):
-    prepared, pipeline = prepare_survey_features(clean_forms_from_tables(spark, base_dir))
+    rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
+    prepared, pipeline = prepare_survey_features(rows)
     train, test = train_test_split(prepared, 0.8, 0, SURVEY_KEY)
     return prepared, pipeline, train, test
 
@@ -136,12 +142,12 @@ def preview_predictions_from_tables(spark: SparkSession, base_dir: str) -> DataF
 
 
 def survey_regression_workflow(spark: SparkSession, base_dir: str):
-    rows = survey_model_rows(clean_forms_from_tables(spark, base_dir))
+    rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
     return rf_regression_workflow(rows, SURVEY_TARGET, SURVEY_FEATURES, SURVEY_CATEGORICAL, key=SURVEY_KEY)
 
 
 def survey_classification_workflow(spark: SparkSession, base_dir: str):
-    rows = survey_model_rows(clean_forms_from_tables(spark, base_dir))
+    rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
     return rf_classification_workflow(rows, SURVEY_TARGET, SURVEY_FEATURES, SURVEY_CATEGORICAL, key=SURVEY_KEY)
 
 
@@ -190,7 +196,7 @@ def survey_model_table_from_tables(spark: SparkSession, base_dir: str) -> DataFr
 
 
 def _grade_model_rows(spark, base_dir):
-    return course_model_table_from_tables(spark, base_dir).where(all_not_null(GRADE_FEATURES))
+    return _model_rows_once(course_model_table_from_tables(spark, base_dir).where(all_not_null(GRADE_FEATURES)))
 
 
 def _prepare_courses(rows: DataFrame, target: str):

@@ -78,3 +78,14 @@ def work_path(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "cohortscope", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used before multi-pass work (pipeline fits, forest training) so the
+    upstream joins and windows run once; a reliable checkpoint, unlike a
+    cache, survives the loss of the executors that computed it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
