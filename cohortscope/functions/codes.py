@@ -62,13 +62,14 @@ CLEANED_ANSWERS = [
 
 
 def normalise_code(column: Column | str, allowed) -> Column:
-    """Trim, match case-insensitively against ``allowed``, return the documented spelling."""
+    """Trim, match case-insensitively against ``allowed``, return the documented spelling.
+
+    A lookup in a literal map (lower-case spelling -> documented spelling);
+    anything not in the map is NULL.
+    """
     key = F.lower(F.trim(F.col(column) if isinstance(column, str) else column))
-    branches = [(key == F.lit(value.lower()), F.lit(value)) for value in allowed]
-    expr = F.when(*branches[0])
-    for cond, value in branches[1:]:
-        expr = expr.when(cond, value)
-    return expr.otherwise(F.lit(None).cast("string"))
+    spellings = F.create_map(*[F.lit(x) for value in allowed for x in (value.lower(), value)])
+    return F.try_element_at(spellings, key)
 
 
 def in_range(column: Column | str, low: int, high: int) -> Column:

@@ -35,7 +35,7 @@ def field_text(raw: Column) -> Column:
     """Trim the field, remove one pair of enclosing double quotes, and map empty text to NULL."""
     trimmed = F.trim(raw)
     unquoted = F.regexp_replace(trimmed, '^"(.*)"\\z', "$1")
-    return F.when(unquoted != "", unquoted)
+    return F.nullif(unquoted, F.lit(""))
 
 
 def field_integer(text: Column) -> Column:

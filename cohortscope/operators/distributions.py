@@ -63,39 +63,46 @@ def box_stats_from_histogram(hist: DataFrame, by: Sequence[str], value: str = "_
                              count: str = "__c") -> DataFrame:
     """Exact box statistics from a histogram of ``(<by...>, value, count)`` rows.
 
-    Rows with a NULL value are ignored.  Returns ``<by...>, n, q1, median, q3,
-    whisker_lo, whisker_hi, n_outliers`` for every group with a value.
+    A group whose rows all have a NULL value is kept with ``n = 0``, no
+    outliers and NULL statistics.  Returns ``<by...>, n, q1, median, q3,
+    whisker_lo, whisker_hi, n_outliers``.
+
+    Two window passes over the (small) histogram: the running count per group
+    in value order, then -- all in one window operator -- the group size and
+    the values at the six positions the quartiles interpolate between.
     """
     by = list(by)
+    v, c = F.col("__v"), F.col("__c")
     hist = hist.select(*by, F.col(value).cast("double").alias("__v"),
-                       F.col(count).cast("long").alias("__c")).where(F.col("__v").isNotNull())
+                       F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0).cast("long").alias("__c"))
     group = Window.partitionBy(*by)
-    running = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (hist.withColumn("__hi", F.sum("__c").over(running))
-                .withColumn("__n", F.sum("__c").over(group)))
-    lo_cum = F.col("__hi") - F.col("__c")
-    picks = {}
+    running = group.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("__hi", F.sum(c).over(running))
+    lo_cum, hi_cum = F.col("__hi") - c, F.col("__hi")
+    n_all = F.sum(c).over(group)
+    picks = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = (n_all - 1).cast("double") * F.lit(p)
+        for side, at in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = v.isNotNull() & (c > 0) & (lo_cum <= at) & (at < hi_cum)
+            picks.append(F.max(F.when(hit, v)).over(group).alias(f"__{name}_{side}"))
+    hist = hist.select("*", n_all.alias("__n"), *picks)
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (F.col("__n") - 1).cast("double") * F.lit(p)
-        picks[name] = pos
-        hist = (hist
-                .withColumn(f"__{name}_lo", F.max(_pick(F.floor(pos), lo_cum, F.col("__hi"), F.col("__v"))).over(group))
-                .withColumn(f"__{name}_hi", F.max(_pick(F.ceil(pos), lo_cum, F.col("__hi"), F.col("__v"))).over(group)))
-    for name, pos in picks.items():
         lo, hi = F.col(f"__{name}_lo"), F.col(f"__{name}_hi")
         hist = hist.withColumn(name, lo + (pos - F.floor(pos)) * (hi - lo))
     iqr = F.col("q3") - F.col("q1")
-    hist = (hist.withColumn("__fence_lo", F.col("q1") - F.lit(1.5) * iqr)
-                .withColumn("__fence_hi", F.col("q3") + F.lit(1.5) * iqr))
-    inside = (F.col("__v") >= F.col("__fence_lo")) & (F.col("__v") <= F.col("__fence_hi"))
+    fence_lo, fence_hi = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    inside = (v >= fence_lo) & (v <= fence_hi)
+    outside = (v < fence_lo) | (v > fence_hi)
     return hist.groupBy(*by).agg(
         F.max("__n").cast("long").alias("n"),
         F.max("q1").alias("q1"),
         F.max("median").alias("median"),
         F.max("q3").alias("q3"),
-        F.least(F.max("q1"), F.min(F.when(inside, F.col("__v")))).alias("whisker_lo"),
-        F.greatest(F.max("q3"), F.max(F.when(inside, F.col("__v")))).alias("whisker_hi"),
-        F.coalesce(F.sum(F.when(~inside, F.col("__c"))), F.lit(0)).cast("long").alias("n_outliers"),
+        F.least(F.max("q1"), F.min(F.when(inside, v))).alias("whisker_lo"),
+        F.greatest(F.max("q3"), F.max(F.when(inside, v))).alias("whisker_hi"),
+        F.coalesce(F.sum(F.when(outside, c)), F.lit(0)).cast("long").alias("n_outliers"),
     )
 
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import clean_school_code, normalise_code
 from cohortscope.operators.distributions import (
-    box_stats,
     box_stats_by_class,
     box_stats_by_class_from_histogram,
+    box_stats_from_histogram,
 )
 from cohortscope.operators.frequencies import compare_measures, count_by_pair, counts_with_group_mean
 from cohortscope.operators.latest import current_forms
@@ -108,16 +108,16 @@ def alcohol_by_district(responses: DataFrame, schools: DataFrame) -> DataFrame:
 
 
 def absences_box_by_school(responses: DataFrame) -> DataFrame:
-    """Box statistics of absences (0..300) for every school with a current form."""
+    """Box statistics of absences (0..300) for every school with a current form.
+
+    Out-of-range and missing absences enter the histogram as NULL values, so a
+    school whose forms carry no valid absences still gets its row (n = 0)
+    without a second pass over the forms.
+    """
     forms = current_forms(responses).select(clean_school_code().alias("school_code"), "absences")
-    valid = forms.where(F.col("absences").between(0, 300))
-    stats = box_stats(valid, ["school_code"], "absences")
-    codes = forms.select("school_code").distinct()
-    return codes.join(stats, on="school_code", how="left").select(
-        "school_code",
-        F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"),
-        "q1", "median", "q3", "whisker_lo", "whisker_hi",
-        F.coalesce(F.col("n_outliers"), F.lit(0).cast("long")).alias("n_outliers"))
+    valid = F.when(F.col("absences").between(0, 300), F.col("absences").cast("double"))
+    hist = forms.groupBy("school_code", valid.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    return box_stats_from_histogram(hist, ["school_code"])
 
 
 # --- the suite: all eight analyses from one grouping-sets aggregation -------------

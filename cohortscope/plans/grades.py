@@ -100,6 +100,18 @@ def forecast_band_summary(grades: DataFrame, forecasts: DataFrame) -> DataFrame:
     return summary_from_counts(class_counts(_band_pairs(grades, forecasts), "band", "forecast_band"))
 
 
+def forecast_bias_by_author(grades: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per (school_year, subject, made_by): courses, mean signed and mean absolute forecast error.
+
+    A positive ``mean_error`` means the latest forecasts ran above the final grade.
+    """
+    pairs = forecasts_with_grades(grades, forecasts).where(
+        F.col("forecast_grade").isNotNull() & F.col("G3").isNotNull())
+    err = F.col("forecast_grade") - F.col("G3").cast("double")
+    return pairs.groupBy("school_year", "subject", "made_by").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(err).alias("mean_error"), F.avg(F.abs(err)).alias("mean_abs_error"))
+
+
 def course_grade_summary(grades: DataFrame, schools: DataFrame) -> DataFrame:
     """Per (school_year, subject, district): courses, mean grades, dropouts and pass rate."""
     courses = current_course_grades(grades).join(
@@ -140,6 +152,10 @@ def forecast_band_summary_from_tables(spark: SparkSession, base_dir: str) -> Dat
     return forecast_band_summary(*_gf(spark, base_dir))
 
 
+def forecast_bias_by_author_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast_bias_by_author(*_gf(spark, base_dir))
+
+
 def course_grade_summary_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return course_grade_summary(read_table(spark, base_dir, "grade_records"), read_table(spark, base_dir, "schools"))
 
@@ -221,3 +237,9 @@ SELECT cg.school_year, cg.subject, s.district, count(*) AS n_courses, avg(G1) AS
        avg(G3) AS mean_g3, count(*) FILTER (WHERE G3 = 0) AS n_dropouts,
        count(*) FILTER (WHERE G3 >= 10) / nullif(count(G3), 0) AS pass_rate
 FROM cg LEFT JOIN schools s ON cg.school_code = s.school_code GROUP BY ALL"""
+
+FORECAST_BIAS_BY_AUTHOR_SQL = f"""WITH {COURSE_GRADES_CTE}, {FORECASTS_CTE}
+SELECT cg.school_year, cg.subject, fc.made_by, count(*) AS n, avg(fc.forecast_grade - cg.G3) AS mean_error,
+       avg(abs(fc.forecast_grade - cg.G3)) AS mean_abs_error
+FROM cg JOIN fc USING (student_ref, school_year, subject)
+WHERE cg.G3 IS NOT NULL AND fc.forecast_grade IS NOT NULL GROUP BY ALL"""

@@ -42,39 +42,55 @@ RECORD_ORDER = ["submitted_at", ("uploaded_at", "asc"), ("upload_id", "asc"), ("
 
 
 def classify_upload_lines(uploads: DataFrame) -> DataFrame:
-    """Each upload line with ``status`` ('skipped', 'rejected' or 'record'), ``reason`` and typed fields."""
-    text = strip_line(F.col("line"))
-    lines = uploads.withColumn("__text", text).withColumn("__fields", split_fields(F.col("__text")))
-    typed = {}
-    for i, name in enumerate(HEADER_FIELDS):
-        raw = field_text(F.col("__fields")[i])
-        if name == "submitted_at":
-            typed[name] = field_timestamp_utc(raw)
-        elif name in INTEGER_FIELDS:
-            typed[name] = field_integer(raw)
-        else:
-            typed[name] = raw
-    lines = lines.select(*uploads.columns, "__text", "__fields",
-                         *[F.when(F.size("__fields") == FIELD_COUNT, expr).alias(f"__f_{name}")
-                           for name, expr in typed.items()])
+    """Each upload line with ``status`` ('skipped', 'rejected' or 'record'), ``reason`` and field texts.
+
+    The line is split once; each field is trimmed and unquoted once (``get``
+    returns NULL for a field a short line does not have), and the checks read
+    the first three fields.
+    """
+    lines = uploads.withColumn("__text", strip_line(F.col("line")))
+    lines = lines.withColumn("__fields", split_fields(F.col("__text")))
+    texts = [field_text(F.get(F.col("__fields"), i)).alias(f"__t_{name}") for i, name in enumerate(HEADER_FIELDS)]
+    lines = lines.select(*uploads.columns, "__text", F.size("__fields").alias("__n_fields"), *texts)
+    lines = (lines.withColumn("__wave", field_integer(F.col("__t_wave")))
+                  .withColumn("__submitted_at", field_timestamp_utc(F.col("__t_submitted_at"))))
     skipped = (F.col("__text") == "") | (F.col("__text") == HEADER_LINE)
     reason = (F.when(skipped, F.lit(None))
-              .when(F.size("__fields") != FIELD_COUNT, F.lit("wrong field count"))
-              .when(F.col("__f_student_ref").isNull(), F.lit("empty student_ref"))
-              .when(~F.coalesce(F.col("__f_wave").between(1, 6), F.lit(False)), F.lit("invalid wave"))
-              .when(F.col("__f_submitted_at").isNull(), F.lit("invalid submitted_at")))
+              .when(F.col("__n_fields") != FIELD_COUNT, F.lit("wrong field count"))
+              .when(F.col("__t_student_ref").isNull(), F.lit("empty student_ref"))
+              .when(~F.coalesce(F.col("__wave").between(1, 6), F.lit(False)), F.lit("invalid wave"))
+              .when(F.col("__submitted_at").isNull(), F.lit("invalid submitted_at")))
     status = F.when(skipped, "skipped").when(reason.isNotNull(), "rejected").otherwise("record")
     return lines.withColumn("reason", reason).withColumn("status", status)
 
 
 def _records(classified: DataFrame) -> DataFrame:
-    recs = classified.where(F.col("status") == "record")
+    """The typed, cleaned record of every line classified as a record.
+
+    Written as ``inline`` of a one-element array (NULL for other lines)
+    rather than as a filter: a filter would be pushed below the classifying
+    projection and repeat its whole expression tree per row.
+    """
     values = []
     for name in HEADER_FIELDS:
-        col = F.col(f"__f_{name}")
-        values.append((clean_answer(name, col) if name in CLEANED_ANSWERS else col).alias(name))
-    return recs.select(*values, clean_school_code("school_code").alias("school_code"),
-                       "upload_id", "line_no", "uploaded_at")
+        if name == "wave":
+            values.append(F.col("__wave").alias(name))
+        elif name == "submitted_at":
+            values.append(F.col("__submitted_at").alias(name))
+        else:
+            text = F.col(f"__t_{name}")
+            typed = field_integer(text) if name in INTEGER_FIELDS else text
+            values.append((clean_answer(name, typed) if name in CLEANED_ANSWERS else typed).alias(name))
+    values += [clean_school_code("school_code").alias("school_code"), F.col("upload_id"), F.col("line_no"),
+               F.col("uploaded_at")]
+    one = F.when(F.col("status") == "record", F.array(F.struct(*values)))
+    return classified.select(F.inline(one))
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The quarantined lines of a classified upload (same ``inline`` form as ``_records``)."""
+    one = F.when(F.col("status") == "rejected", F.array(F.struct(*[F.col(c) for c in QUARANTINE_COLUMNS])))
+    return classified.select(F.inline(one))
 
 
 def parse_survey_uploads(uploads: DataFrame) -> DataFrame:
@@ -85,8 +101,7 @@ def parse_survey_uploads(uploads: DataFrame) -> DataFrame:
 
 def quarantined_upload_lines(uploads: DataFrame) -> DataFrame:
     """Malformed lines with their upload, line number and reason."""
-    classified = classify_upload_lines(uploads)
-    return classified.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS)
+    return rejected_lines(classify_upload_lines(uploads))
 
 
 def run_parse_survey_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
@@ -97,7 +112,7 @@ def run_parse_survey_uploads(spark: SparkSession, base_dir: str, out_dir: str) -
         parsed = latest_per_key(_records(classified), ["student_ref", "wave"], RECORD_ORDER).select(*PARSED_COLUMNS)
         parsed_path = write_table(parsed, os.path.join(out_dir, "parsed"))
         quarantine_path = write_table(
-            classified.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS),
+            rejected_lines(classified),
             os.path.join(out_dir, "quarantine"))
     finally:
         classified.unpersist()

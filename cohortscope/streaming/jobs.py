@@ -22,7 +22,13 @@ from cohortscope.operators.metrics import regression_metrics
 from cohortscope.operators.store import read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
-from cohortscope.plans.uploads import PARSED_COLUMNS, QUARANTINE_COLUMNS, RECORD_ORDER, _records, classify_upload_lines
+from cohortscope.plans.uploads import (
+    PARSED_COLUMNS,
+    RECORD_ORDER,
+    _records,
+    classify_upload_lines,
+    rejected_lines,
+)
 from cohortscope.session import work_path
 from cohortscope.sources import read_table, stream_table
 
@@ -198,8 +204,7 @@ def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) ->
 def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str) -> None:
     classified = classify_upload_lines(batch)
     upsert_latest(_records(classified), store, ["student_ref", "wave"], RECORD_ORDER)
-    write_batch_partition(classified.where(F.col("status") == "rejected").select(*QUARANTINE_COLUMNS),
-                          quarantine, batch_id)
+    write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
 def run_upload_parsing(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,

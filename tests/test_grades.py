@@ -14,6 +14,7 @@ CASES = [
     (G.forecast_band_report_from_tables, G.FORECAST_BAND_REPORT_SQL),
     (G.forecast_band_summary_from_tables, G.FORECAST_BAND_SUMMARY_SQL),
     (G.course_grade_summary_from_tables, G.COURSE_GRADE_SUMMARY_SQL),
+    (G.forecast_bias_by_author_from_tables, G.FORECAST_BIAS_BY_AUTHOR_SQL),
 ]
 
 
