@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from cohortscope.operators.latest import latest_per_key
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+# Folder (ignored by Spark's file listing, as it starts with "_") recording a store's bucket count.
+META = "_store_meta"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -36,23 +37,40 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def store_buckets(spark: SparkSession, path: str) -> int | None:
+    """The bucket count a store was created with, or None if there is no store at ``path``."""
+    try:
+        return int(spark.read.json(f"{path}/{META}").first()["buckets"])
+    except AnalysisException:
+        return None
+
+
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
-                  buckets: int = DEFAULT_BUCKETS) -> None:
+                  buckets: int | None = None) -> None:
     """Merge ``updates`` into the store at ``path``, keeping per key the latest row by ``order``.
 
     ``order`` is as for ``latest_per_key`` (column names sort descending); it
-    must be a total order, ending with a unique id.  ``buckets`` is fixed for
-    the life of a store.
+    must be a total order, ending with a unique id.  A new store gets
+    ``buckets`` buckets (default: the session's shuffle partition count; size
+    it so that one bucket is a comfortable amount for one task) and keeps that
+    count for its life.
     """
     spark = updates.sparkSession
     columns = updates.columns
-    incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, buckets))
+    fixed = store_buckets(spark, path)
+    if fixed is None:
+        # Record the bucket count before any data, so a store never has data without it.
+        fixed = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.createDataFrame([(fixed,)], "buckets int").coalesce(1).write.mode("overwrite").json(f"{path}/{META}")
+    elif buckets is not None and buckets != fixed:
+        raise ValueError(f"the store at {path} has {fixed} buckets, not {buckets}")
+    incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, fixed))
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:
         existing = None
     if existing is None:
-        _write_buckets(incoming.select(*columns, BUCKET), path, dynamic=False)
+        _write_buckets(incoming.select(*columns, BUCKET), path, dynamic=True)
         return
     # The touched buckets are at most ``buckets`` small integers.
     touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]

@@ -66,8 +66,12 @@ def _model_rows_once(rows: DataFrame) -> DataFrame:
 
 def prepare_survey_features(clean_forms: DataFrame, fit_on: str = "all", seed: int = 0,
                             train_fraction: float = 0.8):
-    """Prepared survey rows (vectors) and the fitted pipeline; ``fit_on='train'`` fits on the train side only."""
-    rows = survey_model_rows(clean_forms)
+    """Prepared survey rows (vectors) and the fitted pipeline; ``fit_on='train'`` fits on the train side only.
+
+    The model rows are written once first, so the indexer and scaler fits and
+    the transform do not each recompute the cleaning.
+    """
+    rows = _model_rows_once(survey_model_rows(clean_forms))
     fit_rows = rows.where(is_train(SURVEY_KEY, seed, train_fraction)) if fit_on == "train" else None
     prepared, model = prepare_features(rows, SURVEY_TARGET, SURVEY_FEATURES, SURVEY_CATEGORICAL, SURVEY_KEY,
                                        fit_rows=fit_rows)
@@ -113,8 +117,7 @@ def response_split_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _survey_split(spark, base_dir):
-    rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
-    prepared, pipeline = prepare_survey_features(rows)
+    prepared, pipeline = prepare_survey_features(clean_forms_from_tables(spark, base_dir))
     train, test = train_test_split(prepared, 0.8, 0, SURVEY_KEY)
     return prepared, pipeline, train, test
 
