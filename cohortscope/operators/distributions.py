@@ -174,8 +174,10 @@ def box_outliers_by_class(df: DataFrame, by: str, value: str, first: int, last:
     if last - first + 1 <= MAX_BROADCAST_CLASSES:
         fences = F.broadcast(fences)
     v = F.col(value).cast("double")
-    side = (F.when(v < F.col("fence_lo"), F.lit("low"))
-            .when(v > F.col("fence_hi"), F.lit("high")))
+    # NULL and NaN values are not drawn (Spark orders NaN above every number).
+    drawn = v.isNotNull() & ~F.isnan(v)
+    side = (F.when(drawn & (v < F.col("fence_lo")), F.lit("low"))
+            .when(drawn & (v > F.col("fence_hi")), F.lit("high")))
     columns = df.columns
     joined = ranged.join(fences, on=by, how="inner")
     return (joined.withColumn("side", side).where(F.col("side").isNotNull())
