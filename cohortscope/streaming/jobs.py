@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import clean_school_code
 from cohortscope.operators.frequencies import unpivot_measures
-from cohortscope.operators.metrics import regression_metrics
 from cohortscope.operators.store import read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
@@ -29,7 +28,7 @@ from cohortscope.plans.uploads import (
     classify_upload_lines,
     rejected_lines,
 )
-from cohortscope.session import work_path
+from cohortscope.session import materialize, work_path
 from cohortscope.sources import read_table, stream_table
 
 SURVEY_KEY = ["student_ref", "wave"]
@@ -243,26 +242,96 @@ def _tagged(df: DataFrame, kind: str, own: list[str], other: DataFrame) -> DataF
     return df.select(*cols)
 
 
+_STAT_SUMS = ["n", "s_e2", "s_abs", "s_y", "s_y2"]
+
+
+def _contribution_sums(y, yhat) -> list:
+    """Per-row terms of the sufficient statistics of one (label, prediction) pair (0 when absent)."""
+    present = y.isNotNull() & yhat.isNotNull()
+    e = y - yhat
+    return [F.when(present, 1).otherwise(0).cast("long"), F.when(present, e * e).otherwise(0.0),
+            F.when(present, F.abs(e)).otherwise(0.0), F.when(present, y).otherwise(0.0),
+            F.when(present, y * y).otherwise(0.0)]
+
+
+def metrics_from_sums(stats: DataFrame) -> DataFrame:
+    """Error metrics from the sufficient statistics; groups without pairs are dropped."""
+    n = F.col("n")
+    mse = F.col("s_e2") / n
+    var = F.col("s_y2") / n - (F.col("s_y") / n) * (F.col("s_y") / n)
+    return stats.where(n > 0).select(
+        "school_year", "subject", n.alias("n"), F.sqrt(mse).alias("rmse"), mse.alias("mse"),
+        (F.col("s_abs") / n).alias("mae"), F.when(var != 0, F.lit(1.0) - mse / var).alias("r2"))
+
+
+def _latest_stats(spark: SparkSession, stats_path: str, batch_id: int) -> DataFrame | None:
+    versions = read_store(spark, stats_path)
+    if versions is None:
+        return None
+    earlier = versions.where(F.col("batch_id") < batch_id)
+    last = earlier.agg(F.max("batch_id")).first()[0]
+    return None if last is None else earlier.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Apply grade records and forecasts of one batch, then refresh the metrics table."""
-    grade_store, forecast_store = os.path.join(out_dir, "grades"), os.path.join(out_dir, "forecasts")
-    records = batch.where(F.col("kind") == "grade").select(*G.COURSE_KEY, *_GRADE_PART)
-    forecasts = batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS)
-    G.upsert_course_grades(records, grade_store)
-    G.write_latest_forecasts(forecasts, forecast_store)
+    """Apply one batch of grade records and forecasts and update the error metrics incrementally.
+
+    1. upsert both current tables (idempotent);
+    2. for the courses in the batch, take the new (G3, forecast) pair and the
+       pair that was counted before -- from the contribution store, which also
+       remembers the pair before the batch that last wrote it, so a replayed
+       batch sees the same old pair;
+    3. write statistics version ``batch_id`` = previous version + (new - old),
+       then the contribution rows, then the metrics.
+    Work per batch is proportional to the batch, not to the tables.
+    """
     spark = batch.sparkSession
+    grade_store, forecast_store = os.path.join(out_dir, "grades"), os.path.join(out_dir, "forecasts")
+    pair_store, stats_path = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "statistics")
+    key = G.COURSE_KEY
+    G.upsert_course_grades(batch.where(F.col("kind") == "grade").select(*key, *_GRADE_PART), grade_store)
+    G.write_latest_forecasts(batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS), forecast_store)
+
+    courses = batch.select(*key).distinct()
     grades_now, forecasts_now = read_store(spark, grade_store), read_store(spark, forecast_store)
-    if grades_now is None or forecasts_now is None:
-        return
-    pairs = grades_now.join(forecasts_now.select(*G.FORECAST_COLUMNS), on=G.COURSE_KEY, how="inner")
-    metrics = regression_metrics(pairs, "G3", "forecast_grade", by=["school_year", "subject"])
-    metrics.write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
+    new = courses
+    new = new.join(grades_now.select(*key, "G3"), on=key, how="left") if grades_now is not None \
+        else new.withColumn("G3", F.lit(None).cast("int"))
+    new = new.join(forecasts_now.select(*key, "forecast_grade"), on=key, how="left") if forecasts_now is not None \
+        else new.withColumn("forecast_grade", F.lit(None).cast("double"))
+    both = F.col("G3").isNotNull() & F.col("forecast_grade").isNotNull()
+    new = new.select(*key, F.when(both, F.col("G3").cast("double")).alias("y"),
+                     F.when(both, F.col("forecast_grade")).alias("yhat"))
+    counted = read_store(spark, pair_store)
+    if counted is None:
+        joined = new.withColumn("old_y", F.lit(None).cast("double")).withColumn("old_yhat", F.lit(None).cast("double"))
+    else:
+        replay = F.col("_batch") == batch_id
+        old = counted.select(*key, F.when(replay, F.col("prev_y")).otherwise(F.col("y")).alias("old_y"),
+                             F.when(replay, F.col("prev_yhat")).otherwise(F.col("yhat")).alias("old_yhat"))
+        joined = new.join(old, on=key, how="left")
+    joined = materialize(joined)
+
+    news = _contribution_sums(F.col("y"), F.col("yhat"))
+    olds = _contribution_sums(F.col("old_y"), F.col("old_yhat"))
+    delta = joined.groupBy("school_year", "subject").agg(
+        *[F.sum(a - b).alias(name) for name, a, b in zip(_STAT_SUMS, news, olds)])
+    previous = _latest_stats(spark, stats_path, batch_id)
+    totals = delta if previous is None else previous.unionByName(delta)
+    stats = totals.groupBy("school_year", "subject").agg(*[F.sum(c).alias(c) for c in _STAT_SUMS])
+    write_batch_partition(stats, stats_path, batch_id)
+
+    rows = joined.select(*key, "y", "yhat", F.col("old_y").alias("prev_y"), F.col("old_yhat").alias("prev_yhat"),
+                         F.lit(batch_id).cast("long").alias("_batch"))
+    upsert_latest(rows, pair_store, key, ["_batch"])
+    current = _latest_stats(spark, stats_path, batch_id + 1)
+    metrics_from_sums(current).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
 
 
 def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, grade_pattern: str | None = None,
                           forecast_pattern: str | None = None, max_files_per_trigger: int | None = None,
                           trigger: str | None = None):
-    """One query over both streams (a union), so store updates and metric refreshes never race."""
+    """One query over both streams (a union), so store updates and metric updates never race."""
     records = stream_table(spark, source_dir, "grade_records", grade_pattern, max_files_per_trigger)
     forecasts = stream_table(spark, source_dir, "grade_forecasts", forecast_pattern, max_files_per_trigger)
     both = _tagged(records, "grade", _GRADE_PART, forecasts).unionByName(

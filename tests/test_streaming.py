@@ -148,3 +148,24 @@ def test_forecast_accuracy_two_streams(spark, sf001, staged):
         assert got[k]["n"] == want[k]["n"]
         for m in ("rmse", "mse", "mae", "r2"):
             assert got[k][m] == pytest.approx(want[k][m], rel=1e-9)
+
+
+def test_forecast_accuracy_batches_replay_safely(spark, sf001, tmp_path):
+    out = str(tmp_path / "fa")
+    records = read_table(spark, sf001, "grade_records")
+    forecasts = read_table(spark, sf001, "grade_forecasts")
+    both = J._tagged(records, "grade", J._GRADE_PART, forecasts).unionByName(
+        J._tagged(forecasts, "forecast", J._FORECAST_PART, records))
+    first, rest = both.randomSplit([0.5, 0.5], seed=3)
+    first, rest = first.cache(), rest.cache()
+    J.forecast_accuracy_batch(first, 0, out)
+    J.forecast_accuracy_batch(rest, 1, out)
+    J.forecast_accuracy_batch(rest, 1, out)      # replay of batch 1
+    J.forecast_accuracy_batch(first, 2, out)     # the same rows delivered again
+    got = {(r[0], r[1]): r for r in spark.read.parquet(os.path.join(out, "metrics")).collect()}
+    want = {(r[0], r[1]): r for r in G.forecast_accuracy(records, forecasts).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k]["n"] == want[k]["n"]
+        for m in ("rmse", "mse", "mae", "r2"):
+            assert got[k][m] == pytest.approx(want[k][m], rel=1e-9)
