@@ -40,7 +40,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
 def store_buckets(spark: SparkSession, path: str) -> int | None:
     """The bucket count a store was created with, or None if there is no store at ``path``."""
     try:
-        return int(spark.read.json(f"{path}/{META}").first()["buckets"])
+        return int(spark.read.schema("buckets int").json(f"{path}/{META}").first()["buckets"])
     except AnalysisException:
         return None
 

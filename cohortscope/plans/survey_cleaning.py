@@ -10,7 +10,6 @@ values were missing, invalid or needed normalising.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,57 +105,42 @@ def clean_forms_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 VALIDATED_COLUMNS = ["school_code"] + CLEANED_ANSWERS
 
 
-def _problem_checks(known_flag: str, clean_code: str):
-    """(column_name, problem, condition) for every validated column."""
-    checks = []
-    for name in VALIDATED_COLUMNS:
-        raw = F.col(name)
-        if name == "school_code":
-            valid, cleaned = F.col(known_flag).isNotNull(), F.col(clean_code)
-        else:
-            cleaned = clean_answer(name)
-            valid = cleaned.isNotNull()
-        checks.append((name, "missing", raw.isNull()))
-        checks.append((name, "invalid", raw.isNotNull() & ~valid))
-        if name == "school_code" or name in CODED_VALUES:
-            checks.append((name, "normalised", valid & (cleaned != raw)))
-    return checks
-
-
 def survey_validation_report(responses: DataFrame, schools: DataFrame) -> DataFrame:
     """Per (column_name, problem): how many distinct forms had a missing, invalid or normalised value.
 
     Forms are counted once per response_id.  Two extra rows under column '*'
     count repeated deliveries and superseded forms.  Only counts above zero
-    are reported.
-
-    Every row's problem flags are packed into 64-bit masks next to the scan, so
-    removing repeated deliveries shuffles only the id, the (student, wave) key
-    and the masks, not the raw answers.
+    are reported.  Repeated deliveries are removed by grouping on the id and
+    the validated answers only (short codes and integers; the free-text
+    comment is never shuffled), with map-side combining of copies.
     """
+    distinct_forms = (responses.select("response_id", "student_ref", "wave", *VALIDATED_COLUMNS)
+                      .groupBy("response_id", "student_ref", "wave", *VALIDATED_COLUMNS)
+                      .agg(F.count(F.lit(1)).alias("__copies")))
     known = _known_schools(schools).withColumnRenamed("school_code", "__clean_code")
-    rows = (responses.select("response_id", "student_ref", "wave", *VALIDATED_COLUMNS)
-            .withColumn("__clean_code", clean_school_code())
-            .join(known, on="__clean_code", how="left"))
-    checks = _problem_checks("__known", "__clean_code")
-    masks = []
-    for start in range(0, len(checks), 63):
-        bits = [F.when(cond, F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
-                for i, (_, _, cond) in enumerate(checks[start:start + 63])]
-        masks.append(reduce(lambda a, b: a.bitwiseOR(b), bits).alias(f"__m{start // 63}"))
-    flagged = rows.select("response_id", "student_ref", "wave", *masks)
-    mask_names = [f"__m{i}" for i in range(len(masks))]
-    # Copies of a form are identical rows, so their masks agree; max keeps one.
-    forms = flagged.groupBy("response_id", "student_ref", "wave").agg(
-        F.count(F.lit(1)).alias("__copies"), *[F.max(m).alias(m) for m in mask_names])
+    forms = (distinct_forms.withColumn("__clean_code", clean_school_code())
+             .join(known, on="__clean_code", how="left"))
     aggs = [F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__ids"),
             F.count_distinct("student_ref", "wave").alias("__keys")]
-    for i, (name, problem, _) in enumerate(checks):
-        mask, bit = mask_names[i // 63], i % 63
-        aggs.append(F.count(F.when(F.col(mask).bitwiseAND(F.lit(1 << bit)) != 0, 1)).alias(f"__{i}"))
+    problems = []
+    for name in VALIDATED_COLUMNS:
+        raw = F.col(name)
+        if name == "school_code":
+            valid = F.col("__known").isNotNull()
+            cleaned = F.col("__clean_code")
+        else:
+            cleaned = clean_answer(name)
+            valid = cleaned.isNotNull()
+        checks = {"missing": raw.isNull(), "invalid": raw.isNotNull() & ~valid}
+        if name == "school_code" or name in CODED_VALUES:
+            checks["normalised"] = valid & (cleaned != raw)
+        for problem, cond in checks.items():
+            alias = f"__{name}__{problem}"
+            aggs.append(F.count(F.when(cond, 1)).alias(alias))
+            problems.append((name, problem, alias))
     totals = forms.agg(*aggs)
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"), F.col(f"__{i}").alias("n"))
-               for i, (c, p, _) in enumerate(checks)]
+    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("problem"), F.col(a).alias("n"))
+               for c, p, a in problems]
     entries.append(F.struct(F.lit("*").alias("column_name"), F.lit("repeated_delivery").alias("problem"),
                             (F.col("__rows") - F.col("__ids")).alias("n")))
     entries.append(F.struct(F.lit("*").alias("column_name"), F.lit("superseded").alias("problem"),

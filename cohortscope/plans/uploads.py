@@ -64,7 +64,7 @@ def classify_upload_lines(uploads: DataFrame) -> DataFrame:
     return lines.withColumn("reason", reason).withColumn("status", status)
 
 
-def _records(classified: DataFrame) -> DataFrame:
+def upload_records(classified: DataFrame) -> DataFrame:
     """The typed, cleaned record of every line classified as a record.
 
     Written as ``inline`` of a one-element array (NULL for other lines)
@@ -88,14 +88,14 @@ def _records(classified: DataFrame) -> DataFrame:
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The quarantined lines of a classified upload (same ``inline`` form as ``_records``)."""
+    """The quarantined lines of a classified upload (same ``inline`` form as ``upload_records``)."""
     one = F.when(F.col("status") == "rejected", F.array(F.struct(*[F.col(c) for c in QUARANTINE_COLUMNS])))
     return classified.select(F.inline(one))
 
 
 def parse_survey_uploads(uploads: DataFrame) -> DataFrame:
     """One typed, cleaned record per (student_ref, wave) from the upload lines."""
-    records = _records(classify_upload_lines(uploads))
+    records = upload_records(classify_upload_lines(uploads))
     return latest_per_key(records, ["student_ref", "wave"], RECORD_ORDER).select(*PARSED_COLUMNS)
 
 
@@ -109,7 +109,7 @@ def run_parse_survey_uploads(spark: SparkSession, base_dir: str, out_dir: str) -
     uploads = read_table(spark, base_dir, "survey_uploads")
     classified = classify_upload_lines(uploads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        parsed = latest_per_key(_records(classified), ["student_ref", "wave"], RECORD_ORDER).select(*PARSED_COLUMNS)
+        parsed = latest_per_key(upload_records(classified), ["student_ref", "wave"], RECORD_ORDER).select(*PARSED_COLUMNS)
         parsed_path = write_table(parsed, os.path.join(out_dir, "parsed"))
         quarantine_path = write_table(
             rejected_lines(classified),

@@ -24,7 +24,7 @@ from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL,
 from cohortscope.plans.uploads import (
     PARSED_COLUMNS,
     RECORD_ORDER,
-    _records,
+    upload_records,
     classify_upload_lines,
     rejected_lines,
 )
@@ -202,7 +202,7 @@ def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) ->
 
 def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str) -> None:
     classified = classify_upload_lines(batch)
-    upsert_latest(_records(classified), store, ["student_ref", "wave"], RECORD_ORDER)
+    upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER)
     write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
