@@ -60,9 +60,25 @@ def value_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def box_stats_from_histogram(hist: DataFrame, by: Sequence[str], value: str = "__v",
-                             count: str = "__c") -> DataFrame:
+                             count: str = "__c", buckets: int = 1) -> DataFrame:
     """Exact box statistics from a histogram of ``(<by...>, value, count)`` rows.
 
+    With ``buckets = 1`` each group's histogram is ordered in one window
+    partition: one row per distinct value of the group, which suits discrete
+    values (counts, grades, scales).  For groups with very many distinct
+    values, ``buckets > 1`` splits every group's value range into that many
+    sketch-chosen buckets and orders each bucket on its own, so no task holds
+    a whole group; the result is the same, exact.
+    """
+    if buckets > 1:
+        return _box_stats_split(hist, list(by), value, count, buckets)
+    return _box_stats_one_window(hist, list(by), value, count)
+
+
+def _box_stats_one_window(hist: DataFrame, by: Sequence[str], value: str = "__v",
+                          count: str = "__c") -> DataFrame:
+    """Exact box statistics, each group's histogram ordered in one window partition.
+
     A group whose rows all have a NULL value is kept with ``n = 0``, no
     outliers and NULL statistics.  Returns ``<by...>, n, q1, median, q3,
     whisker_lo, whisker_hi, n_outliers``.
@@ -106,14 +122,77 @@ def box_stats_from_histogram(hist: DataFrame, by: Sequence[str], value: str = "_
     )
 
 
-def box_stats(df: DataFrame, by: Sequence[str] | str, value: str) -> DataFrame:
+def _quartile_positions(n: Column):
+    """(name, fraction, lower position, upper position) of the three quartiles of a group of size n."""
+    out = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = (n - 1).cast("double") * F.lit(p)
+        out.append((name, pos, F.floor(pos), F.ceil(pos)))
+    return out
+
+
+def _box_stats_split(hist: DataFrame, by: list[str], value: str, count: str, buckets: int) -> DataFrame:
+    """Exact box statistics with every group's values ordered in ``buckets`` separate pieces.
+
+    1. a quantile sketch per group gives bucket bounds over its distinct values;
+    2. per (group, bucket) counts give each bucket's offset within its group;
+    3. running counts inside each (group, bucket) plus the offset give every
+       value's global position, from which the quartile picks are aggregated;
+    4. fences are joined back (one row per group) for whiskers and outliers.
+    All groupings aggregate partially before their shuffle.
+    """
+    v, c = F.col("__v"), F.col("__c")
+    hist = hist.select(*by, F.col(value).cast("double").alias("__v"), F.col(count).cast("long").alias("__c"))
+    groups = hist.select(*by).distinct()
+    values = hist.where(v.isNotNull() & (c > 0))
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy(*by).agg(F.percentile_approx("__v", fractions, 10000).alias("__bounds"))
+    tagged = values.join(bounds, on=by, how="inner").select(
+        *by, "__v", "__c", F.size(F.filter("__bounds", lambda b: b < F.col("__v"))).alias("__b"))
+    per_bucket = tagged.groupBy(*by, "__b").agg(F.sum("__c").alias("__bc"))
+    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*by, "__b", F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__off"),
+                                F.sum("__bc").over(Window.partitionBy(*by)).alias("__n"))
+    placed = tagged.join(offsets, on=[*by, "__b"], how="inner")
+    running = Window.partitionBy(*by, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    placed = placed.withColumn("__hi", F.col("__off") + F.sum("__c").over(running))
+    lo_cum, hi_cum = F.col("__hi") - c, F.col("__hi")
+    picks = [F.max("__n").alias("__n")]
+    for name, _, at_lo, at_hi in _quartile_positions(F.col("__n")):
+        for side, at in (("lo", at_lo), ("hi", at_hi)):
+            picks.append(F.max(F.when((lo_cum <= at) & (at < hi_cum), v)).alias(f"__{name}_{side}"))
+    quart = placed.groupBy(*by).agg(*picks)
+    for name, pos, at_lo, _ in _quartile_positions(F.col("__n")):
+        lo, hi = F.col(f"__{name}_lo"), F.col(f"__{name}_hi")
+        quart = quart.withColumn(name, lo + (pos - at_lo) * (hi - lo))
+    iqr = F.col("q3") - F.col("q1")
+    fences = quart.select(*by, "__n", "q1", "median", "q3", (F.col("q1") - F.lit(1.5) * iqr).alias("__flo"),
+                          (F.col("q3") + F.lit(1.5) * iqr).alias("__fhi"))
+    inside = (v >= F.col("__flo")) & (v <= F.col("__fhi"))
+    outside = (v < F.col("__flo")) | (v > F.col("__fhi"))
+    spans = values.join(fences.select(*by, "__flo", "__fhi"), on=by, how="inner").groupBy(*by).agg(
+        F.min(F.when(inside, v)).alias("__in_lo"), F.max(F.when(inside, v)).alias("__in_hi"),
+        F.sum(F.when(outside, c)).alias("__out"))
+    stats = fences.join(spans, on=by, how="inner").select(
+        *by, F.col("__n").cast("long").alias("n"), "q1", "median", "q3",
+        F.least(F.col("q1"), F.col("__in_lo")).alias("whisker_lo"),
+        F.greatest(F.col("q3"), F.col("__in_hi")).alias("whisker_hi"),
+        F.coalesce(F.col("__out"), F.lit(0)).cast("long").alias("n_outliers"))
+    return groups.join(stats, on=by, how="left").select(
+        *by, F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"), "q1", "median", "q3",
+        "whisker_lo", "whisker_hi", F.coalesce(F.col("n_outliers"), F.lit(0).cast("long")).alias("n_outliers"))
+
+
+def box_stats(df: DataFrame, by: Sequence[str] | str, value: str, buckets: int = 1) -> DataFrame:
     """Exact Tukey box statistics of ``value`` per group of ``by``.
 
     Returns ``<by...>, n, q1, median, q3, whisker_lo, whisker_hi, n_outliers``
-    for every group that has at least one non-NULL, non-NaN value.
+    for every group that has at least one non-NULL, non-NaN value.  See
+    ``box_stats_from_histogram`` for ``buckets``.
     """
     by = [by] if isinstance(by, str) else list(by)
-    return box_stats_from_histogram(value_histogram(df, by, value), by)
+    return box_stats_from_histogram(value_histogram(df, by, value), by, buckets=buckets)
 
 
 def _class_axis(spark: SparkSession, by: str, first: int, last: int, dtype: str) -> DataFrame:
@@ -132,7 +211,8 @@ def _with_empty_classes(stats: DataFrame, spark: SparkSession, by: str, first: i
     )
 
 
-def box_stats_by_class(df: DataFrame, by: str, value: str, first: int, last: int) -> DataFrame:
+def box_stats_by_class(df: DataFrame, by: str, value: str, first: int, last: int,
+                       buckets: int = 1) -> DataFrame:
     """Box statistics of ``value`` for every integer class ``first..last``, empty classes included.
 
     An empty class has ``n = 0``, ``n_outliers = 0`` and NULL statistics.
@@ -141,7 +221,7 @@ def box_stats_by_class(df: DataFrame, by: str, value: str, first: int, last: int
     if dtype not in ("tinyint", "smallint", "int", "bigint"):
         dtype = "int"
     ranged = filter_class_range(df, by, first, last)
-    stats = box_stats(ranged, [by], value)
+    stats = box_stats(ranged, [by], value, buckets)
     return _with_empty_classes(stats, df.sparkSession, by, first, last, dtype)
 
 

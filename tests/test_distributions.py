@@ -37,3 +37,17 @@ def test_range_filter_reaches_the_scan(spark, sf001):
     df = D.filter_class_range(read_table(spark, sf001, "survey_responses"), "health", 2, 4)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(health), GreaterThanOrEqual(health,2), LessThanOrEqual(health,4)]" in plan
+
+
+def test_split_path_equals_one_window_on_a_hot_class(spark):
+    from pyspark.sql import functions as F
+    # One class holds most rows, with (nearly) all values distinct.
+    df = spark.range(0, 60000).select(
+        F.when(F.col("id") % 10 < 7, 1).otherwise((F.col("id") % 5).cast("int")).alias("cls"),
+        (F.sin(F.col("id")) * 100 + F.col("id") % 7).alias("x"))
+    one = {r["cls"]: r for r in D.box_stats(df, "cls", "x").collect()}
+    split = {r["cls"]: r for r in D.box_stats(df, "cls", "x", buckets=16).collect()}
+    assert set(one) == set(split)
+    for cls in one:
+        for k in ("n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"):
+            assert one[cls][k] == pytest.approx(split[cls][k]), (cls, k)

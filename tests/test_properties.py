@@ -117,3 +117,16 @@ def test_keyed_split_is_disjoint_complete_and_stable(spark, ids):
     for i in ids:
         bits = int(hashlib.md5(f"0:{i}".encode()).hexdigest()[:8], 16)
         assert (i in tr) == (bits < 0.8 * 2 ** 32)
+
+
+@SETTINGS
+@given(data=rows)
+def test_split_box_stats_match_brute_force(spark, data):
+    df = spark.createDataFrame(data, "cls int, x double")
+    got = {r["cls"]: r for r in D.box_stats_by_class(df, "cls", "x", 1, 5, buckets=4).collect()}
+    want = _brute_box(data, 1, 5)
+    for cls, w in want.items():
+        g = got[cls]
+        assert (g["n"], g["n_outliers"]) == (w[0], w[6])
+        for name, value in zip(["q1", "median", "q3", "whisker_lo", "whisker_hi"], w[1:6]):
+            assert _close(g[name], value), (cls, name, g[name], value)
