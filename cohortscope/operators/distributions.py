@@ -7,7 +7,9 @@ quartiles (linear interpolation at zero-based position ``(n - 1) p``), fences,
 whiskers and outlier counts are then read off the cumulative counts of that
 histogram with windows partitioned by class -- one shuffle of the histogram,
 no second scan of the raw rows and no join.  Survey values (absences, grades)
-have few distinct values, so the histogram is tiny.
+have few distinct values, so the histogram is tiny.  For classes with very
+many distinct values an exact split path orders each class in several
+sketch-chosen value buckets, so no single task holds a whole class.
 
 Approximate statistics use Spark's ``percentile_approx`` (a mergeable
 quantile sketch) for inputs with very many distinct values per class.
@@ -49,11 +51,6 @@ def _values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.col("__v").isNotNull() & ~F.isnan(F.col("__v")))
 
 
-def _pick(pos: Column, cum_lo: Column, cum_hi: Column, v: Column) -> Column:
-    """The value of the histogram bin that holds zero-based position ``pos``."""
-    return F.when((cum_lo <= pos) & (pos < cum_hi), v)
-
-
 def value_histogram(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """``(<by...>, __v, __c)``: the count of every non-NULL, non-NaN value per group."""
     return _values(df, by, value).groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
@@ -123,7 +120,11 @@ def _box_stats_one_window(hist: DataFrame, by: Sequence[str], value: str = "__v"
 
 
 def _quartile_positions(n: Column):
-    """(name, fraction, lower position, upper position) of the three quartiles of a group of size n."""
+    """(name, position, floor, ceiling) of the three quartiles of a group of size n.
+
+    The quartile interpolates between the values at the floor and the ceiling
+    of the zero-based position ``(n - 1) p``.
+    """
     out = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         pos = (n - 1).cast("double") * F.lit(p)
