@@ -120,6 +120,20 @@ def absences_box_by_school(responses: DataFrame) -> DataFrame:
     return box_stats_from_histogram(hist, ["school_code"])
 
 
+def absences_box_by_district(responses: DataFrame, schools: DataFrame) -> DataFrame:
+    """Box statistics of absences (0..300) per district of the current forms' schools.
+
+    Forms of schools missing from the register fall under a NULL district.
+    Districts are few and large, so each one's histogram (one row per distinct
+    absence count) is what a task holds, never its rows.
+    """
+    forms = current_forms(responses).select(clean_school_code().alias("school_code"), "absences")
+    located = forms.join(schools.select("school_code", "district"), on="school_code", how="left")
+    valid = F.when(F.col("absences").between(0, 300), F.col("absences").cast("double"))
+    hist = located.groupBy("district", valid.alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    return box_stats_from_histogram(hist, ["district"])
+
+
 # --- the suite: all eight analyses from one grouping-sets aggregation -------------
 
 _SUITE_SETS = {
@@ -251,6 +265,10 @@ def alcohol_by_district_from_tables(spark: SparkSession, base_dir: str) -> DataF
     return alcohol_by_district(_responses(spark, base_dir), read_table(spark, base_dir, "schools"))
 
 
+def absences_box_by_district_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return absences_box_by_district(_responses(spark, base_dir), read_table(spark, base_dir, "schools"))
+
+
 def absences_box_by_school_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return absences_box_by_school(_responses(spark, base_dir))
 
@@ -298,6 +316,10 @@ s AS (SELECT c.Dalc, c.Walc, sc.district FROM cur c
       LEFT JOIN schools sc ON upper(trim(c.school_code)) = sc.school_code)
 {two_measures('s', 'district')}"""
 
+ABSENCES_BOX_BY_DISTRICT_SQL = f"""WITH {CURRENT_FORMS},
+cs AS (SELECT s.district AS cls, c.absences FROM cur c LEFT JOIN schools s ON upper(trim(c.school_code)) = s.school_code),
+{box_sql("SELECT cls, CAST(absences AS DOUBLE) AS x FROM cs WHERE absences BETWEEN 0 AND 300", "district", groups="SELECT DISTINCT cls FROM cs")}"""
+
 ABSENCES_BOX_BY_SCHOOL_SQL = f"""WITH {CURRENT_FORMS},
 cs AS (SELECT upper(trim(school_code)) AS cls, absences FROM cur),
 {box_sql("SELECT cls, CAST(absences AS DOUBLE) AS x FROM cs WHERE absences BETWEEN 0 AND 300", "school_code", groups="SELECT DISTINCT cls FROM cs")}"""

@@ -115,8 +115,20 @@ def grade_by_parent_education(model_table: DataFrame) -> DataFrame:
         F.avg((F.col("G3") >= 10).cast("double")).alias("pass_rate"))
 
 
+def dropout_by_alcohol(model_table: DataFrame) -> DataFrame:
+    """Per (measure, level): courses and the share that ended with a final grade of 0 (dropped out)."""
+    long = model_table.select("G3", "Dalc", "Walc").unpivot(["G3"], ["Dalc", "Walc"], "measure", "level")
+    return long.groupBy("measure", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("G3") == 0, 1)).alias("n_dropouts")).withColumn(
+        "dropout_rate", F.col("n_dropouts") / F.col("n"))
+
+
 # --- (spark, base_dir) entry points ----------------------------------------------------
 
+def dropout_by_alcohol_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dropout_by_alcohol(course_model_table_from_tables(spark, base_dir))
+
+
 def alcohol_transitions_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return alcohol_transitions(merged_survey_from_tables(spark, base_dir))
 
@@ -202,3 +214,9 @@ GRADE_BY_PARENT_EDUCATION_SQL = f"""WITH mt AS ({SURVEY_MODEL_TABLE_SQL}),
 p AS (SELECT 'Medu' AS parent, Medu AS education, G3 FROM mt UNION ALL SELECT 'Fedu', Fedu, G3 FROM mt)
 SELECT parent, education, count(*) AS n, avg(G3) AS mean_g3, avg(CASE WHEN G3 >= 10 THEN 1.0 ELSE 0.0 END) AS pass_rate
 FROM p GROUP BY ALL"""
+
+DROPOUT_BY_ALCOHOL_SQL = f"""WITH mt AS ({SURVEY_MODEL_TABLE_SQL}),
+p AS (SELECT 'Dalc' AS measure, Dalc AS level, G3 FROM mt UNION ALL SELECT 'Walc', Walc, G3 FROM mt)
+SELECT measure, level, count(*) AS n, count(*) FILTER (WHERE G3 = 0) AS n_dropouts,
+       count(*) FILTER (WHERE G3 = 0) / count(*) AS dropout_rate
+FROM p GROUP BY ALL"""

@@ -18,6 +18,7 @@ CASES = [
     (A.absences_by_failures_from_tables, A.ABSENCES_BY_FAILURES_SQL),
     (A.alcohol_by_district_from_tables, A.ALCOHOL_BY_DISTRICT_SQL),
     (A.absences_box_by_school_from_tables, A.ABSENCES_BOX_BY_SCHOOL_SQL),
+    (A.absences_box_by_district_from_tables, A.ABSENCES_BOX_BY_DISTRICT_SQL),
 ]
 
 

@@ -20,6 +20,7 @@ CASES = [
     (MN.mean_grade_by_alcohol_from_tables, MN.MEAN_GRADE_BY_ALCOHOL_SQL),
     (MN.grade_box_by_dalc_from_tables, MN.GRADE_BOX_BY_DALC_SQL),
     (MN.grade_by_parent_education_from_tables, MN.GRADE_BY_PARENT_EDUCATION_SQL),
+    (MN.dropout_by_alcohol_from_tables, MN.DROPOUT_BY_ALCOHOL_SQL),
     (PR.raw_sex_spellings, PR.RAW_SEX_SPELLINGS_SQL),
     (PR.raw_forms_by_school_wave, PR.RAW_FORMS_BY_SCHOOL_WAVE_SQL),
     (PR.raw_mean_absences_by_school, PR.RAW_MEAN_ABSENCES_BY_SCHOOL_SQL),
