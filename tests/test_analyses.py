@@ -38,8 +38,11 @@ def test_counts_sum_to_current_forms(spark, sf001):
     assert {r["measure"]: r["s"] for r in sums} == {"Dalc": n, "Walc": n}
 
 
-def test_suite_matches_individual_analyses(spark, sf001, tmp_path):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_suite_matches_individual_analyses(spark, scale, tmp_path):
+    from tests.conftest import data_dir
     from cohortscope.sources import read_table
+    sf001 = data_dir(scale)
     responses = read_table(spark, sf001, "survey_responses")
     written = A.survey_analysis_suite(spark, responses, str(tmp_path))
     con = duck(sf001)

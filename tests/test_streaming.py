@@ -74,7 +74,9 @@ def test_survey_ingest_with_restart(spark, scale, staged):
     assert _rows(J.clean_table(spark, out)) == _rows(want)
 
 
-def test_grade_upsert_with_restart(spark, sf001, staged):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_grade_upsert_with_restart(spark, scale, staged):
+    sf001 = data_dir(scale)
     src, out = staged
     held = _stage(sf001, "grade_records", None, src, 5, 2)
     J.run_grade_upsert(spark, src, out, max_files_per_trigger=1)
@@ -84,7 +86,9 @@ def test_grade_upsert_with_restart(spark, sf001, staged):
     assert _rows(J.course_grade_table(spark, out)) == _rows(want)
 
 
-def test_upload_parsing_with_restart(spark, sf001, staged):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_upload_parsing_with_restart(spark, scale, staged):
+    sf001 = data_dir(scale)
     src, out = staged
     held = _stage(sf001, "survey_uploads", None, src, 4, 2)
     J.run_upload_parsing(spark, src, out, max_files_per_trigger=1)
@@ -94,7 +98,9 @@ def test_upload_parsing_with_restart(spark, sf001, staged):
     assert _rows(J.parsed_table(spark, out)) == _rows(want)
 
 
-def test_alcohol_counts_with_restart(spark, sf001, staged):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_alcohol_counts_with_restart(spark, scale, staged):
+    sf001 = data_dir(scale)
     src, out = staged
     held = _stage(sf001, "survey_responses", "received_at", src, 4, 2)
     J.run_alcohol_counts(spark, src, out, max_files_per_trigger=1)
