@@ -1,10 +1,13 @@
 """Keyed tables that are updated in place: "latest row per key wins".
 
-A store is a Parquet folder partitioned by a hash bucket of its key.  An
-upsert reads only the buckets that the incoming rows touch, merges old and new
-rows with the latest-per-key rule and replaces just those buckets (dynamic
-partition overwrite: Spark writes the new bucket files to a staging folder and
-swaps them in at commit).  Because the merge keeps the latest row by a total
+A store is a Parquet folder partitioned by a hash bucket of its key, optionally
+under a coarser key column that follows arrival time (the survey wave, the
+school year).  An upsert reads only the partitions that the incoming rows
+touch, merges old and new rows with the latest-per-key rule and replaces just
+those partitions (dynamic partition overwrite: Spark writes the new files to a
+staging folder and swaps them in at commit).  With a time-like partition
+column a micro-batch of new forms rewrites the buckets of the current wave,
+not the whole store.  Because the merge keeps the latest row by a total
 order, applying the same rows again, or applying older rows, changes nothing:
 upserts are idempotent and order-independent, which is what lets a streaming
 micro-batch be replayed after a failure.
@@ -37,57 +40,75 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def store_buckets(spark: SparkSession, path: str) -> int | None:
-    """The bucket count a store was created with, or None if there is no store at ``path``."""
+def store_layout(spark: SparkSession, path: str) -> tuple[int, list[str]] | None:
+    """(bucket count, partition columns) a store was created with, or None if there is no store."""
     try:
-        return int(spark.read.schema("buckets int").json(f"{path}/{META}").first()["buckets"])
+        meta = spark.read.schema("buckets int, partition_by string").json(f"{path}/{META}").first()
     except AnalysisException:
         return None
+    if meta is None:
+        return None
+    return int(meta["buckets"]), [c for c in (meta["partition_by"] or "").split(",") if c]
 
 
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
-                  buckets: int | None = None) -> None:
+                  buckets: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Merge ``updates`` into the store at ``path``, keeping per key the latest row by ``order``.
 
     ``order`` is as for ``latest_per_key`` (column names sort descending); it
     must be a total order, ending with a unique id.  A new store gets
     ``buckets`` buckets (default: the session's shuffle partition count; size
     it so that one bucket is a comfortable amount for one task) and keeps that
-    count for its life.
+    count for its life.  ``partition_by`` names key columns to partition by
+    before the bucket; it must be the same for every upsert of a store.
     """
+    layout = [c for c in partition_by] + [BUCKET]
+    missing = [c for c in partition_by if c not in keys]
+    if missing:
+        raise ValueError(f"partition columns must be key columns: {missing}")
     spark = updates.sparkSession
     columns = updates.columns
-    fixed = store_buckets(spark, path)
-    if fixed is None:
-        # Record the bucket count before any data, so a store never has data without it.
+    known = store_layout(spark, path)
+    if known is None:
+        # Record the layout before any data, so a store never has data without it.
         fixed = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.createDataFrame([(fixed,)], "buckets int").coalesce(1).write.mode("overwrite").json(f"{path}/{META}")
-    elif buckets is not None and buckets != fixed:
-        raise ValueError(f"the store at {path} has {fixed} buckets, not {buckets}")
+        (spark.createDataFrame([(fixed, ",".join(partition_by))], "buckets int, partition_by string")
+         .coalesce(1).write.mode("overwrite").json(f"{path}/{META}"))
+    else:
+        fixed, parts = known
+        if buckets is not None and buckets != fixed:
+            raise ValueError(f"the store at {path} has {fixed} buckets, not {buckets}")
+        if parts != list(partition_by):
+            raise ValueError(f"the store at {path} is partitioned by {parts}, not {list(partition_by)}")
     incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, fixed))
     try:
         existing = spark.read.parquet(path)
     except AnalysisException:
         existing = None
     if existing is None:
-        _write_buckets(incoming.select(*columns, BUCKET), path, dynamic=True)
+        _write_buckets(incoming.select(*columns, BUCKET), path, layout)
         return
-    # The touched buckets are at most ``buckets`` small integers.
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+    # The touched partitions: at most (partition values in the batch) x buckets small tuples.
+    touched = incoming.select(*layout).distinct().collect()
     if not touched:
         return
-    old = existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+    hit = F.lit(False)
+    for row in touched:
+        cond = F.lit(True)
+        for c in layout:
+            cond = cond & F.col(c).eqNullSafe(F.lit(row[c]))
+        hit = hit | cond
+    types = dict(updates.dtypes)
+    old = existing.where(hit).select(*[F.col(c).cast(types[c]).alias(c) for c in columns], BUCKET)
     merged = latest_per_key(old.unionByName(incoming.select(*columns, BUCKET)), keys, order)
-    _write_buckets(merged.select(*columns, BUCKET), path, dynamic=True)
+    _write_buckets(merged.select(*columns, BUCKET), path, layout)
 
 
-def _write_buckets(rows: DataFrame, path: str, dynamic: bool) -> None:
-    """Write rows by bucket; the (already deduplicated) rows are shuffled by bucket first so that
-    every bucket folder is written by one task instead of one file per task and bucket."""
-    writer = rows.repartition(F.col(BUCKET)).write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(BUCKET).parquet(path)
+def _write_buckets(rows: DataFrame, path: str, layout: Sequence[str]) -> None:
+    """Replace the written partitions; the (already deduplicated) rows are shuffled by partition first
+    so that every partition folder is written by one task instead of one file per task and bucket."""
+    (rows.repartition(*[F.col(c) for c in layout]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
 
 
 def write_table(df: DataFrame, path: str) -> str:

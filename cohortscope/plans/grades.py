@@ -42,7 +42,7 @@ def current_course_grades(records: DataFrame) -> DataFrame:
 
 def upsert_course_grades(records: DataFrame, store_path: str) -> str:
     """Merge grade records into the course-grade store; an older record never replaces a newer one."""
-    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER)
+    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER, partition_by=["school_year"])
     return store_path
 
 
@@ -63,7 +63,8 @@ def latest_grade_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def write_latest_forecasts(forecasts: DataFrame, store_path: str) -> str:
     """Merge forecasts into the current-forecast store."""
-    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER)
+    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER,
+                  partition_by=["school_year"])
     return store_path
 
 

@@ -23,6 +23,8 @@ from cohortscope.sources import read_table
 
 MERGED_COLUMNS = ["student_ref", "wave", "school_code", "submitted_at", *CLEANED_ANSWERS, "source", "source_id"]
 KEY = ["student_ref", "wave"]
+# The survey store is partitioned by wave (forms arrive roughly wave by wave), then bucketed by key.
+STORE_PARTITIONS = ["wave"]
 # Later submission first; on a tie the form row (priority 1) before the upload row.
 
 
@@ -61,7 +63,7 @@ def upsert_survey_store(spark: SparkSession, base_dir: str, store_path: str) ->
     clean = clean_survey_responses(read_table(spark, base_dir, "survey_responses"),
                                    read_table(spark, base_dir, "schools"))
     parsed = parse_survey_uploads(read_table(spark, base_dir, "survey_uploads"))
-    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER)
+    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER, partition_by=STORE_PARTITIONS)
     return store_path
 
 

@@ -54,7 +54,7 @@ def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, sto
     flagged = cleaned.join(known, on="school_code", how="left").select(
         *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
     # The store keeps the latest form per key whatever its school; the clean table hides unknown schools.
-    upsert_latest(flagged, store, SURVEY_KEY, SURVEY_ORDER)
+    upsert_latest(flagged, store, SURVEY_KEY, SURVEY_ORDER, partition_by=["wave"])
     unknown = flagged.where(~F.col("_known")).select(*RESPONSE_COLUMNS, F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason"))
     write_batch_partition(unknown, quarantine, batch_id)
 
@@ -202,7 +202,7 @@ def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) ->
 
 def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str) -> None:
     classified = classify_upload_lines(batch)
-    upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER)
+    upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER, partition_by=["wave"])
     write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
@@ -323,7 +323,7 @@ def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> No
 
     rows = joined.select(*key, "y", "yhat", F.col("old_y").alias("prev_y"), F.col("old_yhat").alias("prev_yhat"),
                          F.lit(batch_id).cast("long").alias("_batch"))
-    upsert_latest(rows, pair_store, key, ["_batch"])
+    upsert_latest(rows, pair_store, key, ["_batch"], partition_by=["school_year"])
     current = _latest_stats(spark, stats_path, batch_id + 1)
     metrics_from_sums(current).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
 

@@ -104,6 +104,8 @@ def test_store_upsert_is_idempotent_and_keeps_newer(spark, sf001, tmp_path):
     rows = spark.createDataFrame(list(second.keys()), spark.read.parquet(store).drop("_bucket").schema)
     older = (rows.withColumn("submitted_at", F.col("submitted_at") - F.expr("INTERVAL 1 DAY"))
                  .withColumn("Dalc", F.lit(5)))
-    upsert_latest(older, store, M.KEY, M.MERGE_ORDER)
+    upsert_latest(older, store, M.KEY, M.MERGE_ORDER, partition_by=M.STORE_PARTITIONS)
+    with pytest.raises(ValueError):
+        upsert_latest(older, store, M.KEY, M.MERGE_ORDER)
     assert snapshot() == second
     assert os.path.isdir(store)
