@@ -12,7 +12,9 @@ any later batch is ignored) and a streaming aggregation.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL,
 from cohortscope.plans.uploads import (
     PARSED_COLUMNS,
     RECORD_ORDER,
-    upload_records,
     classify_upload_lines,
     rejected_lines,
+    upload_records,
 )
 from cohortscope.session import materialize, work_path
 from cohortscope.sources import read_table, stream_table
@@ -35,6 +37,16 @@ SURVEY_KEY = ["student_ref", "wave"]
 SURVEY_ORDER = ["submitted_at", "response_id"]
 
 
+@contextmanager
+def _held(batch: DataFrame):
+    """Keep a micro-batch in memory (spilling to disk) while several writes read it."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _run(writer, trigger: str | None):
     """Start a streaming query; with the default trigger process what is available and stop."""
     if trigger is None:
@@ -53,10 +65,12 @@ def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, sto
     known = schools.select("school_code", F.lit(True).alias("_known")).distinct()
     flagged = cleaned.join(known, on="school_code", how="left").select(
         *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
-    # The store keeps the latest form per key whatever its school; the clean table hides unknown schools.
-    upsert_latest(flagged, store, SURVEY_KEY, SURVEY_ORDER, partition_by=["wave"])
-    unknown = flagged.where(~F.col("_known")).select(*RESPONSE_COLUMNS, F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason"))
-    write_batch_partition(unknown, quarantine, batch_id)
+    with _held(flagged) as rows:
+        # The store keeps the latest form per key whatever its school; the clean table hides unknown schools.
+        upsert_latest(rows, store, SURVEY_KEY, SURVEY_ORDER, partition_by=["wave"])
+        unknown = rows.where(~F.col("_known")).select(*RESPONSE_COLUMNS,
+                                                      F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason"))
+        write_batch_partition(unknown, quarantine, batch_id)
 
 
 def run_survey_ingest(spark: SparkSession, source_dir: str, schools: DataFrame, out_dir: str,
@@ -201,9 +215,11 @@ def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) ->
 # --- upload parsing ------------------------------------------------------------------------
 
 def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str) -> None:
-    classified = classify_upload_lines(batch)
-    upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER, partition_by=["wave"])
-    write_batch_partition(rejected_lines(classified), quarantine, batch_id)
+    """Apply one micro-batch of upload lines to the parsed store and the line quarantine."""
+    with _held(classify_upload_lines(batch)) as classified:
+        upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER,
+                      partition_by=["wave"])
+        write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
 def run_upload_parsing(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
@@ -288,6 +304,12 @@ def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> No
     spark = batch.sparkSession
     grade_store, forecast_store = os.path.join(out_dir, "grades"), os.path.join(out_dir, "forecasts")
     pair_store, stats_path = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "statistics")
+    with _held(batch) as rows:
+        _apply_forecast_batch(spark, rows, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path)
+
+
+def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path):
+    """The steps of ``forecast_accuracy_batch`` on the held batch."""
     key = G.COURSE_KEY
     G.upsert_course_grades(batch.where(F.col("kind") == "grade").select(*key, *_GRADE_PART), grade_store)
     G.write_latest_forecasts(batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS), forecast_store)
