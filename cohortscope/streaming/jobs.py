@@ -167,8 +167,15 @@ def daily_school_counts_stream(stream: DataFrame, watermark: str | None = None)
     return days.select("school_code", F.col("w.start").alias("window_start"), "n")
 
 
+# Days are stored in 30-day periods (counted from the epoch, independent of any time zone), so an
+# update of recent days rewrites the buckets of the recent periods only.
+PERIOD_MICROS = 30 * 86400 * 1_000_000
+
+
 def _upsert_counts(batch: DataFrame, batch_id: int, store: str) -> None:
-    upsert_latest(batch.withColumn("_batch", F.lit(batch_id).cast("long")), store, DAY_KEY, ["_batch"])
+    rows = (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .withColumn("_period", F.floor(F.unix_micros("window_start") / F.lit(PERIOD_MICROS)).cast("long")))
+    upsert_latest(rows, store, [*DAY_KEY, "_period"], ["_batch"], partition_by=["_period"])
 
 
 def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
