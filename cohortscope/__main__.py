@@ -51,6 +51,7 @@ def _stream_jobs():
 
 
 def main(argv=None) -> None:
+    """Parse the command line, start a session and run one job."""
     batch, stream = _batch_jobs(), _stream_jobs()
     parser = argparse.ArgumentParser(prog="cohortscope", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)

@@ -79,6 +79,7 @@ def in_range(column: Column | str, low: int, high: int) -> Column:
 
 
 def clean_school_code(column: Column | str = "school_code") -> Column:
+    """A school code trimmed and upper-cased (as in the school register)."""
     col = F.col(column) if isinstance(column, str) else column
     return F.upper(F.trim(col))
 
@@ -115,4 +116,5 @@ def grade_band(grade: Column | str) -> Column:
 
 
 def all_not_null(columns) -> Column:
+    """True when every one of ``columns`` is non-NULL."""
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])

@@ -31,6 +31,7 @@ PREPARED = "prepared_features"
 
 
 def index_name(column: str) -> str:
+    """Name of the index column of a categorical feature: ``idx_<column>``."""
     return f"idx_{column}"
 
 
@@ -59,6 +60,7 @@ def assemble_features(df: DataFrame, features: Sequence[str], categorical: Seque
 
 
 def scaler() -> StandardScaler:
+    """Uncentred scaler: each slot of ``features_assembled`` over its sample standard deviation."""
     return StandardScaler(inputCol=ASSEMBLED, outputCol=PREPARED, withMean=False, withStd=True)
 
 
@@ -78,6 +80,7 @@ def _check_columns(target: str, features: Sequence[str], categorical: Sequence[s
 
 def preparation_pipeline(features: Sequence[str], categorical: Sequence[str] = (),
                          keep_unseen: bool = False) -> Pipeline:
+    """Indexer (when there are categorical features), assembler and scaler as one pipeline."""
     stages = [category_indexer(categorical, keep_unseen)] if categorical else []
     return Pipeline(stages=stages + [assembler(features, categorical), scaler()])
 

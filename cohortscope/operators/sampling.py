@@ -25,6 +25,7 @@ def is_train(key: Column | str, seed: int = 0, fraction: float = 0.8) -> Column:
 
 
 def split_side(key: Column | str, seed: int = 0, fraction: float = 0.8) -> Column:
+    """'train' or 'test' for a key, by the keyed md5 rule."""
     return F.when(is_train(key, seed, fraction), F.lit("train")).otherwise(F.lit("test"))
 
 

@@ -29,6 +29,7 @@ META = "_store_meta"
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
+    """The store bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 

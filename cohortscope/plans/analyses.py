@@ -226,50 +226,62 @@ def _responses(spark, base_dir):
 
 
 def alcohol_by_sex_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workday and weekend alcohol levels by sex over current forms."""
     return alcohol_by_sex(_responses(spark, base_dir))
 
 
 def alcohol_workday_vs_weekend_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequencies of workday and weekend alcohol levels on one axis."""
     return alcohol_workday_vs_weekend(_responses(spark, base_dir))
 
 
 def alcohol_by_freetime_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workday and weekend alcohol levels against free time."""
     return alcohol_by_freetime(_responses(spark, base_dir))
 
 
 def alcohol_by_health_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two-way counts of workday alcohol level and health."""
     return alcohol_by_health(_responses(spark, base_dir))
 
 
 def alcohol_by_relationship_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workday and weekend alcohol levels by romantic relationship status."""
     return alcohol_by_relationship(_responses(spark, base_dir))
 
 
 def alcohol_by_parent_education_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workday alcohol against mother's and father's education."""
     return alcohol_by_parent_education(_responses(spark, base_dir))
 
 
 def absences_by_class_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of absences per workday alcohol level 1..5."""
     return absences_by_class(_responses(spark, base_dir))
 
 
 def absences_by_health_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of absences per health level 1..5."""
     return absences_by_health(_responses(spark, base_dir))
 
 
 def absences_by_failures_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of absences per number of past failures 0..3."""
     return absences_by_failures(_responses(spark, base_dir))
 
 
 def alcohol_by_district_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workday and weekend alcohol levels per school district."""
     return alcohol_by_district(_responses(spark, base_dir), read_table(spark, base_dir, "schools"))
 
 
 def absences_box_by_district_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of absences per district."""
     return absences_box_by_district(_responses(spark, base_dir), read_table(spark, base_dir, "schools"))
 
 
 def absences_box_by_school_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of absences for every school with a current form."""
     return absences_box_by_school(_responses(spark, base_dir))
 
 

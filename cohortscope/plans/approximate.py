@@ -46,12 +46,15 @@ def approx_absence_percentiles_by_school(responses: DataFrame, accuracy: int = Q
 
 
 def approx_box_stats_by_class_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch box statistics of absences per health level 1..5."""
     return approx_absences_box_by_health(read_table(spark, base_dir, "survey_responses"))
 
 
 def approx_distinct_students_by_school_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct students per school."""
     return approx_distinct_students_by_school(read_table(spark, base_dir, "survey_responses"))
 
 
 def approx_absence_percentiles_by_school_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch median, 90th and 99th percentile of absences per school."""
     return approx_absence_percentiles_by_school(read_table(spark, base_dir, "survey_responses"))

@@ -53,6 +53,7 @@ def upsert_grade_records_from_tables(spark: SparkSession, base_dir: str) -> Data
 
 
 def course_grades_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current course grades as a lazy DataFrame."""
     return current_course_grades(read_table(spark, base_dir, "grade_records"))
 
 
@@ -142,26 +143,32 @@ def _gf(spark, base_dir):
 
 
 def forecast_accuracy_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast error metrics per school year and subject."""
     return forecast_accuracy(*_gf(spark, base_dir))
 
 
 def forecast_band_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-band precision, recall, F1 and support of forecast bands."""
     return forecast_band_report(*_gf(spark, base_dir))
 
 
 def forecast_band_summary_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy with macro and weighted averages of the forecast bands."""
     return forecast_band_summary(*_gf(spark, base_dir))
 
 
 def forecast_bias_by_author_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean signed and absolute forecast error per year, subject and author."""
     return forecast_bias_by_author(*_gf(spark, base_dir))
 
 
 def course_grade_summary_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade overview per school year, subject and district."""
     return course_grade_summary(read_table(spark, base_dir, "grade_records"), read_table(spark, base_dir, "schools"))
 
 
 def approx_grade_quantiles_by_subject_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch deciles of final grades per school year and subject."""
     return approx_grade_quantiles_by_subject(read_table(spark, base_dir, "grade_records"))
 
 

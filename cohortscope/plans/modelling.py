@@ -79,21 +79,25 @@ def prepare_survey_features(clean_forms: DataFrame, fit_on: str = "all", seed: i
 
 
 def prepare_features_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared survey model rows (fitted on all model rows), vectors as arrays."""
     prepared, _ = prepare_survey_features(clean_forms_from_tables(spark, base_dir))
     return vectors_as_arrays(prepared)
 
 
 def prepare_features_train_fit_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Prepared survey model rows fitted on the training side only."""
     prepared, _ = prepare_survey_features(clean_forms_from_tables(spark, base_dir), fit_on="train")
     return vectors_as_arrays(prepared)
 
 
 def assemble_features_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assembled survey feature vectors per form."""
     prepared, _ = prepare_survey_features(clean_forms_from_tables(spark, base_dir))
     return vectors_as_arrays(prepared.select(SURVEY_KEY, ASSEMBLED))
 
 
 def scale_features_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scaled survey feature vectors per form."""
     prepared, _ = prepare_survey_features(clean_forms_from_tables(spark, base_dir))
     return vectors_as_arrays(prepared.select(SURVEY_KEY, PREPARED))
 
@@ -145,11 +149,13 @@ def preview_predictions_from_tables(spark: SparkSession, base_dir: str) -> DataF
 
 
 def survey_regression_workflow(spark: SparkSession, base_dir: str):
+    """The regression workflow for weekend alcohol use on the survey model rows."""
     rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
     return rf_regression_workflow(rows, SURVEY_TARGET, SURVEY_FEATURES, SURVEY_CATEGORICAL, key=SURVEY_KEY)
 
 
 def survey_classification_workflow(spark: SparkSession, base_dir: str):
+    """The classification workflow for the weekend alcohol level on the survey model rows."""
     rows = _model_rows_once(survey_model_rows(clean_forms_from_tables(spark, base_dir)))
     return rf_classification_workflow(rows, SURVEY_TARGET, SURVEY_FEATURES, SURVEY_CATEGORICAL, key=SURVEY_KEY)
 
@@ -185,6 +191,7 @@ def course_model_table(grades: DataFrame, merged_forms: DataFrame) -> DataFrame:
 
 
 def course_model_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The course model table as a lazy DataFrame."""
     return course_model_table(read_table(spark, base_dir, "grade_records"), merged_survey_from_tables(spark, base_dir))
 
 
@@ -194,6 +201,7 @@ def run_survey_model_table(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def survey_model_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the course model table into a fresh work folder and return it."""
     path = run_survey_model_table(spark, base_dir, work_path(spark, "survey_model_table"))
     return spark.read.parquet(path).select(*MODEL_TABLE_COLUMNS)
 
@@ -238,6 +246,7 @@ def grade_band_classification_from_tables(spark: SparkSession, base_dir: str) ->
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 def train_rule_sql(key_sql: str, seed: int = 0, fraction: float = 0.8) -> str:
+    """The keyed md5 training-side rule in DuckDB SQL."""
     return (f"CAST('0x' || substr(md5('{seed}:' || CAST({key_sql} AS VARCHAR)), 1, 8) AS BIGINT)"
             f" < {fraction} * 4294967296")
 

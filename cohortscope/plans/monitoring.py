@@ -62,6 +62,7 @@ def responses_by_school_wave(clean: DataFrame) -> DataFrame:
 
 
 def delay_bucket(submitted, received):
+    """The arrival-delay bucket of a form from its submission and receipt times."""
     delay = F.unix_micros(received) - F.unix_micros(submitted)
     expr = None
     for label, seconds in DELAY_BUCKETS:
@@ -126,43 +127,53 @@ def dropout_by_alcohol(model_table: DataFrame) -> DataFrame:
 # --- (spark, base_dir) entry points ----------------------------------------------------
 
 def dropout_by_alcohol_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dropout share per alcohol measure and level over the course model table."""
     return dropout_by_alcohol(course_model_table_from_tables(spark, base_dir))
 
 
 def alcohol_transitions_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alcohol level transitions between a student's consecutive forms."""
     return alcohol_transitions(merged_survey_from_tables(spark, base_dir))
 
 
 def wave_trend_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forms and mean alcohol and absences per wave."""
     return wave_trend(merged_survey_from_tables(spark, base_dir))
 
 
 def responses_by_school_wave_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current, paper and late forms per school and wave."""
     return responses_by_school_wave(clean_forms_from_tables(spark, base_dir))
 
 
 def arrival_lateness_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered forms per channel and delay bucket."""
     return arrival_lateness_report(read_table(spark, base_dir, "survey_responses"))
 
 
 def student_alcohol_profile_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per student summarising their survey history."""
     return student_alcohol_profile(merged_survey_from_tables(spark, base_dir))
 
 
 def school_response_coverage_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Graded students who answered a survey, per school and school year."""
     return school_response_coverage(read_table(spark, base_dir, "grade_records"),
                                     merged_survey_from_tables(spark, base_dir))
 
 
 def mean_grade_by_alcohol_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean final grade per subject and weekend alcohol level."""
     return mean_grade_by_alcohol(course_model_table_from_tables(spark, base_dir))
 
 
 def grade_box_by_dalc_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box statistics of final grades per workday alcohol level 1..5."""
     return grade_box_by_dalc(course_model_table_from_tables(spark, base_dir))
 
 
 def grade_by_parent_education_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean final grade and pass rate per parent's education level."""
     return grade_by_parent_education(course_model_table_from_tables(spark, base_dir))
 
 

@@ -150,6 +150,7 @@ def survey_validation_report(responses: DataFrame, schools: DataFrame) -> DataFr
 
 
 def survey_validation_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-quality counts of the raw survey forms."""
     return survey_validation_report(read_table(spark, base_dir, "survey_responses"),
                                     read_table(spark, base_dir, "schools"))
 
@@ -157,6 +158,7 @@ def survey_validation_report_from_tables(spark: SparkSession, base_dir: str) ->
 # --- reference SQL (DuckDB) ---------------------------------------------------------
 
 def sql_clean_expr(name: str, expr: str) -> str:
+    """The cleaning rule of one column as a DuckDB SQL expression over ``expr``."""
     if name == "school_code":
         return f"upper(trim({expr}))"
     if name in CODED_VALUES:

@@ -126,6 +126,7 @@ def parse_survey_uploads_from_tables(spark: SparkSession, base_dir: str) -> Data
 
 
 def parsed_uploads_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parsed upload records as a lazy DataFrame."""
     return parse_survey_uploads(read_table(spark, base_dir, "survey_uploads"))
 
 
@@ -148,6 +149,7 @@ def upload_file_report(uploads: DataFrame) -> DataFrame:
 
 
 def upload_file_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-upload audit of the received CSV files."""
     return upload_file_report(read_table(spark, base_dir, "survey_uploads"))
 
 

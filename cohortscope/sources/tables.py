@@ -16,6 +16,7 @@ from cohortscope.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Location of a table: ``<base_dir>/<name>.parquet``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 

@@ -92,6 +92,7 @@ def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_survey_ingest_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the survey forms of ``base_dir`` into a fresh clean table and return it."""
     out = work_path(spark, "stream_survey_ingest")
     run_survey_ingest(spark, base_dir, read_table(spark, base_dir, "schools"), out, "survey_responses.parquet")
     return clean_table(spark, out)
@@ -110,10 +111,12 @@ def run_grade_upsert(spark: SparkSession, source_dir: str, out_dir: str, pattern
 
 
 def course_grade_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The course-grade table kept by ``run_grade_upsert``."""
     return read_store(spark, os.path.join(out_dir, "store")).select(*G.COURSE_COLUMNS)
 
 
 def stream_grade_upsert_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the grade records of ``base_dir`` into a fresh course-grade table."""
     out = work_path(spark, "stream_grade_upsert")
     run_grade_upsert(spark, base_dir, out, "grade_records.parquet")
     return course_grade_table(spark, out)
@@ -140,6 +143,7 @@ def run_alcohol_counts(spark: SparkSession, source_dir: str, out_dir: str, patte
 
 
 def stream_alcohol_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the survey forms of ``base_dir`` and return the running alcohol counts."""
     out = work_path(spark, "stream_alcohol_counts")
     run_alcohol_counts(spark, base_dir, out, "survey_responses.parquet")
     return spark.read.parquet(os.path.join(out, "result")).select("measure", "level", "n")
@@ -191,6 +195,7 @@ def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def stream_daily_school_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the survey forms of ``base_dir`` and return the daily school counts."""
     out = work_path(spark, "stream_daily_school_counts")
     run_daily_school_counts(spark, base_dir, out, "survey_responses.parquet")
     return read_store(spark, os.path.join(out, "store")).select("school_code", "window_start", "n")
@@ -210,6 +215,7 @@ def run_watermarked_counts(spark: SparkSession, source_dir: str, out_dir: str, w
 
 
 def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily school counts with a two-day watermark; finished days only."""
     out = work_path(spark, "stream_watermarked_counts")
     run_watermarked_counts(spark, base_dir, out, pattern="survey_responses.parquet")
     result = os.path.join(out, "result")
@@ -240,10 +246,12 @@ def run_upload_parsing(spark: SparkSession, source_dir: str, out_dir: str, patte
 
 
 def parsed_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The parsed upload table kept by ``run_upload_parsing``."""
     return read_store(spark, os.path.join(out_dir, "store")).select(*PARSED_COLUMNS)
 
 
 def stream_upload_parsing_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the upload lines of ``base_dir`` into a fresh parsed table."""
     out = work_path(spark, "stream_upload_parsing")
     run_upload_parsing(spark, base_dir, out, "survey_uploads.parquet")
     return parsed_table(spark, out)
@@ -371,6 +379,7 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, gr
 
 
 def stream_forecast_accuracy_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream grades and forecasts of ``base_dir``; return the current metrics."""
     out = work_path(spark, "stream_forecast_accuracy")
     run_forecast_accuracy(spark, base_dir, out, "grade_records.parquet", "grade_forecasts.parquet")
     return spark.read.parquet(os.path.join(out, "metrics"))
