@@ -93,11 +93,15 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     touched = incoming.select(*layout).distinct().collect()
     if not touched:
         return
-    hit = F.lit(False)
+    # One bucket list per partition value keeps the predicate shallow however many buckets there are.
+    by_partition: dict[tuple, list[int]] = {}
     for row in touched:
-        cond = F.lit(True)
-        for c in layout:
-            cond = cond & F.col(c).eqNullSafe(F.lit(row[c]))
+        by_partition.setdefault(tuple(row[c] for c in partition_by), []).append(row[BUCKET])
+    hit = F.lit(False)
+    for values, bucket_ids in by_partition.items():
+        cond = F.col(BUCKET).isin(bucket_ids)
+        for c, v in zip(partition_by, values):
+            cond = cond & F.col(c).eqNullSafe(F.lit(v))
         hit = hit | cond
     types = dict(updates.dtypes)
     old = existing.where(hit).select(*[F.col(c).cast(types[c]).alias(c) for c in columns], BUCKET)

@@ -109,3 +109,18 @@ def test_store_upsert_is_idempotent_and_keeps_newer(spark, sf001, tmp_path):
         upsert_latest(older, store, M.KEY, M.MERGE_ORDER)
     assert snapshot() == second
     assert os.path.isdir(store)
+
+
+def test_store_with_many_buckets(spark, sf001, tmp_path):
+    from collections import Counter
+    from cohortscope.operators.store import upsert_latest
+    from cohortscope.plans import grades as G
+    from cohortscope.sources import read_table
+    store = str(tmp_path / "many")
+    rows = G.clean_grade_rows(read_table(spark, sf001, "grade_records"))
+    half = rows.where(F.col("recorded_at") < F.lit("2025-06-01").cast("timestamp"))
+    upsert_latest(half, store, G.COURSE_KEY, G.RECORD_ORDER, buckets=1500, partition_by=["school_year"])
+    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, buckets=1500, partition_by=["school_year"])
+    got = Counter(tuple(r) for r in spark.read.parquet(store).select(*G.COURSE_COLUMNS).collect())
+    want = Counter(tuple(r) for r in G.current_course_grades(read_table(spark, sf001, "grade_records")).collect())
+    assert got == want
