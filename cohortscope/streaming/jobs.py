@@ -295,13 +295,26 @@ def metrics_from_sums(stats: DataFrame) -> DataFrame:
         (F.col("s_abs") / n).alias("mae"), F.when(var != 0, F.lit(1.0) - mse / var).alias("r2"))
 
 
-def _latest_stats(spark: SparkSession, stats_path: str, batch_id: int) -> DataFrame | None:
+def _latest_stats(spark: SparkSession, stats_path: str, before: int) -> DataFrame | None:
+    """The statistics of the latest batch before ``before`` (NULL when there is none yet)."""
     versions = read_store(spark, stats_path)
     if versions is None:
         return None
-    earlier = versions.where(F.col("batch_id") < batch_id)
+    earlier = versions.where(F.col("batch_id") < before)
     last = earlier.agg(F.max("batch_id")).first()[0]
-    return None if last is None else earlier.where(F.col("batch_id") == last).drop("batch_id")
+    return None if last is None else earlier.where(F.col("batch_id") == last).drop("batch_id", "_slot")
+
+
+def _write_stats(stats: DataFrame, stats_path: str, batch_id: int) -> None:
+    """Write the statistics of ``batch_id`` into slot ``batch_id % 2``.
+
+    Batch ids are consecutive, so the other slot always holds the previous
+    batch's version (which a replay of this batch reads again); only two
+    versions are ever kept.
+    """
+    (stats.withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .withColumn("_slot", F.lit(batch_id % 2).cast("int"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_slot").parquet(stats_path))
 
 
 def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -312,8 +325,8 @@ def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> No
        pair that was counted before -- from the contribution store, which also
        remembers the pair before the batch that last wrote it, so a replayed
        batch sees the same old pair;
-    3. write statistics version ``batch_id`` = previous version + (new - old),
-       then the contribution rows, then the metrics.
+    3. write the statistics of ``batch_id`` = previous version + (new - old)
+       (two alternating slots), then the contribution rows, then the metrics.
     Work per batch is proportional to the batch, not to the tables.
     """
     spark = batch.sparkSession
@@ -356,7 +369,7 @@ def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast
     previous = _latest_stats(spark, stats_path, batch_id)
     totals = delta if previous is None else previous.unionByName(delta)
     stats = totals.groupBy("school_year", "subject").agg(*[F.sum(c).alias(c) for c in _STAT_SUMS])
-    write_batch_partition(stats, stats_path, batch_id)
+    _write_stats(stats, stats_path, batch_id)
 
     rows = joined.select(*key, "y", "yhat", F.col("old_y").alias("prev_y"), F.col("old_yhat").alias("prev_yhat"),
                          F.lit(batch_id).cast("long").alias("_batch"))
