@@ -8,6 +8,7 @@ from cohortscope.sources import read_table
 
 
 def _with_hot_copies(spark, base):
+    # Extra deliveries of one form, made up for the test until they are a third of all rows.
     responses = read_table(spark, base, "survey_responses")
     n = responses.count()
     one = responses.orderBy("response_id").limit(1)
