@@ -117,10 +117,25 @@ def test_workflows(spark, sf001):
 
 
 def test_grade_models(spark, sf001):
+    rows = MO._grade_model_rows(spark, sf001)
+    train = rows.where(S.is_train("student_ref"))
+    stats = train.agg(F.min("G3"), F.max("G3"), F.avg("G3")).collect()[0]
+    lo, hi, mean = stats
     reg = MO.final_grade_regression_from_tables(spark, sf001).collect()
-    assert reg and all(0 <= r["prediction"] <= 20 for r in reg)
+    assert reg and all(lo <= r["prediction"] <= hi for r in reg)
+    rmse = (sum((r["G3"] - r["prediction"]) ** 2 for r in reg) / len(reg)) ** 0.5
+    base = (sum((r["G3"] - mean) ** 2 for r in reg) / len(reg)) ** 0.5
+    assert rmse < base
+    test_students = {r["student_ref"] for r in reg}
+    assert not test_students & {r[0] for r in train.select("student_ref").distinct().collect()}
+
+    n_train = train.count()
+    passed_share = train.where("G3 >= 10").count() / n_train
     pf = MO.pass_fail_classification_from_tables(spark, sf001).collect()
-    acc = sum(r["passed"] == r["prediction"] for r in pf) / len(pf)
-    assert acc > 0.5
+    assert sum(r["passed"] == r["prediction"] for r in pf) / len(pf) > max(passed_share, 1 - passed_share)
+
+    from cohortscope.functions.codes import grade_band
+    top_band = train.groupBy(grade_band("G3").alias("b")).count().orderBy(F.desc("count")).first()["count"] / n_train
     band = MO.grade_band_classification_from_tables(spark, sf001).collect()
     assert all(r["prediction"] in (0.0, 1.0, 2.0, 3.0, 4.0) for r in band)
+    assert sum(r["band"] == r["prediction"] for r in band) / len(band) > top_band
