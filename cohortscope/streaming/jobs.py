@@ -159,7 +159,9 @@ def daily_school_counts_stream(stream: DataFrame, watermark: str | None = None)
 
     Without ``watermark`` every late form still updates its day (the state
     keeps all days); with one, forms later than the watermark are dropped and
-    finished days are emitted once.
+    finished days are emitted once.  Because deduplication and aggregation are
+    chained stateful steps, Spark checks an arriving form against the
+    watermark of the previous micro-batch.
     """
     forms = stream.select("response_id", clean_school_code().alias("school_code"), "submitted_at")
     if watermark:

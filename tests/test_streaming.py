@@ -175,3 +175,44 @@ def test_forecast_accuracy_batches_replay_safely(spark, sf001, tmp_path):
         assert got[k]["n"] == want[k]["n"]
         for m in ("rmse", "mse", "mae", "r2"):
             assert got[k][m] == pytest.approx(want[k][m], rel=1e-9)
+
+
+def test_watermark_drops_only_late_forms(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    from cohortscope.sources.schemas import SURVEY_RESPONSES
+    src = tmp_path / "late"
+    src.mkdir()
+    day = dt.datetime(2025, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+
+    def form(i, submitted):
+        # Made-up minimal forms for the test: only the columns the counts read are filled.
+        row = {f.name: None for f in SURVEY_RESPONSES.fields}
+        row.update(response_id=i, student_ref=f"ST{i:09d}", school_code="SC0001", wave=1,
+                   submitted_at=submitted, received_at=submitted, channel="web")
+        return row
+
+    schema = spark.createDataFrame([], SURVEY_RESPONSES).toArrow().schema
+    # With deduplication before the aggregation, a row is checked against the previous batch's
+    # watermark, so the late form comes two batches after the one that moves the watermark.
+    batches = [[form(1, day), form(2, day + dt.timedelta(days=10))],   # moves the watermark to day + 8
+               [form(4, day + dt.timedelta(days=10))],                # on time
+               [form(3, day + dt.timedelta(days=1))]]                 # 9 days behind: too late
+    for k, rows in enumerate(batches):
+        path = src / f"survey_responses-{k:04d}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), str(path))
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    J.run_watermarked_counts(spark, str(src), str(tmp_path / "wm"), max_files_per_trigger=1)
+    J.run_daily_school_counts(spark, str(src), str(tmp_path / "all"), max_files_per_trigger=1)
+    from cohortscope.operators.store import read_store
+    late_day = (day + dt.timedelta(days=1)).replace(hour=0)
+    every = {r["window_start"].replace(tzinfo=None): r["n"]
+             for r in read_store(spark, str(tmp_path / "all" / "store")).collect()}
+    assert every.get(late_day.replace(tzinfo=None)) == 1
+    watermarked = read_store(spark, str(tmp_path / "wm" / "result"))
+    emitted = {} if watermarked is None else {r["window_start"].replace(tzinfo=None): r["n"]
+                                              for r in watermarked.collect()}
+    assert late_day.replace(tzinfo=None) not in emitted
+    assert emitted.get(day.replace(hour=0, tzinfo=None)) == 1
