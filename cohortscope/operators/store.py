@@ -52,6 +52,18 @@ def store_layout(spark: SparkSession, path: str) -> tuple[int, list[str]] | None
     return int(meta["buckets"]), [c for c in (meta["partition_by"] or "").split(",") if c]
 
 
+def buckets_for_load(df: DataFrame) -> int:
+    """A bucket count for a store created from a whole table.
+
+    As many buckets as the table's scan has partitions (a proxy for its size),
+    at least one per task slot and at most the session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, max(slots, df.rdd.getNumPartitions())))
+
+
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
                   buckets: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Merge ``updates`` into the store at ``path``, keeping per key the latest row by ``order``.
@@ -60,8 +72,9 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     must be a total order, ending with a unique id.  A new store gets
     ``buckets`` buckets (default: the session's shuffle partition count; size
     it so that one bucket is a comfortable amount for one task) and keeps that
-    count for its life.  ``partition_by`` names key columns to partition by
-    before the bucket; it must be the same for every upsert of a store.
+    count for its life; for an existing store ``buckets`` is ignored.
+    ``partition_by`` names key columns to partition by before the bucket; it
+    must be the same for every upsert of a store.
     """
     layout = [c for c in partition_by] + [BUCKET]
     missing = [c for c in partition_by if c not in keys]
@@ -77,8 +90,6 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
          .coalesce(1).write.mode("overwrite").json(f"{path}/{META}"))
     else:
         fixed, parts = known
-        if buckets is not None and buckets != fixed:
-            raise ValueError(f"the store at {path} has {fixed} buckets, not {buckets}")
         if parts != list(partition_by):
             raise ValueError(f"the store at {path} is partitioned by {parts}, not {list(partition_by)}")
     incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, fixed))

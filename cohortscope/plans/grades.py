@@ -16,7 +16,7 @@ from cohortscope.functions.codes import clean_school_code, grade_band, in_range
 from cohortscope.operators.distributions import approx_quantiles
 from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.metrics import class_counts, regression_metrics, report_from_counts, summary_from_counts
-from cohortscope.operators.store import read_store, upsert_latest
+from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest
 from cohortscope.session import work_path
 from cohortscope.sources import read_table
 
@@ -40,15 +40,17 @@ def current_course_grades(records: DataFrame) -> DataFrame:
     return latest_per_key(clean_grade_rows(records), COURSE_KEY, RECORD_ORDER).select(*COURSE_COLUMNS)
 
 
-def upsert_course_grades(records: DataFrame, store_path: str) -> str:
+def upsert_course_grades(records: DataFrame, store_path: str, buckets: int | None = None) -> str:
     """Merge grade records into the course-grade store; an older record never replaces a newer one."""
-    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER, partition_by=["school_year"])
+    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER, buckets,
+                  partition_by=["school_year"])
     return store_path
 
 
 def upsert_grade_records_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the merge into a fresh course-grade store and return its rows."""
-    store = upsert_course_grades(read_table(spark, base_dir, "grade_records"), work_path(spark, "course_grades"))
+    records = read_table(spark, base_dir, "grade_records")
+    store = upsert_course_grades(records, work_path(spark, "course_grades"), buckets_for_load(records))
     return read_store(spark, store).select(*COURSE_COLUMNS)
 
 
@@ -62,16 +64,17 @@ def latest_grade_forecasts(forecasts: DataFrame) -> DataFrame:
     return latest_per_key(forecasts, COURSE_KEY, FORECAST_ORDER).select(*FORECAST_COLUMNS)
 
 
-def write_latest_forecasts(forecasts: DataFrame, store_path: str) -> str:
+def write_latest_forecasts(forecasts: DataFrame, store_path: str, buckets: int | None = None) -> str:
     """Merge forecasts into the current-forecast store."""
-    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER,
+    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER, buckets,
                   partition_by=["school_year"])
     return store_path
 
 
 def latest_grade_forecasts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the current-forecast table into a fresh store and return its rows."""
-    store = write_latest_forecasts(read_table(spark, base_dir, "grade_forecasts"), work_path(spark, "forecasts"))
+    forecasts = read_table(spark, base_dir, "grade_forecasts")
+    store = write_latest_forecasts(forecasts, work_path(spark, "forecasts"), buckets_for_load(forecasts))
     return read_store(spark, store).select(*FORECAST_COLUMNS)
 
 

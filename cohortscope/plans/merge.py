@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import CLEANED_ANSWERS
 from cohortscope.operators.latest import latest_per_key
-from cohortscope.operators.store import read_store, upsert_latest
+from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest
 from cohortscope.plans.survey_cleaning import clean_survey_responses, cleaned_select_sql
 from cohortscope.plans.sql_text import CURRENT_FORMS
 from cohortscope.plans.uploads import PARSE_SURVEY_UPLOADS_SQL, parse_survey_uploads
@@ -63,7 +63,9 @@ def upsert_survey_store(spark: SparkSession, base_dir: str, store_path: str) ->
     clean = clean_survey_responses(read_table(spark, base_dir, "survey_responses"),
                                    read_table(spark, base_dir, "schools"))
     parsed = parse_survey_uploads(read_table(spark, base_dir, "survey_uploads"))
-    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER, partition_by=STORE_PARTITIONS)
+    responses = read_table(spark, base_dir, "survey_responses")
+    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER, buckets_for_load(responses),
+                  partition_by=STORE_PARTITIONS)
     return store_path
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import clean_school_code
 from cohortscope.operators.frequencies import unpivot_measures
-from cohortscope.operators.store import read_store, upsert_latest, write_batch_partition
+from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
 from cohortscope.plans.uploads import (
@@ -59,7 +59,8 @@ def _run(writer, trigger: str | None):
 
 # --- survey ingest -----------------------------------------------------------------------
 
-def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, store: str, quarantine: str) -> None:
+def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, store: str, quarantine: str,
+                        buckets: int | None = None) -> None:
     """Apply one micro-batch of raw forms to the survey store and the quarantine."""
     cleaned = batch.select(*cleaned_columns())
     known = schools.select("school_code", F.lit(True).alias("_known")).distinct()
@@ -67,7 +68,7 @@ def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, sto
         *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
     with _held(flagged) as rows:
         # The store keeps the latest form per key whatever its school; the clean table hides unknown schools.
-        upsert_latest(rows, store, SURVEY_KEY, SURVEY_ORDER, partition_by=["wave"])
+        upsert_latest(rows, store, SURVEY_KEY, SURVEY_ORDER, buckets, partition_by=["wave"])
         unknown = rows.where(~F.col("_known")).select(*RESPONSE_COLUMNS,
                                                       F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason"))
         write_batch_partition(unknown, quarantine, batch_id)
@@ -75,12 +76,12 @@ def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, sto
 
 def run_survey_ingest(spark: SparkSession, source_dir: str, schools: DataFrame, out_dir: str,
                       pattern: str | None = None, max_files_per_trigger: int | None = None,
-                      trigger: str | None = None):
+                      trigger: str | None = None, buckets: int | None = None):
     """Stream raw forms from ``source_dir`` into ``<out_dir>/store`` (clean table) and ``<out_dir>/quarantine``."""
     store, quarantine = os.path.join(out_dir, "store"), os.path.join(out_dir, "quarantine")
     stream = stream_table(spark, source_dir, "survey_responses", pattern, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(
-        lambda df, bid: survey_ingest_batch(df, bid, schools, store, quarantine))
+        lambda df, bid: survey_ingest_batch(df, bid, schools, store, quarantine, buckets))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -94,18 +95,20 @@ def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_survey_ingest_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the survey forms of ``base_dir`` into a fresh clean table and return it."""
     out = work_path(spark, "stream_survey_ingest")
-    run_survey_ingest(spark, base_dir, read_table(spark, base_dir, "schools"), out, "survey_responses.parquet")
+    run_survey_ingest(spark, base_dir, read_table(spark, base_dir, "schools"), out, "survey_responses.parquet",
+                      buckets=buckets_for_load(read_table(spark, base_dir, "survey_responses")))
     return clean_table(spark, out)
 
 
 # --- grade upsert ------------------------------------------------------------------------
 
 def run_grade_upsert(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
-                     max_files_per_trigger: int | None = None, trigger: str | None = None):
+                     max_files_per_trigger: int | None = None, trigger: str | None = None,
+                     buckets: int | None = None):
     """Stream grade records into the course-grade store ``<out_dir>/store``."""
     store = os.path.join(out_dir, "store")
     stream = stream_table(spark, source_dir, "grade_records", pattern, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: G.upsert_course_grades(df, store))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: G.upsert_course_grades(df, store, buckets))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -118,7 +121,8 @@ def course_grade_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_grade_upsert_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the grade records of ``base_dir`` into a fresh course-grade table."""
     out = work_path(spark, "stream_grade_upsert")
-    run_grade_upsert(spark, base_dir, out, "grade_records.parquet")
+    run_grade_upsert(spark, base_dir, out, "grade_records.parquet",
+                     buckets=buckets_for_load(read_table(spark, base_dir, "grade_records")))
     return course_grade_table(spark, out)
 
 
@@ -178,20 +182,21 @@ def daily_school_counts_stream(stream: DataFrame, watermark: str | None = None)
 PERIOD_MICROS = 30 * 86400 * 1_000_000
 
 
-def _upsert_counts(batch: DataFrame, batch_id: int, store: str) -> None:
+def _upsert_counts(batch: DataFrame, batch_id: int, store: str, buckets: int | None = None) -> None:
     rows = (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
             .withColumn("_period", F.floor(F.unix_micros("window_start") / F.lit(PERIOD_MICROS)).cast("long")))
-    upsert_latest(rows, store, [*DAY_KEY, "_period"], ["_batch"], partition_by=["_period"])
+    upsert_latest(rows, store, [*DAY_KEY, "_period"], ["_batch"], buckets, partition_by=["_period"])
 
 
 def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
-                            max_files_per_trigger: int | None = None, trigger: str | None = None):
+                            max_files_per_trigger: int | None = None, trigger: str | None = None,
+                            buckets: int | None = None):
     """Update mode: each batch's changed days replace their stored counts in ``<out_dir>/store``."""
     store = os.path.join(out_dir, "store")
     counts = daily_school_counts_stream(stream_table(spark, source_dir, "survey_responses", pattern,
                                                      max_files_per_trigger))
     writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda df, bid: _upsert_counts(df, bid, store))
+              .foreachBatch(lambda df, bid: _upsert_counts(df, bid, store, buckets))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -199,7 +204,8 @@ def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str,
 def stream_daily_school_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the survey forms of ``base_dir`` and return the daily school counts."""
     out = work_path(spark, "stream_daily_school_counts")
-    run_daily_school_counts(spark, base_dir, out, "survey_responses.parquet")
+    run_daily_school_counts(spark, base_dir, out, "survey_responses.parquet",
+                            buckets=buckets_for_load(read_table(spark, base_dir, "survey_responses")))
     return read_store(spark, os.path.join(out, "store")).select("school_code", "window_start", "n")
 
 
@@ -229,20 +235,23 @@ def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) ->
 
 # --- upload parsing ------------------------------------------------------------------------
 
-def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str) -> None:
+def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine: str,
+                         buckets: int | None = None) -> None:
     """Apply one micro-batch of upload lines to the parsed store and the line quarantine."""
     with _held(classify_upload_lines(batch)) as classified:
-        upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER,
+        upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER, buckets,
                       partition_by=["wave"])
         write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
 def run_upload_parsing(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
-                       max_files_per_trigger: int | None = None, trigger: str | None = None):
+                       max_files_per_trigger: int | None = None, trigger: str | None = None,
+                       buckets: int | None = None):
     """Stream upload lines into the parsed store and the line quarantine."""
     store, quarantine = os.path.join(out_dir, "store"), os.path.join(out_dir, "quarantine")
     stream = stream_table(spark, source_dir, "survey_uploads", pattern, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: upload_parsing_batch(df, bid, store, quarantine))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: upload_parsing_batch(df, bid, store, quarantine,
+                                                                                  buckets))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -255,7 +264,8 @@ def parsed_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_upload_parsing_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the upload lines of ``base_dir`` into a fresh parsed table."""
     out = work_path(spark, "stream_upload_parsing")
-    run_upload_parsing(spark, base_dir, out, "survey_uploads.parquet")
+    run_upload_parsing(spark, base_dir, out, "survey_uploads.parquet",
+                       buckets=buckets_for_load(read_table(spark, base_dir, "survey_uploads")))
     return parsed_table(spark, out)
 
 
@@ -319,7 +329,7 @@ def _write_stats(stats: DataFrame, stats_path: str, batch_id: int) -> None:
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_slot").parquet(stats_path))
 
 
-def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int | None = None) -> None:
     """Apply one batch of grade records and forecasts and update the error metrics incrementally.
 
     1. upsert both current tables (idempotent);
@@ -335,14 +345,17 @@ def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str) -> No
     grade_store, forecast_store = os.path.join(out_dir, "grades"), os.path.join(out_dir, "forecasts")
     pair_store, stats_path = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "statistics")
     with _held(batch) as rows:
-        _apply_forecast_batch(spark, rows, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path)
+        _apply_forecast_batch(spark, rows, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path,
+                              buckets)
 
 
-def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path):
+def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path,
+                          buckets=None):
     """The steps of ``forecast_accuracy_batch`` on the held batch."""
     key = G.COURSE_KEY
-    G.upsert_course_grades(batch.where(F.col("kind") == "grade").select(*key, *_GRADE_PART), grade_store)
-    G.write_latest_forecasts(batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS), forecast_store)
+    G.upsert_course_grades(batch.where(F.col("kind") == "grade").select(*key, *_GRADE_PART), grade_store, buckets)
+    G.write_latest_forecasts(batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS), forecast_store,
+                             buckets)
 
     courses = batch.select(*key).distinct()
     grades_now, forecasts_now = read_store(spark, grade_store), read_store(spark, forecast_store)
@@ -375,20 +388,20 @@ def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast
 
     rows = joined.select(*key, "y", "yhat", F.col("old_y").alias("prev_y"), F.col("old_yhat").alias("prev_yhat"),
                          F.lit(batch_id).cast("long").alias("_batch"))
-    upsert_latest(rows, pair_store, key, ["_batch"], partition_by=["school_year"])
+    upsert_latest(rows, pair_store, key, ["_batch"], buckets, partition_by=["school_year"])
     current = _latest_stats(spark, stats_path, batch_id + 1)
     metrics_from_sums(current).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
 
 
 def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, grade_pattern: str | None = None,
                           forecast_pattern: str | None = None, max_files_per_trigger: int | None = None,
-                          trigger: str | None = None):
+                          trigger: str | None = None, buckets: int | None = None):
     """One query over both streams (a union), so store updates and metric updates never race."""
     records = stream_table(spark, source_dir, "grade_records", grade_pattern, max_files_per_trigger)
     forecasts = stream_table(spark, source_dir, "grade_forecasts", forecast_pattern, max_files_per_trigger)
     both = _tagged(records, "grade", _GRADE_PART, forecasts).unionByName(
         _tagged(forecasts, "forecast", _FORECAST_PART, records))
-    writer = (both.writeStream.foreachBatch(lambda df, bid: forecast_accuracy_batch(df, bid, out_dir))
+    writer = (both.writeStream.foreachBatch(lambda df, bid: forecast_accuracy_batch(df, bid, out_dir, buckets))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -396,7 +409,8 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, gr
 def stream_forecast_accuracy_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream grades and forecasts of ``base_dir``; return the current metrics."""
     out = work_path(spark, "stream_forecast_accuracy")
-    run_forecast_accuracy(spark, base_dir, out, "grade_records.parquet", "grade_forecasts.parquet")
+    run_forecast_accuracy(spark, base_dir, out, "grade_records.parquet", "grade_forecasts.parquet",
+                          buckets=buckets_for_load(read_table(spark, base_dir, "grade_records")))
     return spark.read.parquet(os.path.join(out, "metrics"))
 
 
