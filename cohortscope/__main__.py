@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 
+from cohortscope.operators.store import buckets_for_load
 from cohortscope.session import build_session
 from cohortscope.sources import read_table
 
@@ -28,25 +29,34 @@ def _batch_jobs():
         "clean-survey": lambda s, a: survey_cleaning.run_clean_survey_responses(s, a.input, a.output),
         "parse-uploads": lambda s, a: uploads.run_parse_survey_uploads(s, a.input, a.output),
         "merge-sources": lambda s, a: merge.upsert_survey_store(s, a.input, a.output),
-        "upsert-grades": lambda s, a: grades.upsert_course_grades(read_table(s, a.input, "grade_records"), a.output),
+        "upsert-grades": lambda s, a: _upsert_grades(s, a, grades),
         "analysis-suite": lambda s, a: analyses.survey_analysis_suite(
             s, read_table(s, a.input, "survey_responses"), a.output),
         "model-table": lambda s, a: modelling.run_survey_model_table(s, a.input, a.output),
     }
 
 
+def _upsert_grades(spark, args, grades):
+    records = read_table(spark, args.input, "grade_records")
+    return grades.upsert_course_grades(records, args.output, args.buckets or buckets_for_load(records))
+
+
 def _stream_jobs():
     from cohortscope.streaming import jobs
 
     return {
         "stream-survey": lambda s, a: jobs.run_survey_ingest(
-            s, a.input, read_table(s, a.schools or a.input, "schools"), a.output, trigger=a.trigger),
-        "stream-grades": lambda s, a: jobs.run_grade_upsert(s, a.input, a.output, trigger=a.trigger),
-        "stream-uploads": lambda s, a: jobs.run_upload_parsing(s, a.input, a.output, trigger=a.trigger),
+            s, a.input, read_table(s, a.schools or a.input, "schools"), a.output, trigger=a.trigger,
+            buckets=a.buckets),
+        "stream-grades": lambda s, a: jobs.run_grade_upsert(s, a.input, a.output, trigger=a.trigger,
+                                                            buckets=a.buckets),
+        "stream-uploads": lambda s, a: jobs.run_upload_parsing(s, a.input, a.output, trigger=a.trigger,
+                                                               buckets=a.buckets),
         "stream-alcohol-counts": lambda s, a: jobs.run_alcohol_counts(s, a.input, a.output, trigger=a.trigger),
-        "stream-daily-counts": lambda s, a: jobs.run_daily_school_counts(s, a.input, a.output, trigger=a.trigger),
+        "stream-daily-counts": lambda s, a: jobs.run_daily_school_counts(s, a.input, a.output, trigger=a.trigger,
+                                                                         buckets=a.buckets),
         "stream-forecast-accuracy": lambda s, a: jobs.run_forecast_accuracy(s, a.input, a.output,
-                                                                            trigger=a.trigger),
+                                                                            trigger=a.trigger, buckets=a.buckets),
     }
 
 
@@ -60,6 +70,7 @@ def main(argv=None) -> None:
     parser.add_argument("--output", required=True, help="folder for the job's tables and checkpoints")
     parser.add_argument("--schools", help="folder holding schools.parquet, when not the input folder")
     parser.add_argument("--trigger", help="streaming only: micro-batch interval, e.g. '1 minute'")
+    parser.add_argument("--buckets", type=int, help="bucket count of a store the job creates")
     parser.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, app_name=f"cohortscope-{args.job}")
