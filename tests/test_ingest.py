@@ -124,3 +124,20 @@ def test_store_with_many_buckets(spark, sf001, tmp_path):
     got = Counter(tuple(r) for r in spark.read.parquet(store).select(*G.COURSE_COLUMNS).collect())
     want = Counter(tuple(r) for r in G.current_course_grades(read_table(spark, sf001, "grade_records")).collect())
     assert got == want
+
+
+def test_store_sizing_and_kept_layout(spark, sf001, tmp_path):
+    from cohortscope.operators.store import buckets_for_load, store_layout, upsert_latest
+    from cohortscope.plans import grades as G
+    from cohortscope.sources import read_table
+    records = read_table(spark, sf001, "grade_records")
+    n = buckets_for_load(records)
+    assert spark.sparkContext.defaultParallelism <= n or n == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert n <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = str(tmp_path / "sized")
+    rows = G.clean_grade_rows(records)
+    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, 5, partition_by=["school_year"])
+    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, 50, partition_by=["school_year"])
+    assert store_layout(spark, store) == (5, ["school_year"])
+    buckets = {r[0] for r in spark.read.parquet(store).select("_bucket").distinct().collect()}
+    assert buckets <= set(range(5))
