@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope.llm.common import read_input, staged
 from cohortscope.llm.words import WordHashes, run_hashes, words_of
@@ -141,38 +142,41 @@ def kept_text(text: str, removed: np.ndarray) -> str:
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
-    """(doc_id, text, n_words, n_removed, kept_text, kept_sha256) of every document.
+    """(document, n_words, n_removed, kept_text, kept_sha256) for every row.
+
+    ``document`` holds the row's columns without the text.
 
     A word goes if a run of ``window`` words that covers it also begins earlier,
     in a document of smaller id or before it in the same one.  A null text has
     no words and stays null; texts shorter than a run stay whole.  A row that
     is there twice is one document, and both give the same result; different
-    texts under one id are ordered by a hash.  Other columns are ignored.
+    texts under one id are ordered by a hash.
     """
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                             F.xxhash64("text").alias("text_key"))
+                             F.xxhash64("text").alias("text_key"),
+                             F.struct([c for c in documents.columns if c != "text"]).alias("document"))
     repeats = repeated_runs(keyed, window).withColumnsRenamed({"doc_id": "of", "text_key": "of_key"})
 
     def remove(batches):
-        types = [("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
-                 ("kept_text", pa.string()), ("kept_sha256", pa.string())]
+        types = [("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_text", pa.string()),
+                 ("kept_sha256", pa.string())]
         for batch in batches:
             out = []
-            for doc_id, text, found in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "repeats"))):
+            for text, found in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
                 words = words_of(text)
                 gone = covered(len(words), found, window)
                 kept = b" ".join(w for w, g in zip(words, gone) if not g) if found else b" ".join(words)
-                out.append((doc_id, text, len(words), int(gone.sum()), kept_text(text, gone) if found else text,
+                out.append((len(words), int(gone.sum()), kept_text(text, gone) if found else text,
                             hashlib.sha256(kept).hexdigest()))
-            yield _batch(out, types)
+            yield _batch(out, types).add_column(0, "document", batch.column("document"))
 
     joined = keyed.join(repeats, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_key")),
-                        "left").select("doc_id", "text", "repeats")
-    return joined.mapInArrow(remove, "doc_id long, text string, n_words long, n_removed long, kept_text string, "
-                                     "kept_sha256 string")
+                        "left").select("document", "text", "repeats")
+    results = T.StructType.fromDDL("n_words long, n_removed long, kept_text string, kept_sha256 string")
+    return joined.mapInArrow(remove, T.StructType([joined.schema["document"], *results.fields]))
 
 
 def repeats_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of all documents without the runs of 20 words that stood earlier."""
-    return (remove_repeats(read_input(spark, base_dir, "documents"))
-            .select("doc_id", "n_words", "n_removed", "kept_sha256"))
+    documents = read_input(spark, base_dir, "documents").select("doc_id", "text")
+    return remove_repeats(documents).select("document.doc_id", "n_words", "n_removed", "kept_sha256")

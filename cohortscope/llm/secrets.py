@@ -312,6 +312,19 @@ def redact(text: str, spans: list[tuple[str, int, int]], mask: str = "[secret]")
     return "".join([*out, text[at:]])
 
 
+def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES + VENDOR_RULES) -> DataFrame:
+    """The same rows with every secret in their texts masked; null texts stay null."""
+    scanner = documents.sparkSession.sparkContext.broadcast(SecretScanner(rules))
+
+    def run(batches):
+        for batch in batches:
+            texts = [text and redact(text, scanner.value.scan(text)) for text in batch.column("text").to_pylist()]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(texts, pa.string()))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def secrets_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in all documents: counts by kind and the spans themselves."""
     return secret_digest(find_secrets(read_input(spark, base_dir, "documents")))

@@ -19,6 +19,7 @@ from cohortscope.llm.common import Memo, in_fold, read_input
 
 SCORE_SCHEMA = "doc_id long, score double, predicted int"
 FEATURE_BITS = 22
+THRESHOLD = 0.3
 # ASCII letters in lower case; other ASCII characters end a word; what is beyond ASCII belongs to words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -86,24 +87,37 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
     return rows.mapInArrow(learn, "feature long, weight double")
 
 
-def score_toxicity(documents: DataFrame, model: DataFrame, threshold: float = 0.3) -> DataFrame:
+def _scorer(model: DataFrame):
+    """A function that makes, inside a task, a function from texts to probabilities."""
+    rows = model.collect()  # at most one weight for each of the 2**FEATURE_BITS features, few of them not zero
+    learned = model.sparkSession.sparkContext.broadcast(
+        (np.array([r["feature"] for r in rows], np.int64), np.array([r["weight"] for r in rows])))
+
+    def load():
+        used, values = learned.value
+        weights, features = np.zeros(1 << FEATURE_BITS), Features()
+        weights[used[used >= 0]] = values[used >= 0]
+        bias = values[used < 0].sum()
+
+        def score(texts: list[str | None]) -> np.ndarray:
+            total = np.array([bias + weights[features.of(text or "")].sum() for text in texts], float)
+            return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+        return score
+    return load
+
+
+def score_toxicity(documents: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Each text's probability of being toxic, and whether it reaches ``threshold``.
 
     A null text counts as empty and gets the score of a text without any known
     feature; repeated rows give repeated results; other columns are ignored.
     """
-    rows = model.collect()  # at most one weight for each of the 2**FEATURE_BITS features, few of them not zero
-    learned = documents.sparkSession.sparkContext.broadcast({r["feature"]: r["weight"] for r in rows})
+    load = _scorer(model)
 
     def run(batches):
-        weights = np.zeros(1 << FEATURE_BITS)
-        bias = learned.value.get(-1, 0.0)
-        used = [f for f in learned.value if f >= 0]
-        weights[used] = [learned.value[f] for f in used]
-        features = Features()
+        score = load()
         for batch in batches:
-            total = [bias + weights[features.of(text or "")].sum() for text in batch.column("text").to_pylist()]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(total, float), -30, 30)))
+            scores = score(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(scores >= threshold).cast("int32")],
                 names=["doc_id", "score", "predicted"])
@@ -111,6 +125,18 @@ def score_toxicity(documents: DataFrame, model: DataFrame, threshold: float = 0.
     return documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, SCORE_SCHEMA)
 
 
+def without_toxic(documents: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, whatever their columns, whose text scores below ``threshold``."""
+    load = _scorer(model)
+
+    def run(batches):
+        score = load()
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch.column("text").to_pylist()) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def toxicity_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Toxicity of all documents; every fourth fold of the labels is held out from learning."""
     documents, labels = (read_input(spark, base_dir, name) for name in ("documents", "labels"))
