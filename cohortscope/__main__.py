@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import argparse
 
-from cohortscope.operators.store import buckets_for_load
 from cohortscope.session import build_session
 from cohortscope.sources import read_table
 
@@ -38,7 +37,7 @@ def _batch_jobs():
 
 def _upsert_grades(spark, args, grades):
     records = read_table(spark, args.input, "grade_records")
-    return grades.upsert_course_grades(records, args.output, args.buckets or buckets_for_load(records))
+    return grades.upsert_course_grades(records, args.output, args.buckets)
 
 
 def _stream_jobs():

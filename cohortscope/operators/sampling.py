@@ -31,11 +31,14 @@ def split_side(key: Column | str, seed: int = 0, fraction: float = 0.8) -> Colum
 
 def train_test_split(df: DataFrame, train_fraction: float = 0.8, seed: int = 0,
                      key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Disjoint train and test sides: keyed (partition-independent) when ``key`` is given."""
+    """Disjoint train and test sides: keyed (partition-independent) when ``key`` is given.
+
+    Rows without a key are test rows, as ``split_side`` says.
+    """
     if not 0 < train_fraction < 1:
         raise ValueError("the training fraction must lie strictly between 0 and 1")
     if key is None:
         train, test = df.randomSplit([train_fraction, 1 - train_fraction], seed)
         return train, test
-    flag = is_train(key, seed, train_fraction)
+    flag = F.coalesce(is_train(key, seed, train_fraction), F.lit(False))
     return df.where(flag), df.where(~flag)

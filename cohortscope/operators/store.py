@@ -1,31 +1,31 @@
-"""Keyed tables that are updated in place: "latest row per key wins".
-
-A store is a Parquet folder partitioned by a hash bucket of its key, optionally
-under a coarser key column that follows arrival time (the survey wave, the
-school year).  An upsert reads only the partitions that the incoming rows
-touch, merges old and new rows with the latest-per-key rule and replaces just
-those partitions (dynamic partition overwrite: Spark writes the new files to a
-staging folder and swaps them in at commit).  With a time-like partition
-column a micro-batch of new forms rewrites the buckets of the current wave,
-not the whole store.  Because the merge keeps the latest row by a total
-order, applying the same rows again, or applying older rows, changes nothing:
-upserts are idempotent and order-independent, which is what lets a streaming
-micro-batch be replayed after a failure.
+"""Keyed tables that grow batch by batch: "latest row per key wins".
+
+A store is a folder with one folder for each applied batch.  Applying a batch
+writes only its own folder, so a crash can never damage earlier batches, and
+applying it again replaces just what it wrote before.  Reading takes the
+latest row of each key by a total order, whatever the order of arrival.
+
+Inside a batch, rows lie in hash buckets of their key, which lets a reader look
+up some keys without reading the rest.  Keys themselves stay in the files, with
+their exact text.  ``compact`` rewrites a store that has gathered many batches
+into a new folder, where the bucket count may change.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortscope.operators.latest import latest_per_key
 
 BUCKET = "_bucket"
-# Folder (ignored by Spark's file listing, as it starts with "_") recording a store's bucket count.
-META = "_store_meta"
+BATCH = "_store_batch"
+#: Buckets of a store unless its caller says otherwise; every call on one store must use one count.
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
@@ -33,98 +33,58 @@ def bucket_of(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a store (without the bucket column), or None if it does not exist."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
-        return None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system ``path`` names."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
-def store_layout(spark: SparkSession, path: str) -> tuple[int, list[str]] | None:
-    """(bucket count, partition columns) a store was created with, or None if there is no store."""
-    try:
-        meta = spark.read.schema("buckets int, partition_by string").json(f"{path}/{META}").first()
-    except AnalysisException:
-        return None
-    if meta is None:
-        return None
-    return int(meta["buckets"]), [c for c in (meta["partition_by"] or "").split(",") if c]
+def read_folder(like: DataFrame, path: str) -> DataFrame:
+    """A written table with the columns of ``like``; empty if it was never written."""
+    if not exists(like.sparkSession, path):
+        return like.limit(0)
+    return like.sparkSession.read.schema(like.schema).parquet(path)
 
 
-def buckets_for_load(df: DataFrame) -> int:
-    """A bucket count for a store created from a whole table.
+def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
+                  buckets: int | None = None, batch: int | None = None) -> None:
+    """Apply one batch of rows to the store at ``path``.
 
-    As many buckets as the table's scan has partitions (a proxy for its size),
-    at least one per task slot and at most the session's shuffle partitions.
+    ``order`` is as for ``latest_per_key`` (column names sort descending); it
+    must be a total order, ending with a unique id.  ``batch`` numbers the
+    batch: a replay with the same number replaces what it wrote before.
+    Without a number every call is a batch of its own.
     """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(cap, max(slots, df.rdd.getNumPartitions())))
+    rows = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, buckets or DEFAULT_BUCKETS))
+    folder = f"{path}/{BATCH}={time.time_ns() if batch is None else batch}"
+    # One file for each bucket instead of one for each task and bucket.
+    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
 
 
-def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
-                  buckets: int | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Merge ``updates`` into the store at ``path``, keeping per key the latest row by ``order``.
+def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence, wanted: DataFrame | None = None,
+               before: int | None = None, buckets: int | None = None) -> DataFrame:
+    """The latest row of each key, with the columns of ``like``; no rows if there is no store.
 
-    ``order`` is as for ``latest_per_key`` (column names sort descending); it
-    must be a total order, ending with a unique id.  A new store gets
-    ``buckets`` buckets (default: the session's shuffle partition count; size
-    it so that one bucket is a comfortable amount for one task) and keeps that
-    count for its life; for an existing store ``buckets`` is ignored.
-    ``partition_by`` names key columns to partition by before the bucket; it
-    must be the same for every upsert of a store.
+    ``wanted`` limits the reading to the buckets of its keys (other keys of
+    those buckets come along); ``before`` leaves out that batch and later ones.
     """
-    layout = [c for c in partition_by] + [BUCKET]
-    missing = [c for c in partition_by if c not in keys]
-    if missing:
-        raise ValueError(f"partition columns must be key columns: {missing}")
-    spark = updates.sparkSession
-    columns = updates.columns
-    known = store_layout(spark, path)
-    if known is None:
-        # Record the layout before any data, so a store never has data without it.
-        fixed = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (spark.createDataFrame([(fixed, ",".join(partition_by))], "buckets int, partition_by string")
-         .coalesce(1).write.mode("overwrite").json(f"{path}/{META}"))
-    else:
-        fixed, parts = known
-        if parts != list(partition_by):
-            raise ValueError(f"the store at {path} is partitioned by {parts}, not {list(partition_by)}")
-    incoming = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, fixed))
-    try:
-        existing = spark.read.parquet(path)
-    except AnalysisException:
-        existing = None
-    if existing is None:
-        _write_buckets(incoming.select(*columns, BUCKET), path, layout)
-        return
-    # The touched partitions: at most (partition values in the batch) x buckets small tuples.
-    touched = incoming.select(*layout).distinct().collect()
-    if not touched:
-        return
-    # One bucket list per partition value keeps the predicate shallow however many buckets there are.
-    by_partition: dict[tuple, list[int]] = {}
-    for row in touched:
-        by_partition.setdefault(tuple(row[c] for c in partition_by), []).append(row[BUCKET])
-    hit = F.lit(False)
-    for values, bucket_ids in by_partition.items():
-        cond = F.col(BUCKET).isin(bucket_ids)
-        for c, v in zip(partition_by, values):
-            cond = cond & F.col(c).eqNullSafe(F.lit(v))
-        hit = hit | cond
-    types = dict(updates.dtypes)
-    old = existing.where(hit).select(*[F.col(c).cast(types[c]).alias(c) for c in columns], BUCKET)
-    merged = latest_per_key(old.unionByName(incoming.select(*columns, BUCKET)), keys, order)
-    _write_buckets(merged.select(*columns, BUCKET), path, layout)
-
-
-def _write_buckets(rows: DataFrame, path: str, layout: Sequence[str]) -> None:
-    """Replace the written partitions; the (already deduplicated) rows are shuffled by partition first
-    so that every partition folder is written by one task instead of one file per task and bucket."""
-    (rows.repartition(*[F.col(c) for c in layout]).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(path))
+    if not exists(like.sparkSession, path):
+        return like.limit(0)
+    places = [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
+    schema = T.StructType([*like.schema.fields, *places])
+    rows = like.sparkSession.read.schema(schema).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col(BATCH) < before)
+    if wanted is not None:  # at most as many small numbers as there are buckets
+        touched = wanted.select(bucket_of(keys, buckets or DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()
+        rows = rows.where(F.col(BUCKET).isin([r[BUCKET] for r in touched]))
+    return latest_per_key(rows, keys, order).select(*like.columns)
+
+
+def compact(like: DataFrame, path: str, new_path: str, keys: Sequence[str], order: Sequence,
+            buckets: int | None = None) -> None:
+    """Write the current rows of a store as the first batch of a new one."""
+    upsert_latest(read_store(like, path, keys, order), new_path, keys, order, buckets, batch=0)
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -135,5 +95,4 @@ def write_table(df: DataFrame, path: str) -> str:
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, column: str = "batch_id") -> None:
     """Write one micro-batch's rows as its own partition, replacing an earlier attempt of it."""
-    (df.withColumn(column, F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/{column}={batch_id}")

@@ -16,9 +16,9 @@ from cohortscope.functions.codes import clean_school_code, grade_band, in_range
 from cohortscope.operators.distributions import approx_quantiles
 from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.metrics import class_counts, regression_metrics, report_from_counts, summary_from_counts
-from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest
+from cohortscope.operators.store import read_store, upsert_latest
 from cohortscope.session import work_path
-from cohortscope.sources import read_table
+from cohortscope.sources import empty_table, read_table
 
 COURSE_KEY = ["student_ref", "school_year", "subject"]
 COURSE_COLUMNS = COURSE_KEY + ["school_code", "G1", "G2", "G3", "record_kind", "record_id", "recorded_at"]
@@ -40,18 +40,23 @@ def current_course_grades(records: DataFrame) -> DataFrame:
     return latest_per_key(clean_grade_rows(records), COURSE_KEY, RECORD_ORDER).select(*COURSE_COLUMNS)
 
 
-def upsert_course_grades(records: DataFrame, store_path: str, buckets: int | None = None) -> str:
+def upsert_course_grades(records: DataFrame, store_path: str, buckets: int | None = None,
+                         batch: int | None = None) -> str:
     """Merge grade records into the course-grade store; an older record never replaces a newer one."""
-    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER, buckets,
-                  partition_by=["school_year"])
+    upsert_latest(clean_grade_rows(records), store_path, COURSE_KEY, RECORD_ORDER, buckets, batch)
     return store_path
 
 
+def stored_course_grades(spark: SparkSession, store_path: str, **options) -> DataFrame:
+    """The current course grades of a store; ``options`` are those of ``read_store``."""
+    like = clean_grade_rows(empty_table(spark, "grade_records"))
+    return read_store(like, store_path, COURSE_KEY, RECORD_ORDER, **options).select(*COURSE_COLUMNS)
+
+
 def upsert_grade_records_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the merge into a fresh course-grade store and return its rows."""
-    records = read_table(spark, base_dir, "grade_records")
-    store = upsert_course_grades(records, work_path(spark, "course_grades"), buckets_for_load(records))
-    return read_store(spark, store).select(*COURSE_COLUMNS)
+    store = upsert_course_grades(read_table(spark, base_dir, "grade_records"), work_path(spark, "course_grades"))
+    return stored_course_grades(spark, store)
 
 
 def course_grades_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,18 +69,23 @@ def latest_grade_forecasts(forecasts: DataFrame) -> DataFrame:
     return latest_per_key(forecasts, COURSE_KEY, FORECAST_ORDER).select(*FORECAST_COLUMNS)
 
 
-def write_latest_forecasts(forecasts: DataFrame, store_path: str, buckets: int | None = None) -> str:
+def write_latest_forecasts(forecasts: DataFrame, store_path: str, buckets: int | None = None,
+                           batch: int | None = None) -> str:
     """Merge forecasts into the current-forecast store."""
-    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER, buckets,
-                  partition_by=["school_year"])
+    upsert_latest(forecasts.select(*FORECAST_COLUMNS), store_path, COURSE_KEY, FORECAST_ORDER, buckets, batch)
     return store_path
 
 
+def stored_forecasts(spark: SparkSession, store_path: str, **options) -> DataFrame:
+    """The current forecasts of a store; ``options`` are those of ``read_store``."""
+    like = empty_table(spark, "grade_forecasts").select(*FORECAST_COLUMNS)
+    return read_store(like, store_path, COURSE_KEY, FORECAST_ORDER, **options)
+
+
 def latest_grade_forecasts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the current-forecast table into a fresh store and return its rows."""
-    forecasts = read_table(spark, base_dir, "grade_forecasts")
-    store = write_latest_forecasts(forecasts, work_path(spark, "forecasts"), buckets_for_load(forecasts))
-    return read_store(spark, store).select(*FORECAST_COLUMNS)
+    store = write_latest_forecasts(read_table(spark, base_dir, "grade_forecasts"), work_path(spark, "forecasts"))
+    return stored_forecasts(spark, store)
 
 
 def forecasts_with_grades(grades: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -126,7 +136,7 @@ def course_grade_summary(grades: DataFrame, schools: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_courses"),
         F.avg("G1").alias("mean_g1"), F.avg("G2").alias("mean_g2"), F.avg("G3").alias("mean_g3"),
         F.count(F.when(F.col("G3") == 0, 1)).alias("n_dropouts"),
-        (F.count(F.when(F.col("G3") >= 10, 1)) / F.count(F.when(graded, 1))).alias("pass_rate"))
+        F.try_divide(F.count(F.when(F.col("G3") >= 10, 1)), F.count(F.when(graded, 1))).alias("pass_rate"))
 
 
 def approx_grade_quantiles_by_subject(grades: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -14,25 +14,23 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import CLEANED_ANSWERS
 from cohortscope.operators.latest import latest_per_key
-from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest
+from cohortscope.operators.store import read_store, upsert_latest
 from cohortscope.plans.survey_cleaning import clean_survey_responses, cleaned_select_sql
 from cohortscope.plans.sql_text import CURRENT_FORMS
 from cohortscope.plans.uploads import PARSE_SURVEY_UPLOADS_SQL, parse_survey_uploads
 from cohortscope.session import work_path
-from cohortscope.sources import read_table
+from cohortscope.sources import empty_table, read_table
 
 MERGED_COLUMNS = ["student_ref", "wave", "school_code", "submitted_at", *CLEANED_ANSWERS, "source", "source_id"]
 KEY = ["student_ref", "wave"]
-# The survey store is partitioned by wave (forms arrive roughly wave by wave), then bucketed by key.
-STORE_PARTITIONS = ["wave"]
-# Later submission first; on a tie the form row (priority 1) before the upload row.
+# Later submission first; on a tie the form row (priority 1) before the upload row, then the larger id.
 
 
 def _form_first():
     return F.when(F.col("source") == "form", 1).otherwise(0).desc()
 
 
-MERGE_ORDER = ["submitted_at", _form_first]
+MERGE_ORDER = ["submitted_at", _form_first, "source_id"]
 
 
 def survey_sources(clean_forms: DataFrame, parsed_uploads: DataFrame) -> DataFrame:
@@ -63,16 +61,21 @@ def upsert_survey_store(spark: SparkSession, base_dir: str, store_path: str) ->
     clean = clean_survey_responses(read_table(spark, base_dir, "survey_responses"),
                                    read_table(spark, base_dir, "schools"))
     parsed = parse_survey_uploads(read_table(spark, base_dir, "survey_uploads"))
-    responses = read_table(spark, base_dir, "survey_responses")
-    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER, buckets_for_load(responses),
-                  partition_by=STORE_PARTITIONS)
+    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER)
     return store_path
 
 
+def stored_survey(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current rows of the survey store."""
+    forms, schools, uploads = (empty_table(spark, t) for t in ("survey_responses", "schools", "survey_uploads"))
+    like = survey_sources(clean_survey_responses(forms, schools), parse_survey_uploads(uploads))
+    return read_store(like, store_path, KEY, MERGE_ORDER).select(*MERGED_COLUMNS)
+
+
 def merge_survey_sources_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert into a fresh survey store and return its rows."""
     store = upsert_survey_store(spark, base_dir, work_path(spark, "survey_store"))
-    return read_store(spark, store).select(*MERGED_COLUMNS)
+    return stored_survey(spark, store)
 
 
 MERGED_SURVEY_CTE = f"""{CURRENT_FORMS},
@@ -87,7 +90,8 @@ both_sources AS (
          upload_id AS source_id FROM parsed),
 merged AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY student_ref, wave
-                               ORDER BY submitted_at DESC, CASE WHEN source = 'form' THEN 1 ELSE 0 END DESC) AS rn
+                               ORDER BY submitted_at DESC, CASE WHEN source = 'form' THEN 1 ELSE 0 END DESC,
+                                        source_id DESC) AS rn
   FROM both_sources) WHERE rn = 1)"""
 
 MERGE_SURVEY_SOURCES_SQL = f"""WITH {MERGED_SURVEY_CTE}

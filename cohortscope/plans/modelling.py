@@ -55,8 +55,8 @@ PREPARED_COLUMNS = [SURVEY_KEY, *SURVEY_FEATURES, SURVEY_TARGET, "idx_sex", "idx
 
 
 def survey_model_rows(clean_forms: DataFrame) -> DataFrame:
-    """Cleaned forms with every answer the survey model needs."""
-    return clean_forms.where(all_not_null(SURVEY_REQUIRED))
+    """The survey model's columns of the cleaned forms that have every answer it needs."""
+    return clean_forms.where(all_not_null(SURVEY_REQUIRED)).select(SURVEY_KEY, *SURVEY_REQUIRED)
 
 
 def _model_rows_once(rows: DataFrame) -> DataFrame:

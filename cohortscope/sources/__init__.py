@@ -8,4 +8,4 @@ from cohortscope.sources.schemas import (
     SURVEY_UPLOADS,
     TABLE_SCHEMAS,
 )
-from cohortscope.sources.tables import read_table, stream_table, table_path
+from cohortscope.sources.tables import empty_table, read_table, stream_table, table_path

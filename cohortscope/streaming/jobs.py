@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import clean_school_code
 from cohortscope.operators.frequencies import unpivot_measures
-from cohortscope.operators.store import buckets_for_load, read_store, upsert_latest, write_batch_partition
+from cohortscope.operators.latest import latest_per_key
+from cohortscope.operators.store import read_folder, read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
 from cohortscope.plans.uploads import (
@@ -30,8 +31,8 @@ from cohortscope.plans.uploads import (
     rejected_lines,
     upload_records,
 )
-from cohortscope.session import materialize, work_path
-from cohortscope.sources import read_table, stream_table
+from cohortscope.session import work_path
+from cohortscope.sources import empty_table, read_table, stream_table
 
 SURVEY_KEY = ["student_ref", "wave"]
 SURVEY_ORDER = ["submitted_at", "response_id"]
@@ -59,16 +60,19 @@ def _run(writer, trigger: str | None):
 
 # --- survey ingest -----------------------------------------------------------------------
 
+def with_known_schools(responses: DataFrame, schools: DataFrame) -> DataFrame:
+    """Cleaned forms, each with whether its school is in the register."""
+    known = schools.select("school_code", F.lit(True).alias("_known")).distinct()
+    return responses.select(*cleaned_columns()).join(known, on="school_code", how="left").select(
+        *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
+
+
 def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, store: str, quarantine: str,
                         buckets: int | None = None) -> None:
     """Apply one micro-batch of raw forms to the survey store and the quarantine."""
-    cleaned = batch.select(*cleaned_columns())
-    known = schools.select("school_code", F.lit(True).alias("_known")).distinct()
-    flagged = cleaned.join(known, on="school_code", how="left").select(
-        *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
-    with _held(flagged) as rows:
+    with _held(latest_per_key(with_known_schools(batch, schools), SURVEY_KEY, SURVEY_ORDER)) as rows:
         # The store keeps the latest form per key whatever its school; the clean table hides unknown schools.
-        upsert_latest(rows, store, SURVEY_KEY, SURVEY_ORDER, buckets, partition_by=["wave"])
+        upsert_latest(rows, store, SURVEY_KEY, SURVEY_ORDER, buckets, batch_id)
         unknown = rows.where(~F.col("_known")).select(*RESPONSE_COLUMNS,
                                                       F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason"))
         write_batch_partition(unknown, quarantine, batch_id)
@@ -88,15 +92,15 @@ def run_survey_ingest(spark: SparkSession, source_dir: str, schools: DataFrame,
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean survey table kept by ``run_survey_ingest``."""
-    rows = read_store(spark, os.path.join(out_dir, "store"))
+    like = with_known_schools(empty_table(spark, "survey_responses"), empty_table(spark, "schools"))
+    rows = read_store(like, os.path.join(out_dir, "store"), SURVEY_KEY, SURVEY_ORDER)
     return rows.where(F.col("_known")).select(*RESPONSE_COLUMNS)
 
 
 def stream_survey_ingest_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the survey forms of ``base_dir`` into a fresh clean table and return it."""
     out = work_path(spark, "stream_survey_ingest")
-    run_survey_ingest(spark, base_dir, read_table(spark, base_dir, "schools"), out, "survey_responses.parquet",
-                      buckets=buckets_for_load(read_table(spark, base_dir, "survey_responses")))
+    run_survey_ingest(spark, base_dir, read_table(spark, base_dir, "schools"), out)
     return clean_table(spark, out)
 
 
@@ -108,21 +112,20 @@ def run_grade_upsert(spark: SparkSession, source_dir: str, out_dir: str, pattern
     """Stream grade records into the course-grade store ``<out_dir>/store``."""
     store = os.path.join(out_dir, "store")
     stream = stream_table(spark, source_dir, "grade_records", pattern, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(lambda df, bid: G.upsert_course_grades(df, store, buckets))
+    writer = (stream.writeStream.foreachBatch(lambda df, bid: G.upsert_course_grades(df, store, buckets, bid))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
 
 def course_grade_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The course-grade table kept by ``run_grade_upsert``."""
-    return read_store(spark, os.path.join(out_dir, "store")).select(*G.COURSE_COLUMNS)
+    return G.stored_course_grades(spark, os.path.join(out_dir, "store"))
 
 
 def stream_grade_upsert_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the grade records of ``base_dir`` into a fresh course-grade table."""
     out = work_path(spark, "stream_grade_upsert")
-    run_grade_upsert(spark, base_dir, out, "grade_records.parquet",
-                     buckets=buckets_for_load(read_table(spark, base_dir, "grade_records")))
+    run_grade_upsert(spark, base_dir, out)
     return course_grade_table(spark, out)
 
 
@@ -149,8 +152,9 @@ def run_alcohol_counts(spark: SparkSession, source_dir: str, out_dir: str, patte
 def stream_alcohol_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the survey forms of ``base_dir`` and return the running alcohol counts."""
     out = work_path(spark, "stream_alcohol_counts")
-    run_alcohol_counts(spark, base_dir, out, "survey_responses.parquet")
-    return spark.read.parquet(os.path.join(out, "result")).select("measure", "level", "n")
+    run_alcohol_counts(spark, base_dir, out)
+    like = spark.createDataFrame([], "measure string, level int, n long")
+    return read_folder(like, os.path.join(out, "result"))
 
 
 # --- daily school counts -------------------------------------------------------------------
@@ -177,15 +181,18 @@ def daily_school_counts_stream(stream: DataFrame, watermark: str | None = None)
     return days.select("school_code", F.col("w.start").alias("window_start"), "n")
 
 
-# Days are stored in 30-day periods (counted from the epoch, independent of any time zone), so an
-# update of recent days rewrites the buckets of the recent periods only.
-PERIOD_MICROS = 30 * 86400 * 1_000_000
+COUNT_SCHEMA = "school_code string, window_start timestamp, n long"
+
+
+def stored_daily_counts(spark: SparkSession, store: str) -> DataFrame:
+    """The latest count of each school and day."""
+    like = spark.createDataFrame([], f"{COUNT_SCHEMA}, _batch long")
+    return read_store(like, store, DAY_KEY, ["_batch"]).drop("_batch")
 
 
 def _upsert_counts(batch: DataFrame, batch_id: int, store: str, buckets: int | None = None) -> None:
-    rows = (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            .withColumn("_period", F.floor(F.unix_micros("window_start") / F.lit(PERIOD_MICROS)).cast("long")))
-    upsert_latest(rows, store, [*DAY_KEY, "_period"], ["_batch"], buckets, partition_by=["_period"])
+    with _held(batch.withColumn("_batch", F.lit(batch_id).cast("long"))) as rows:
+        upsert_latest(rows, store, DAY_KEY, ["_batch"], buckets, batch_id)
 
 
 def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
@@ -204,9 +211,8 @@ def run_daily_school_counts(spark: SparkSession, source_dir: str, out_dir: str,
 def stream_daily_school_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the survey forms of ``base_dir`` and return the daily school counts."""
     out = work_path(spark, "stream_daily_school_counts")
-    run_daily_school_counts(spark, base_dir, out, "survey_responses.parquet",
-                            buckets=buckets_for_load(read_table(spark, base_dir, "survey_responses")))
-    return read_store(spark, os.path.join(out, "store")).select("school_code", "window_start", "n")
+    run_daily_school_counts(spark, base_dir, out)
+    return stored_daily_counts(spark, os.path.join(out, "store"))
 
 
 def run_watermarked_counts(spark: SparkSession, source_dir: str, out_dir: str, watermark: str = "2 days",
@@ -225,12 +231,8 @@ def run_watermarked_counts(spark: SparkSession, source_dir: str, out_dir: str, w
 def stream_watermarked_counts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily school counts with a two-day watermark; finished days only."""
     out = work_path(spark, "stream_watermarked_counts")
-    run_watermarked_counts(spark, base_dir, out, pattern="survey_responses.parquet")
-    result = os.path.join(out, "result")
-    rows = read_store(spark, result)
-    if rows is None:
-        return spark.createDataFrame([], "school_code string, window_start timestamp, n bigint")
-    return rows.select("school_code", "window_start", "n")
+    run_watermarked_counts(spark, base_dir, out)
+    return read_folder(spark.createDataFrame([], COUNT_SCHEMA), os.path.join(out, "result")).select(*DAY_KEY, "n")
 
 
 # --- upload parsing ------------------------------------------------------------------------
@@ -239,8 +241,7 @@ def upload_parsing_batch(batch: DataFrame, batch_id: int, store: str, quarantine
                          buckets: int | None = None) -> None:
     """Apply one micro-batch of upload lines to the parsed store and the line quarantine."""
     with _held(classify_upload_lines(batch)) as classified:
-        upsert_latest(upload_records(classified), store, ["student_ref", "wave"], RECORD_ORDER, buckets,
-                      partition_by=["wave"])
+        upsert_latest(upload_records(classified), store, SURVEY_KEY, RECORD_ORDER, buckets, batch_id)
         write_batch_partition(rejected_lines(classified), quarantine, batch_id)
 
 
@@ -258,14 +259,14 @@ def run_upload_parsing(spark: SparkSession, source_dir: str, out_dir: str, patte
 
 def parsed_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The parsed upload table kept by ``run_upload_parsing``."""
-    return read_store(spark, os.path.join(out_dir, "store")).select(*PARSED_COLUMNS)
+    like = upload_records(classify_upload_lines(empty_table(spark, "survey_uploads")))
+    return read_store(like, os.path.join(out_dir, "store"), SURVEY_KEY, RECORD_ORDER).select(*PARSED_COLUMNS)
 
 
 def stream_upload_parsing_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the upload lines of ``base_dir`` into a fresh parsed table."""
     out = work_path(spark, "stream_upload_parsing")
-    run_upload_parsing(spark, base_dir, out, "survey_uploads.parquet",
-                       buckets=buckets_for_load(read_table(spark, base_dir, "survey_uploads")))
+    run_upload_parsing(spark, base_dir, out)
     return parsed_table(spark, out)
 
 
@@ -307,90 +308,53 @@ def metrics_from_sums(stats: DataFrame) -> DataFrame:
         (F.col("s_abs") / n).alias("mae"), F.when(var != 0, F.lit(1.0) - mse / var).alias("r2"))
 
 
-def _latest_stats(spark: SparkSession, stats_path: str, before: int) -> DataFrame | None:
-    """The statistics of the latest batch before ``before`` (NULL when there is none yet)."""
-    versions = read_store(spark, stats_path)
-    if versions is None:
-        return None
-    earlier = versions.where(F.col("batch_id") < before)
-    last = earlier.agg(F.max("batch_id")).first()[0]
-    return None if last is None else earlier.where(F.col("batch_id") == last).drop("batch_id", "_slot")
+STATS_SCHEMA = ("school_year string, subject string, n long, s_e2 double, s_abs double, s_y double, s_y2 double, "
+                "batch_id long")
 
 
-def _write_stats(stats: DataFrame, stats_path: str, batch_id: int) -> None:
-    """Write the statistics of ``batch_id`` into slot ``batch_id % 2``.
-
-    Batch ids are consecutive, so the other slot always holds the previous
-    batch's version (which a replay of this batch reads again); only two
-    versions are ever kept.
-    """
-    (stats.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .withColumn("_slot", F.lit(batch_id % 2).cast("int"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_slot").parquet(stats_path))
+def _stats_before(spark: SparkSession, stats_path: str, batch_id: int) -> DataFrame:
+    """The statistics as the batch before ``batch_id`` left them (no rows when it is the first)."""
+    versions = read_folder(spark.createDataFrame([], STATS_SCHEMA), stats_path)
+    return versions.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
 
 def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int | None = None) -> None:
     """Apply one batch of grade records and forecasts and update the error metrics incrementally.
 
-    1. upsert both current tables (idempotent);
-    2. for the courses in the batch, take the new (G3, forecast) pair and the
-       pair that was counted before -- from the contribution store, which also
-       remembers the pair before the batch that last wrote it, so a replayed
-       batch sees the same old pair;
-    3. write the statistics of ``batch_id`` = previous version + (new - old)
-       (two alternating slots), then the contribution rows, then the metrics.
-    Work per batch is proportional to the batch, not to the tables.
+    1. Add the batch to the stores of current grades and forecasts.
+    2. For the courses in the batch, take the new (G3, forecast) pair and the
+       pair that earlier batches counted; only the buckets of these courses are read.
+    3. Write the statistics of this batch (the previous ones plus the change),
+       the counted pairs, and the metrics.
+    Every step writes folders of its own batch, so a replay gives the same result.
     """
-    spark = batch.sparkSession
-    grade_store, forecast_store = os.path.join(out_dir, "grades"), os.path.join(out_dir, "forecasts")
-    pair_store, stats_path = os.path.join(out_dir, "contributions"), os.path.join(out_dir, "statistics")
+    spark, key = batch.sparkSession, G.COURSE_KEY
+    grades, forecasts, pairs, statistics = (os.path.join(out_dir, name) for name in
+                                            ("grades", "forecasts", "contributions", "statistics"))
     with _held(batch) as rows:
-        _apply_forecast_batch(spark, rows, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path,
-                              buckets)
-
-
-def _apply_forecast_batch(spark, batch, batch_id, out_dir, grade_store, forecast_store, pair_store, stats_path,
-                          buckets=None):
-    """The steps of ``forecast_accuracy_batch`` on the held batch."""
-    key = G.COURSE_KEY
-    G.upsert_course_grades(batch.where(F.col("kind") == "grade").select(*key, *_GRADE_PART), grade_store, buckets)
-    G.write_latest_forecasts(batch.where(F.col("kind") == "forecast").select(*G.FORECAST_COLUMNS), forecast_store,
-                             buckets)
-
-    courses = batch.select(*key).distinct()
-    grades_now, forecasts_now = read_store(spark, grade_store), read_store(spark, forecast_store)
-    new = courses
-    new = new.join(grades_now.select(*key, "G3"), on=key, how="left") if grades_now is not None \
-        else new.withColumn("G3", F.lit(None).cast("int"))
-    new = new.join(forecasts_now.select(*key, "forecast_grade"), on=key, how="left") if forecasts_now is not None \
-        else new.withColumn("forecast_grade", F.lit(None).cast("double"))
-    both = F.col("G3").isNotNull() & F.col("forecast_grade").isNotNull()
-    new = new.select(*key, F.when(both, F.col("G3").cast("double")).alias("y"),
-                     F.when(both, F.col("forecast_grade")).alias("yhat"))
-    counted = read_store(spark, pair_store)
-    if counted is None:
-        joined = new.withColumn("old_y", F.lit(None).cast("double")).withColumn("old_yhat", F.lit(None).cast("double"))
-    else:
-        replay = F.col("_batch") == batch_id
-        old = counted.select(*key, F.when(replay, F.col("prev_y")).otherwise(F.col("y")).alias("old_y"),
-                             F.when(replay, F.col("prev_yhat")).otherwise(F.col("yhat")).alias("old_yhat"))
-        joined = new.join(old, on=key, how="left")
-    joined = materialize(joined)
-
-    news = _contribution_sums(F.col("y"), F.col("yhat"))
-    olds = _contribution_sums(F.col("old_y"), F.col("old_yhat"))
-    delta = joined.groupBy("school_year", "subject").agg(
-        *[F.sum(a - b).alias(name) for name, a, b in zip(_STAT_SUMS, news, olds)])
-    previous = _latest_stats(spark, stats_path, batch_id)
-    totals = delta if previous is None else previous.unionByName(delta)
-    stats = totals.groupBy("school_year", "subject").agg(*[F.sum(c).alias(c) for c in _STAT_SUMS])
-    _write_stats(stats, stats_path, batch_id)
-
-    rows = joined.select(*key, "y", "yhat", F.col("old_y").alias("prev_y"), F.col("old_yhat").alias("prev_yhat"),
-                         F.lit(batch_id).cast("long").alias("_batch"))
-    upsert_latest(rows, pair_store, key, ["_batch"], buckets, partition_by=["school_year"])
-    current = _latest_stats(spark, stats_path, batch_id + 1)
-    metrics_from_sums(current).write.mode("overwrite").parquet(os.path.join(out_dir, "metrics"))
+        G.upsert_course_grades(rows.where("kind = 'grade'").select(*key, *_GRADE_PART), grades, buckets, batch_id)
+        G.write_latest_forecasts(rows.where("kind = 'forecast'").select(*G.FORECAST_COLUMNS), forecasts, buckets,
+                                 batch_id)
+        courses = rows.select(*key).distinct()
+        touched = {"wanted": courses, "buckets": buckets}
+        both = F.col("G3").isNotNull() & F.col("forecast_grade").isNotNull()
+        new = (courses.join(G.stored_course_grades(spark, grades, **touched).select(*key, "G3"), key, "left")
+               .join(G.stored_forecasts(spark, forecasts, **touched).select(*key, "forecast_grade"), key, "left")
+               .select(*key, F.when(both, F.col("G3").cast("double")).alias("y"),
+                       F.when(both, F.col("forecast_grade")).alias("yhat"), F.lit(batch_id).cast("long").alias("_batch")))
+        old = read_store(new, pairs, key, ["_batch"], before=batch_id, **touched).select(
+            *key, F.col("y").alias("old_y"), F.col("yhat").alias("old_yhat"))
+        with _held(new.join(old, key, "left")) as changed:
+            news = _contribution_sums(F.col("y"), F.col("yhat"))
+            olds = _contribution_sums(F.col("old_y"), F.col("old_yhat"))
+            delta = changed.groupBy("school_year", "subject").agg(
+                *[F.sum(a - b).alias(name) for name, a, b in zip(_STAT_SUMS, news, olds)])
+            totals = (_stats_before(spark, statistics, batch_id).unionByName(delta)
+                      .groupBy("school_year", "subject").agg(*[F.sum(c).alias(c) for c in _STAT_SUMS]))
+            write_batch_partition(totals, statistics, batch_id)
+            upsert_latest(changed.select(*new.columns), pairs, key, ["_batch"], buckets, batch_id)
+    metrics_from_sums(_stats_before(spark, statistics, batch_id + 1)).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "metrics"))
 
 
 def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, grade_pattern: str | None = None,
@@ -409,9 +373,9 @@ def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, gr
 def stream_forecast_accuracy_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream grades and forecasts of ``base_dir``; return the current metrics."""
     out = work_path(spark, "stream_forecast_accuracy")
-    run_forecast_accuracy(spark, base_dir, out, "grade_records.parquet", "grade_forecasts.parquet",
-                          buckets=buckets_for_load(read_table(spark, base_dir, "grade_records")))
-    return spark.read.parquet(os.path.join(out, "metrics"))
+    run_forecast_accuracy(spark, base_dir, out)
+    like = metrics_from_sums(spark.createDataFrame([], STATS_SCHEMA))
+    return read_folder(like, os.path.join(out, "metrics"))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------

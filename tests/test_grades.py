@@ -87,6 +87,19 @@ def test_grade_upsert_never_goes_back(spark, sf001, tmp_path):
     G.upsert_course_grades(late, store)
     G.upsert_course_grades(early, store)
     G.upsert_course_grades(records, store)
-    got = Counter(tuple(r) for r in spark.read.parquet(store).select(*G.COURSE_COLUMNS).collect())
+    got = Counter(tuple(r) for r in G.stored_course_grades(spark, store).collect())
     want = Counter(tuple(r) for r in G.current_course_grades(records).collect())
     assert got == want
+
+
+def test_pass_rate_is_null_before_final_grades(spark, sf001):
+    from cohortscope.sources import read_table
+    records = read_table(spark, sf001, "grade_records").withColumn("G3", F.lit(None).cast("int"))
+    rows = G.course_grade_summary(records, read_table(spark, sf001, "schools")).collect()
+    assert rows and all(r["pass_rate"] is None for r in rows)
+
+
+def test_split_keeps_rows_without_a_key(spark):
+    from cohortscope.operators.sampling import train_test_split
+    train, test = train_test_split(spark.createDataFrame([(None,), (1,), (2,)], "id long"), key="id")
+    assert train.count() + test.count() == 3 and test.where("id is null").count() == 1

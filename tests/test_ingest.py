@@ -89,55 +89,74 @@ def test_resent_files_add_no_rows(spark, sf001):
 
 def test_store_upsert_is_idempotent_and_keeps_newer(spark, sf001, tmp_path):
     from collections import Counter
+
+    from cohortscope.operators.store import upsert_latest
     store = str(tmp_path / "store")
 
     def snapshot():
-        return Counter(tuple(r) for r in spark.read.parquet(store).drop("_bucket").collect())
+        return Counter(tuple(r) for r in M.stored_survey(spark, store).collect())
 
     M.upsert_survey_store(spark, sf001, store)
     first = snapshot()
     M.upsert_survey_store(spark, sf001, store)
-    second = snapshot()
-    assert first == second
+    assert snapshot() == first
     # An older copy of every row never replaces the stored one.
-    from cohortscope.operators.store import upsert_latest
-    rows = spark.createDataFrame(list(second.keys()), spark.read.parquet(store).drop("_bucket").schema)
-    older = (rows.withColumn("submitted_at", F.col("submitted_at") - F.expr("INTERVAL 1 DAY"))
-                 .withColumn("Dalc", F.lit(5)))
-    upsert_latest(older, store, M.KEY, M.MERGE_ORDER, partition_by=M.STORE_PARTITIONS)
-    with pytest.raises(ValueError):
-        upsert_latest(older, store, M.KEY, M.MERGE_ORDER)
-    assert snapshot() == second
-    assert os.path.isdir(store)
-
-
-def test_store_with_many_buckets(spark, sf001, tmp_path):
-    from collections import Counter
-    from cohortscope.operators.store import upsert_latest
-    from cohortscope.plans import grades as G
-    from cohortscope.sources import read_table
-    store = str(tmp_path / "many")
-    rows = G.clean_grade_rows(read_table(spark, sf001, "grade_records"))
-    half = rows.where(F.col("recorded_at") < F.lit("2025-06-01").cast("timestamp"))
-    upsert_latest(half, store, G.COURSE_KEY, G.RECORD_ORDER, buckets=1500, partition_by=["school_year"])
-    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, buckets=1500, partition_by=["school_year"])
-    got = Counter(tuple(r) for r in spark.read.parquet(store).select(*G.COURSE_COLUMNS).collect())
-    want = Counter(tuple(r) for r in G.current_course_grades(read_table(spark, sf001, "grade_records")).collect())
-    assert got == want
-
-
-def test_store_sizing_and_kept_layout(spark, sf001, tmp_path):
-    from cohortscope.operators.store import buckets_for_load, store_layout, upsert_latest
+    older = (M.stored_survey(spark, store).withColumn("submitted_at", F.col("submitted_at") - F.expr("INTERVAL 1 DAY"))
+             .withColumn("Dalc", F.lit(5)))
+    upsert_latest(older, store, M.KEY, M.MERGE_ORDER)
+    assert snapshot() == first
+
+
+# Made-up courses whose keys a folder name would change.
+COURSES = [("", "a", 1), ("0024", "b", 1), ("24", "c", 1), ("x/y=z", "d", 1), (None, "e", 1)]
+COURSE_TYPE = "school_year string, student_ref string, version long"
+
+
+def test_store_keeps_key_text_and_survives_a_broken_batch(spark, tmp_path):
+    import shutil
+
+    from cohortscope.operators import store as S
+    path, keys = str(tmp_path / "store"), ["school_year", "student_ref"]
+    rows = spark.createDataFrame(COURSES, COURSE_TYPE)
+
+    def stored(**options):
+        return sorted(map(tuple, S.read_store(rows, path, keys, ["version"], **options).collect()), key=str)
+
+    assert stored() == []                                   # no store yet
+    S.upsert_latest(rows, path, keys, ["version"], batch=0)
+    assert stored() == sorted(COURSES, key=str)
+    newer = rows.where("student_ref in ('a', 'b')").withColumn("version", F.lit(2).cast("long"))
+    S.upsert_latest(newer, path, keys, ["version"], batch=1)
+    want = sorted([(y, s, 2 if s in "ab" else v) for y, s, v in COURSES], key=str)
+    assert stored() == want
+    # A crash while a batch is replaced leaves it half written; the others are whole, and a replay mends it.
+    shutil.rmtree(f"{path}/{S.BATCH}=1")
+    assert stored() == sorted(COURSES, key=str)
+    S.upsert_latest(newer, path, keys, ["version"], batch=1)
+    assert stored() == want
+    assert stored(before=1) == sorted(COURSES, key=str)
+    assert set(stored(wanted=newer)) >= {("", "a", 2), ("0024", "b", 2)}
+    S.compact(rows, path, f"{path}-new", keys, ["version"], buckets=3)
+    assert sorted(map(tuple, S.read_store(rows, f"{path}-new", keys, ["version"]).collect()), key=str) == want
+
+
+def test_store_reads_only_the_buckets_of_wanted_keys(spark, sf001, tmp_path):
     from cohortscope.plans import grades as G
     from cohortscope.sources import read_table
     records = read_table(spark, sf001, "grade_records")
-    n = buckets_for_load(records)
-    assert spark.sparkContext.defaultParallelism <= n or n == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert n <= int(spark.conf.get("spark.sql.shuffle.partitions"))
-    store = str(tmp_path / "sized")
-    rows = G.clean_grade_rows(records)
-    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, 5, partition_by=["school_year"])
-    upsert_latest(rows, store, G.COURSE_KEY, G.RECORD_ORDER, 50, partition_by=["school_year"])
-    assert store_layout(spark, store) == (5, ["school_year"])
-    buckets = {r[0] for r in spark.read.parquet(store).select("_bucket").distinct().collect()}
-    assert buckets <= set(range(5))
+    store = G.upsert_course_grades(records, str(tmp_path / "store"))
+    few = records.limit(1).select(*G.COURSE_KEY).cache()
+    plan = G.stored_course_grades(spark, store, wanted=few)._jdf.queryExecution().executedPlan().toString()
+    assert "_bucket IN" in plan.replace("#", " ") or "PartitionFilters: [isnotnull(_bucket" in plan
+
+
+def test_ties_between_forms_go_to_the_larger_id(spark, sf001, tmp_path):
+    from cohortscope.operators.store import upsert_latest
+    store = str(tmp_path / "store")
+    M.upsert_survey_store(spark, sf001, store)
+    row = M.stored_survey(spark, store).where("source = 'form'").limit(1).cache()
+    twin = row.withColumn("source_id", F.col("source_id") + 1)
+    upsert_latest(twin, store, M.KEY, M.MERGE_ORDER)
+    upsert_latest(row, store, M.KEY, M.MERGE_ORDER)
+    kept = M.stored_survey(spark, store).join(row.select(*M.KEY), M.KEY).collect()
+    assert [r["source_id"] for r in kept] == [twin.first()["source_id"]]

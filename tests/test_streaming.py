@@ -117,9 +117,8 @@ def test_daily_school_counts_with_restart(spark, sf001, staged):
     J.run_daily_school_counts(spark, src, out, max_files_per_trigger=1)
     _release(held)
     J.run_daily_school_counts(spark, src, out, max_files_per_trigger=1)
-    from cohortscope.operators.store import read_store
     got = Counter((a, b.replace(tzinfo=None), c) for a, b, c in
-                  read_store(spark, os.path.join(out, "store")).select("school_code", "window_start", "n").collect())
+                  J.stored_daily_counts(spark, os.path.join(out, "store")).collect())
     want = Counter((a, b.replace(tzinfo=None), c) for a, b, c in
                    duck(sf001).execute(J.STREAM_DAILY_SCHOOL_COUNTS_SQL).fetchall())
     assert got == want
@@ -129,11 +128,10 @@ def test_watermarked_counts_drop_only_late_forms(spark, sf001, staged):
     src, out = staged
     _split_files(sf001, "survey_responses", "received_at", src, 6)
     J.run_watermarked_counts(spark, src, out, max_files_per_trigger=1)
-    from cohortscope.operators.store import read_store
-    rows = read_store(spark, os.path.join(out, "result"))
+    rows = spark.read.parquet(os.path.join(out, "result"))
     exact = Counter({(a, b.replace(tzinfo=None)): c for a, b, c in
                      duck(sf001).execute(J.STREAM_DAILY_SCHOOL_COUNTS_SQL).fetchall()})
-    assert rows is not None
+    assert rows.count() > 0
     for r in rows.collect():
         key = (r["school_code"], r["window_start"].replace(tzinfo=None))
         assert 0 < r["n"] <= exact[key]
@@ -206,13 +204,38 @@ def test_watermark_drops_only_late_forms(spark, tmp_path):
         os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
     J.run_watermarked_counts(spark, str(src), str(tmp_path / "wm"), max_files_per_trigger=1)
     J.run_daily_school_counts(spark, str(src), str(tmp_path / "all"), max_files_per_trigger=1)
-    from cohortscope.operators.store import read_store
     late_day = (day + dt.timedelta(days=1)).replace(hour=0)
     every = {r["window_start"].replace(tzinfo=None): r["n"]
-             for r in read_store(spark, str(tmp_path / "all" / "store")).collect()}
+             for r in J.stored_daily_counts(spark, str(tmp_path / "all" / "store")).collect()}
     assert every.get(late_day.replace(tzinfo=None)) == 1
-    watermarked = read_store(spark, str(tmp_path / "wm" / "result"))
-    emitted = {} if watermarked is None else {r["window_start"].replace(tzinfo=None): r["n"]
-                                              for r in watermarked.collect()}
+    emitted = {r["window_start"].replace(tzinfo=None): r["n"]
+               for r in spark.read.parquet(str(tmp_path / "wm" / "result")).collect()}
     assert late_day.replace(tzinfo=None) not in emitted
     assert emitted.get(day.replace(hour=0, tzinfo=None)) == 1
+
+
+@pytest.mark.parametrize("job, tables", [
+    (J.stream_survey_ingest_from_tables, ["survey_responses", "schools"]),
+    (J.stream_grade_upsert_from_tables, ["grade_records"]),
+    (J.stream_alcohol_counts_from_tables, ["survey_responses"]),
+    (J.stream_daily_school_counts_from_tables, ["survey_responses"]),
+    (J.stream_watermarked_counts_from_tables, ["survey_responses"]),
+    (J.stream_upload_parsing_from_tables, ["survey_uploads"]),
+    (J.stream_forecast_accuracy_from_tables, ["grade_records", "grade_forecasts"]),
+])
+def test_streams_read_folders_of_part_files(spark, sf0001, tmp_path, job, tables):
+    empty = tmp_path / "empty"
+    for name in tables:
+        table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+        half = table.num_rows // 2
+        (tmp_path / f"{name}.parquet").mkdir()
+        (empty / f"{name}.parquet").mkdir(parents=True)
+        pq.write_table(table.slice(0, half), tmp_path / f"{name}.parquet" / "part-0.parquet")
+        pq.write_table(table.slice(half), tmp_path / f"{name}.parquet" / "part-1.parquet")
+        pq.write_table(table.slice(0, 0), empty / f"{name}.parquet" / "part-0.parquet")
+
+    def rows(base):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in job(spark, base).collect())
+
+    assert rows(str(tmp_path)) == rows(sf0001)
+    assert not rows(str(empty))
