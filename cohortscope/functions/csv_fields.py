@@ -17,7 +17,7 @@ HEADER_LINE = ";".join(HEADER_FIELDS)
 FIELD_COUNT = len(HEADER_FIELDS)
 INTEGER_FIELDS = {"wave"} | {name for name, dtype in ANSWER_COLUMNS if dtype.typeName() == "integer"}
 
-_TIMESTAMP_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_TIMESTAMP_FORM = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def strip_line(line: Column) -> Column:
@@ -40,7 +40,7 @@ def field_text(raw: Column) -> Column:
 
 def field_integer(text: Column) -> Column:
     """An integer field: ASCII digits with an optional leading minus, else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def field_timestamp_utc(text: Column) -> Column:

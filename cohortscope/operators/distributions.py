@@ -24,10 +24,6 @@ from pyspark.sql import functions as F
 
 BOX_COLUMNS = ["n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"]
 
-# Largest class range whose fences are broadcast to the raw rows; the fences
-# table has exactly one row per class of the range, so its size is known.
-MAX_BROADCAST_CLASSES = 100_000
-
 
 def filter_class_range(df: DataFrame, by: str, first: int, last: int) -> DataFrame:
     """Rows whose class column holds an integer level in ``first..last``.
@@ -243,16 +239,18 @@ def box_fences(df: DataFrame, by: Sequence[str] | str, value: str) -> DataFrame:
                         (F.col("q3") + F.lit(1.5) * iqr).alias("fence_hi"))
 
 
-def box_outliers_by_class(df: DataFrame, by: str, value: str, first: int, last: int) -> DataFrame:
+def box_outliers_by_class(df: DataFrame, by: str, value: str, first: int, last: int,
+                          broadcast_classes: int = 100_000) -> DataFrame:
     """Rows drawn beyond the whiskers of their class's box, with ``side`` 'low' or 'high'.
 
-    The fences (one row per class of the range) are joined back to the rows;
-    they are broadcast when the range is small enough for its size to be safe,
-    otherwise the join is left to the planner and adaptive skew handling.
+    The fences (one row per class of the range) are joined back to the rows.
+    ``broadcast_classes`` is the longest range whose fences are broadcast, at
+    about 50 bytes a class; for a longer one the join is left to the planner and
+    adaptive skew handling.  Both ways give the same rows.
     """
     ranged = filter_class_range(df, by, first, last)
     fences = box_fences(ranged, [by], value)
-    if last - first + 1 <= MAX_BROADCAST_CLASSES:
+    if last - first + 1 <= broadcast_classes:
         fences = F.broadcast(fences)
     v = F.col(value).cast("double")
     # NULL and NaN values are not drawn (Spark orders NaN above every number).
@@ -282,12 +280,14 @@ def approx_quantiles(df: DataFrame, by: Sequence[str] | str, value: str, fractio
                                     _approx(F.col("__v"), fractions, accuracy).alias("quantiles"))
 
 
-def approx_box_stats(df: DataFrame, by: Sequence[str] | str, value: str, accuracy: int = 1000) -> DataFrame:
+def approx_box_stats(df: DataFrame, by: Sequence[str] | str, value: str, accuracy: int = 1000,
+                     few_groups: bool = False) -> DataFrame:
     """Box statistics with sketch quartiles; fences, whiskers and outliers follow exactly from them.
 
     The quartiles come from one sketch aggregation; the whiskers and outlier
     count need a second pass that joins the (one row per group) quartiles back
-    to the values.
+    to the values.  Set ``few_groups`` where the groups are known to fit each
+    executor's memory: their quartiles are then broadcast and no value is shuffled.
     """
     by = [by] if isinstance(by, str) else list(by)
     values = _values(df, by, value)
@@ -299,23 +299,26 @@ def approx_box_stats(df: DataFrame, by: Sequence[str] | str, value: str, accurac
     iqr = F.col("q3") - F.col("q1")
     quart = (quart.withColumn("__fence_lo", F.col("q1") - F.lit(1.5) * iqr)
                   .withColumn("__fence_hi", F.col("q3") + F.lit(1.5) * iqr))
-    hist = values.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("__c"))
-    joined = hist.join(quart, on=by, how="inner")
+    joined = values.join(F.broadcast(quart) if few_groups else quart, on=by, how="inner")
     inside = (F.col("__v") >= F.col("__fence_lo")) & (F.col("__v") <= F.col("__fence_hi"))
     return joined.groupBy(*by).agg(
         F.max("n").cast("long").alias("n"),
         F.max("q1").alias("q1"), F.max("median").alias("median"), F.max("q3").alias("q3"),
         F.least(F.max("q1"), F.min(F.when(inside, F.col("__v")))).alias("whisker_lo"),
         F.greatest(F.max("q3"), F.max(F.when(inside, F.col("__v")))).alias("whisker_hi"),
-        F.coalesce(F.sum(F.when(~inside, F.col("__c"))), F.lit(0)).cast("long").alias("n_outliers"),
+        F.count(F.when(~inside, 1)).alias("n_outliers"),
     )
 
 
 def approx_box_stats_by_class(df: DataFrame, by: str, value: str, first: int, last: int,
-                              accuracy: int = 1000) -> DataFrame:
-    """``approx_box_stats`` over the integer classes ``first..last``, empty classes included."""
+                              accuracy: int = 1000, broadcast_classes: int = 100_000) -> DataFrame:
+    """``approx_box_stats`` over the integer classes ``first..last``, empty classes included.
+
+    ``broadcast_classes`` is the longest range whose quartiles are broadcast to the values.
+    """
     dtype = dict(df.dtypes).get(by, "int")
     if dtype not in ("tinyint", "smallint", "int", "bigint"):
         dtype = "int"
-    stats = approx_box_stats(filter_class_range(df, by, first, last), [by], value, accuracy)
+    stats = approx_box_stats(filter_class_range(df, by, first, last), [by], value, accuracy,
+                             few_groups=last - first + 1 <= broadcast_classes)
     return _with_empty_classes(stats, df.sparkSession, by, first, last, dtype)

@@ -23,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ASSEMBLED = "features_assembled"
@@ -78,6 +78,12 @@ def _check_columns(target: str, features: Sequence[str], categorical: Sequence[s
         raise ValueError(f"the target {target!r} cannot also be a feature")
 
 
+def _required(column: str) -> Column:
+    """The column itself; a NULL in it stops the job."""
+    return F.when(F.col(column).isNull(), F.raise_error(F.lit(f"NULL category in {column}"))).otherwise(
+        F.col(column)).alias(column)
+
+
 def preparation_pipeline(features: Sequence[str], categorical: Sequence[str] = (),
                          keep_unseen: bool = False) -> Pipeline:
     """Indexer (when there are categorical features), assembler and scaler as one pipeline."""
@@ -92,16 +98,18 @@ def prepare_features(df: DataFrame, target: str, features: Sequence[str], catego
 
     The pipeline is fitted on ``fit_rows`` when given (for example the
     training side of a split; unseen categories then get index k, the number
-    of categories seen) and otherwise on ``df`` itself.  Returns the prepared
-    rows -- key, features, target, indices, ``features_assembled`` and
-    ``prepared_features`` -- and the fitted ``PipelineModel``.
+    of categories seen) and otherwise on ``df`` itself.  A NULL category is an
+    error either way.  Returns the prepared rows -- key, features, target,
+    indices, ``features_assembled`` and ``prepared_features`` -- and the fitted
+    ``PipelineModel``.
     """
     features, categorical = list(features), list(categorical)
     _check_columns(target, features, categorical)
     keep = ([key] if key else []) + features + [target]
-    selected = df.select(*keep)
+    checked = [_required(c) if c in categorical else F.col(c) for c in keep]
+    selected = df.select(*checked)
     pipeline = preparation_pipeline(features, categorical, keep_unseen=fit_rows is not None)
-    fitted = pipeline.fit(selected if fit_rows is None else fit_rows.select(*keep))
+    fitted = pipeline.fit(selected if fit_rows is None else fit_rows.select(*checked))
     return fitted.transform(selected), fitted
 
 

@@ -23,7 +23,9 @@ from cohortscope.operators.sampling import is_train, train_test_split
 FOREST_DEFAULTS = dict(max_depth=5, max_bins=32, num_trees=20, feature_subset_strategy="auto", seed=0)
 
 
-def _params(target, features_col, max_depth, max_bins, num_trees, feature_subset_strategy, seed):
+def forest_params(target: str, features_col: str = PREPARED, max_depth: int = 5, max_bins: int = 32,
+                  num_trees: int = 20, feature_subset_strategy: str = "auto", seed: int = 0) -> dict:
+    """The settings of a forest as its estimator takes them."""
     return dict(labelCol=target, featuresCol=features_col, maxDepth=max_depth, maxBins=max_bins,
                 numTrees=num_trees, featureSubsetStrategy=feature_subset_strategy, seed=seed)
 
@@ -33,8 +35,8 @@ def rf_regression_predict(train: DataFrame, test: DataFrame, target: str, featur
                           feature_subset_strategy: str = "auto", seed: int = 0
                           ) -> tuple[RandomForestRegressionModel, DataFrame]:
     """Fit a regression forest on ``train``; return it and ``test`` with ``prediction``."""
-    est = RandomForestRegressor(**_params(target, features_col, max_depth, max_bins, num_trees,
-                                          feature_subset_strategy, seed))
+    est = RandomForestRegressor(**forest_params(target, features_col, max_depth, max_bins, num_trees,
+                                                feature_subset_strategy, seed))
     model = est.fit(train)
     return model, model.transform(test)
 
@@ -44,8 +46,8 @@ def rf_classification_predict(train: DataFrame, test: DataFrame, target: str, fe
                               feature_subset_strategy: str = "auto", seed: int = 0
                               ) -> tuple[RandomForestClassificationModel, DataFrame]:
     """Fit a classification forest (numeric integer labels) on ``train``; score ``test``."""
-    est = RandomForestClassifier(**_params(target, features_col, max_depth, max_bins, num_trees,
-                                           feature_subset_strategy, seed))
+    est = RandomForestClassifier(**forest_params(target, features_col, max_depth, max_bins, num_trees,
+                                                 feature_subset_strategy, seed))
     model = est.fit(train)
     return model, model.transform(test)
 

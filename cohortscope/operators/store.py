@@ -47,22 +47,27 @@ def read_folder(like: DataFrame, path: str) -> DataFrame:
 
 
 def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Sequence,
-                  buckets: int | None = None, batch: int | None = None) -> None:
+                  buckets: int | None = None, batch: int | None = None,
+                  placed_by: Sequence[str] | None = None) -> None:
     """Apply one batch of rows to the store at ``path``.
 
     ``order`` is as for ``latest_per_key`` (column names sort descending); it
     must be a total order, ending with a unique id.  ``batch`` numbers the
     batch: a replay with the same number replaces what it wrote before.
-    Without a number every call is a batch of its own.
+    Without a number every call is a batch of its own.  ``placed_by`` names the
+    key columns that choose a row's bucket (default: all), for readers that
+    look rows up by a part of the key; every call on one store must agree on it.
     """
-    rows = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket_of(keys, buckets or DEFAULT_BUCKETS))
+    bucket = bucket_of(placed_by or keys, buckets or DEFAULT_BUCKETS)
+    rows = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket)
     folder = f"{path}/{BATCH}={time.time_ns() if batch is None else batch}"
     # One file for each bucket instead of one for each task and bucket.
     rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
 
 
 def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence, wanted: DataFrame | None = None,
-               before: int | None = None, buckets: int | None = None) -> DataFrame:
+               before: int | None = None, buckets: int | None = None,
+               placed_by: Sequence[str] | None = None) -> DataFrame:
     """The latest row of each key, with the columns of ``like``; no rows if there is no store.
 
     ``wanted`` limits the reading to the buckets of its keys (other keys of
@@ -76,7 +81,8 @@ def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence,
     if before is not None:
         rows = rows.where(F.col(BATCH) < before)
     if wanted is not None:  # at most as many small numbers as there are buckets
-        touched = wanted.select(bucket_of(keys, buckets or DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()
+        bucket = bucket_of(placed_by or keys, buckets or DEFAULT_BUCKETS)
+        touched = wanted.select(bucket.alias(BUCKET)).distinct().collect()
         rows = rows.where(F.col(BUCKET).isin([r[BUCKET] for r in touched]))
     return latest_per_key(rows, keys, order).select(*like.columns)
 

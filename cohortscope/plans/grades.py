@@ -139,6 +139,24 @@ def course_grade_summary(grades: DataFrame, schools: DataFrame) -> DataFrame:
         F.try_divide(F.count(F.when(F.col("G3") >= 10, 1)), F.count(F.when(graded, 1))).alias("pass_rate"))
 
 
+def grade_change_report(records: DataFrame) -> DataFrame:
+    """Per school and school year: how many final grades changed after they were first reported.
+
+    A course's first grade is its earliest valid G3, its current one that of
+    its latest record.  Courses that never had a grade are left out.  Both come
+    from one aggregation, which combines before the shuffle.
+    """
+    arrival = F.struct("recorded_at", "record_id")
+    courses = clean_grade_rows(records).groupBy(*COURSE_KEY).agg(
+        F.min_by("G3", F.when(F.col("G3").isNotNull(), arrival)).alias("first"),
+        F.max_by(F.struct("school_code", "G3"), arrival).alias("current"))
+    first, now = F.col("first"), F.col("current.G3")
+    return (courses.where(first.isNotNull()).groupBy("current.school_code", "school_year").agg(
+        F.count(F.lit(1)).alias("n_courses"), F.count_if(now != first).alias("n_changed"),
+        F.count_if(now.isNull()).alias("n_withdrawn"), F.count_if((first < 10) & (now >= 10)).alias("n_now_passed"),
+        F.count_if((first >= 10) & (now < 10)).alias("n_now_failed")))
+
+
 def approx_grade_quantiles_by_subject(grades: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate deciles of current final grades per school year and subject (long format)."""
     deciles = [d / 10 for d in range(1, 10)]
@@ -180,6 +198,11 @@ def course_grade_summary_from_tables(spark: SparkSession, base_dir: str) -> Data
     return course_grade_summary(read_table(spark, base_dir, "grade_records"), read_table(spark, base_dir, "schools"))
 
 
+def grade_change_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Changed and withdrawn final grades per school and school year."""
+    return grade_change_report(read_table(spark, base_dir, "grade_records"))
+
+
 def approx_grade_quantiles_by_subject_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch deciles of final grades per school year and subject."""
     return approx_grade_quantiles_by_subject(read_table(spark, base_dir, "grade_records"))
@@ -259,6 +282,19 @@ SELECT cg.school_year, cg.subject, s.district, count(*) AS n_courses, avg(G1) AS
        count(*) FILTER (WHERE G3 >= 10) / nullif(count(G3), 0) AS pass_rate
 FROM cg LEFT JOIN schools s ON cg.school_code = s.school_code GROUP BY ALL"""
 
+GRADE_CHANGE_REPORT_SQL = f"""WITH {COURSE_GRADES_CTE},
+fg AS (SELECT student_ref, school_year, subject, G3 AS f
+       FROM (SELECT *, row_number() OVER (PARTITION BY student_ref, school_year, subject
+                                          ORDER BY recorded_at, record_id) AS rn
+             FROM grade_records WHERE G3 BETWEEN 0 AND 20) WHERE rn = 1)
+SELECT cg.school_code, cg.school_year, count(*) AS n_courses, count(*) FILTER (WHERE G3 <> f) AS n_changed,
+       count(*) FILTER (WHERE G3 IS NULL) AS n_withdrawn, count(*) FILTER (WHERE f < 10 AND G3 >= 10) AS n_now_passed,
+       count(*) FILTER (WHERE f >= 10 AND G3 < 10) AS n_now_failed
+FROM cg JOIN fg ON cg.student_ref IS NOT DISTINCT FROM fg.student_ref
+                AND cg.school_year IS NOT DISTINCT FROM fg.school_year
+                AND cg.subject IS NOT DISTINCT FROM fg.subject
+GROUP BY ALL"""
+
 FORECAST_BIAS_BY_AUTHOR_SQL = f"""WITH {COURSE_GRADES_CTE}, {FORECASTS_CTE}
 SELECT cg.school_year, cg.subject, fc.made_by, count(*) AS n, avg(fc.forecast_grade - cg.G3) AS mean_error,
        avg(abs(fc.forecast_grade - cg.G3)) AS mean_abs_error

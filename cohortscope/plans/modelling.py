@@ -15,7 +15,10 @@ on partitioning and keep all courses of a student on one side.
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,7 @@ from cohortscope.operators.features import (
     vectors_as_arrays,
 )
 from cohortscope.operators.forests import (
+    forest_params,
     rf_classification_predict,
     rf_classification_workflow,
     rf_regression_predict,
@@ -38,7 +42,13 @@ from cohortscope.operators.forests import (
 from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.sampling import is_train, split_side, train_test_split
 from cohortscope.operators.store import write_table
-from cohortscope.plans.grades import COURSE_GRADES_CTE, COURSE_KEY, current_course_grades
+from cohortscope.plans.grades import (
+    COURSE_GRADES_CTE,
+    COURSE_KEY,
+    course_grades_from_tables,
+    current_course_grades,
+    latest_grade_forecasts,
+)
 from cohortscope.plans.merge import MERGED_SURVEY_CTE, merged_survey_from_tables
 from cohortscope.plans.survey_cleaning import CLEAN_SURVEY_RESPONSES_SQL, clean_forms_from_tables
 from cohortscope.session import materialize, work_path
@@ -180,14 +190,18 @@ GRADE_FEATURES = ["G1", "G2", "age", "Medu", "Fedu", "studytime", "failures", "g
 GRADE_CATEGORICAL = ["sex", "higher", "internet", "romantic", "subject"]
 
 
-def course_model_table(grades: DataFrame, merged_forms: DataFrame) -> DataFrame:
-    """Courses with a final grade, joined to the student's highest-wave form of that school year."""
-    courses = current_course_grades(grades).where(F.col("G3").isNotNull())
+def with_last_form(courses: DataFrame, merged_forms: DataFrame, how: str = "inner") -> DataFrame:
+    """Current courses joined to the student's highest-wave form of that school year."""
     forms = merged_forms.withColumn("school_year", school_year_of_wave("wave")).where(
         F.col("school_year").isNotNull())
     last_form = latest_per_key(forms, ["student_ref", "school_year"], ["wave"]).select(
         "student_ref", "school_year", "wave", *MODEL_ANSWERS)
-    return courses.join(last_form, on=["student_ref", "school_year"], how="inner").select(*MODEL_TABLE_COLUMNS)
+    return courses.join(last_form, on=["student_ref", "school_year"], how=how).select(*MODEL_TABLE_COLUMNS)
+
+
+def course_model_table(grades: DataFrame, merged_forms: DataFrame) -> DataFrame:
+    """Courses with a final grade and the student's last survey answers of that school year."""
+    return with_last_form(current_course_grades(grades).where(F.col("G3").isNotNull()), merged_forms)
 
 
 def course_model_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,6 +257,82 @@ def grade_band_classification_from_tables(spark: SparkSession, base_dir: str) ->
     return scored.select(*COURSE_KEY, "band", "prediction")
 
 
+def compare_forecasts_with_model(scored: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Errors of the latest staff forecast and of a model's prediction on the same courses.
+
+    ``scored`` holds the course key, G3 and prediction; courses without a
+    forecast grade are left out.  ``model_closer`` is the share of courses
+    whose prediction is strictly nearer to the final grade.
+    """
+    pairs = scored.join(latest_grade_forecasts(forecasts), on=COURSE_KEY, how="inner").where(
+        F.col("forecast_grade").isNotNull())
+    staff, model = F.abs(F.col("forecast_grade") - F.col("G3")), F.abs(F.col("prediction") - F.col("G3"))
+    return pairs.groupBy("school_year", "subject").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(staff * staff)).alias("staff_rmse"), F.avg(staff).alias("staff_mae"),
+        F.sqrt(F.avg(model * model)).alias("model_rmse"), F.avg(model).alias("model_mae"),
+        F.avg((model < staff).cast("double")).alias("model_closer"))
+
+
+def compare_forecasts_with_model_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staff forecasts against the final-grade forest on held-out students."""
+    return compare_forecasts_with_model(final_grade_regression_from_tables(spark, base_dir),
+                                        read_table(spark, base_dir, "grade_forecasts"))
+
+
+def save_grade_model(courses: DataFrame, path: str) -> None:
+    """Fit preparation and forest on all complete graded courses and save them as one pipeline."""
+    preparation = preparation_pipeline(GRADE_FEATURES, GRADE_CATEGORICAL, keep_unseen=True)
+    forest = RandomForestRegressor(**forest_params("G3"))
+    rows = courses.where(all_not_null([*GRADE_FEATURES, "G3"]))
+    Pipeline(stages=[*preparation.getStages(), forest]).fit(rows).write().overwrite().save(path)
+
+
+def score_courses(courses: DataFrame, path: str) -> DataFrame:
+    """Predict final grades with a saved model; courses with a missing feature get a NULL prediction."""
+    columns = [*COURSE_KEY, "G3"]
+    complete = all_not_null(GRADE_FEATURES)
+    scored = PipelineModel.load(path).transform(courses.where(complete)).select(*columns, "prediction")
+    return scored.unionByName(courses.where(~complete).select(*columns, F.lit(None).cast("double").alias("prediction")))
+
+
+def score_next_school_year_from_tables(spark: SparkSession, base_dir: str, train_year: str = "2024/25",
+                                       score_year: str = "2025/26") -> DataFrame:
+    """Learn final grades from one school year, save the model, and score the next year's courses with it."""
+    courses = _model_rows_once(with_last_form(course_grades_from_tables(spark, base_dir),
+                                              merged_survey_from_tables(spark, base_dir)))
+    out = work_path(spark, "score_next_school_year")
+    save_grade_model(courses.where(F.col("school_year") == train_year), os.path.join(out, "model"))
+    scored = score_courses(courses.where(F.col("school_year") == score_year), os.path.join(out, "model"))
+    return spark.read.schema(scored.schema).parquet(write_table(scored, os.path.join(out, "scored")))
+
+
+# --- correlations -------------------------------------------------------------------------
+
+MEASURES = ["G1", "G2", "G3", "age", "Medu", "Fedu", "studytime", "failures", "goout", "Dalc", "Walc", "health",
+            "absences"]
+
+
+def survey_grade_correlations(courses: DataFrame) -> DataFrame:
+    """Pearson correlation of every two measures per subject, over the courses that have both.
+
+    Each course is expanded into its pairs inside the task and combined there,
+    so the shuffle carries one row per task, subject and pair.  ``r`` is NULL
+    where one of the two measures does not vary.
+    """
+    pairs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
+                      F.when(F.col(b).isNotNull(), F.col(a)).cast("double").alias("x"),
+                      F.when(F.col(a).isNotNull(), F.col(b)).cast("double").alias("y"))
+             for a, b in combinations(MEASURES, 2)]
+    spread = F.sqrt(F.var_pop("x")) * F.sqrt(F.var_pop("y"))
+    return courses.select("subject", F.inline(F.array(*pairs))).groupBy("subject", "measure_a", "measure_b").agg(
+        F.count("x").alias("n"), F.try_divide(F.covar_pop("x", "y"), spread).alias("r"))
+
+
+def survey_grade_correlations_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlations of grades and survey answers per subject."""
+    return survey_grade_correlations(course_model_table_from_tables(spark, base_dir))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 def train_rule_sql(key_sql: str, seed: int = 0, fraction: float = 0.8) -> str:
@@ -308,5 +398,18 @@ SELECT cg.student_ref, cg.school_year, cg.subject, cg.G1, cg.G2, cg.G3, lf.wave,
 FROM cg JOIN lf ON cg.student_ref = lf.student_ref AND cg.school_year = lf.school_year
 WHERE cg.G3 IS NOT NULL"""
 
+_PAIR_SQL = "\nUNION ALL ".join(
+    f"SELECT subject, '{a}' AS measure_a, '{b}' AS measure_b, CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM m"
+    for a, b in combinations(MEASURES, 2))
+SURVEY_GRADE_CORRELATIONS_SQL = f"""WITH m AS ({SURVEY_MODEL_TABLE_SQL}), p AS ({_PAIR_SQL}),
+b AS (SELECT subject, measure_a, measure_b, CASE WHEN y IS NOT NULL THEN x END AS x,
+             CASE WHEN x IS NOT NULL THEN y END AS y FROM p)
+SELECT subject, measure_a, measure_b, count(x) AS n,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r FROM b GROUP BY ALL"""
+
+# The held-out courses that every course forest scores.
+COURSE_TEST_ROWS_SQL = f"""SELECT student_ref, school_year, subject, G3 FROM ({SURVEY_MODEL_TABLE_SQL}) m
+WHERE {' AND '.join(c + ' IS NOT NULL' for c in GRADE_FEATURES)} AND NOT ({train_rule_sql('student_ref')})"""
+
 # The test rows of the survey split: the rows (and Walc) every survey forest scores.
 SURVEY_TEST_ROWS_SQL = f"""SELECT response_id, Walc FROM ({_MODEL_ROWS}) m WHERE NOT ({train_rule_sql('response_id')})"""

@@ -112,7 +112,9 @@ def survey_validation_report(responses: DataFrame, schools: DataFrame) -> DataFr
     count repeated deliveries and superseded forms.  Only counts above zero
     are reported.  Repeated deliveries are removed by grouping on the id and
     the validated answers only (short codes and integers; the free-text
-    comment is never shuffled), with map-side combining of copies.
+    comment is never shuffled), with map-side combining of copies.  The
+    distinct (student_ref, wave) pairs are counted on their own, so that the
+    many counters are never grouped by them.
     """
     distinct_forms = (responses.select("response_id", "student_ref", "wave", *VALIDATED_COLUMNS)
                       .groupBy("response_id", "student_ref", "wave", *VALIDATED_COLUMNS)
@@ -120,8 +122,7 @@ def survey_validation_report(responses: DataFrame, schools: DataFrame) -> DataFr
     known = _known_schools(schools).withColumnRenamed("school_code", "__clean_code")
     forms = (distinct_forms.withColumn("__clean_code", clean_school_code())
              .join(known, on="__clean_code", how="left"))
-    aggs = [F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__ids"),
-            F.count_distinct("student_ref", "wave").alias("__keys")]
+    aggs = [F.sum("__copies").alias("__rows"), F.count(F.lit(1)).alias("__ids")]
     problems = []
     for name in VALIDATED_COLUMNS:
         raw = F.col(name)
@@ -144,9 +145,12 @@ def survey_validation_report(responses: DataFrame, schools: DataFrame) -> DataFr
     entries.append(F.struct(F.lit("*").alias("column_name"), F.lit("repeated_delivery").alias("problem"),
                             (F.col("__rows") - F.col("__ids")).alias("n")))
     entries.append(F.struct(F.lit("*").alias("column_name"), F.lit("superseded").alias("problem"),
-                            (F.col("__ids") - F.col("__keys")).alias("n")))
+                            F.col("__ids").alias("n")))
     long = totals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return long.select("column_name", "problem", F.col("n").cast("long").alias("n")).where(F.col("n") > 0)
+    current = responses.select("student_ref", "wave").distinct().selectExpr(
+        "'*' column_name", "'superseded' problem", "-1L n")
+    return (long.unionByName(current).groupBy("column_name", "problem")
+            .agg(F.sum("n").cast("long").alias("n")).where(F.col("n") > 0))
 
 
 def survey_validation_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.functions.codes import CLEANED_ANSWERS, clean_answer, clean_school_code
@@ -131,7 +131,11 @@ def parsed_uploads_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upload_file_report(uploads: DataFrame) -> DataFrame:
-    """Per upload: line counts by outcome, and whether the same file name arrived earlier."""
+    """Per upload: line counts by outcome, and whether the same file name arrived earlier.
+
+    The first upload of each file name is an aggregate that is joined back, so
+    a name that most uploads share is never gathered in one task.
+    """
     classified = classify_upload_lines(uploads)
     per_upload = classified.groupBy("upload_id").agg(
         F.min_by(F.col("file_name"), F.col("line_no")).alias("file_name"),
@@ -141,11 +145,12 @@ def upload_file_report(uploads: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "record", 1)).alias("records"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
     )
-    first_of_name = Window.partitionBy("file_name").orderBy("uploaded_at", "upload_id")
-    return per_upload.select(
+    arrival = F.struct("uploaded_at", "upload_id")
+    first_of_name = per_upload.groupBy("file_name").agg(F.min(arrival).alias("__first"))
+    return per_upload.join(first_of_name, on="file_name", how="left").select(
         "upload_id", "file_name", "school_code", "uploaded_at", "lines", "records", "rejected",
         (F.col("lines") - F.col("records") - F.col("rejected")).alias("skipped"),
-        (F.row_number().over(first_of_name) > 1).alias("resent"))
+        F.coalesce(arrival > F.col("__first"), F.lit(False)).alias("resent"))
 
 
 def upload_file_report_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from cohortscope.operators.frequencies import unpivot_measures
 from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.store import read_folder, read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
+from cohortscope.plans.merge import merge_survey_sources
+from cohortscope.plans.modelling import MODEL_TABLE_COLUMNS, with_last_form
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
 from cohortscope.plans.uploads import (
     PARSED_COLUMNS,
@@ -378,6 +381,79 @@ def stream_forecast_accuracy_from_tables(spark: SparkSession, base_dir: str) ->
     return read_folder(like, os.path.join(out, "metrics"))
 
 
+# --- course model table over three streams ---------------------------------------------------
+
+MODEL_FEEDS = ["survey_responses", "survey_uploads", "grade_records"]
+_BY_STUDENT = ["student_ref"]
+
+
+def _model_rows(forms: DataFrame, uploads: DataFrame, grades: DataFrame) -> DataFrame:
+    """Every current course with the student's last survey answers, if there are any."""
+    merged = merge_survey_sources(forms.where(F.col("_known")), uploads)
+    return with_last_form(grades, merged, how="left").withColumn("_batch", F.lit(None).cast("long"))
+
+
+def _feed_rows(rows: dict[str, DataFrame], schools: DataFrame) -> list[tuple[str, DataFrame, list, list]]:
+    """(store, rows, key, order) of the three stores that the model table is made from."""
+    return [("forms", with_known_schools(rows["survey_responses"], schools), SURVEY_KEY, SURVEY_ORDER),
+            ("uploads", upload_records(classify_upload_lines(rows["survey_uploads"])), SURVEY_KEY, RECORD_ORDER),
+            ("grades", G.clean_grade_rows(rows["grade_records"]), G.COURSE_KEY, G.RECORD_ORDER)]
+
+
+def course_model_batch(batch: DataFrame, batch_id: int, schools: DataFrame, out_dir: str,
+                       buckets: int | None = None) -> None:
+    """Add one batch of forms, upload lines and grade records, and renew the rows of its students.
+
+    All stores are placed by student, so only the buckets of the batch's
+    students are read.  A course that no longer belongs in the table keeps a
+    row without a grade or a form, which ``course_model_rows`` hides.
+    """
+    options = {"buckets": buckets, "placed_by": _BY_STUDENT}
+    with _held(batch) as rows:
+        feeds = _feed_rows({name: rows.where(F.col(name).isNotNull()).select(f"{name}.*") for name in MODEL_FEEDS},
+                           schools)
+        for store, arrived, key, order in feeds:
+            upsert_latest(arrived, os.path.join(out_dir, store), key, order, batch=batch_id, **options)
+        students = reduce(DataFrame.union, [arrived.select(*_BY_STUDENT) for _, arrived, _, _ in feeds]).distinct()
+        with _held(students) as touched:
+            stored = [read_store(arrived, os.path.join(out_dir, store), key, order, wanted=touched, **options)
+                      .join(touched, on=_BY_STUDENT, how="left_semi") for store, arrived, key, order in feeds]
+            renewed = _model_rows(*stored).withColumn("_batch", F.lit(batch_id).cast("long"))
+            upsert_latest(renewed, os.path.join(out_dir, "table"), G.COURSE_KEY, ["_batch"], batch=batch_id, **options)
+
+
+def run_course_model_table(spark: SparkSession, source_dir: str, schools: DataFrame, out_dir: str,
+                           max_files_per_trigger: int | None = None, trigger: str | None = None,
+                           buckets: int | None = None):
+    """Keep the course model table current while forms, uploads and grade records arrive.
+
+    One query reads all three feeds, each row in a column named for its feed,
+    so that the stores are never updated by two batches at once.
+    """
+    feeds = [stream_table(spark, source_dir, name, None, max_files_per_trigger).select(F.struct("*").alias(name))
+             for name in MODEL_FEEDS]
+    arrivals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
+    writer = (arrivals.writeStream.foreachBatch(
+        lambda df, bid: course_model_batch(df, bid, schools, out_dir, buckets))
+        .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
+    return _run(writer, trigger)
+
+
+def course_model_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The course model table kept by ``run_course_model_table``."""
+    feeds = _feed_rows({name: empty_table(spark, name) for name in MODEL_FEEDS}, empty_table(spark, "schools"))
+    rows = read_store(_model_rows(*[rows for _, rows, _, _ in feeds]), os.path.join(out_dir, "table"), G.COURSE_KEY,
+                      ["_batch"])
+    return rows.where(F.col("G3").isNotNull() & F.col("wave").isNotNull()).select(*MODEL_TABLE_COLUMNS)
+
+
+def stream_course_model_table_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream forms, uploads and grades of ``base_dir`` into a fresh course model table."""
+    out = work_path(spark, "stream_course_model_table")
+    run_course_model_table(spark, base_dir, read_table(spark, base_dir, "schools"), out)
+    return course_model_rows(spark, out)
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 STREAM_ALCOHOL_COUNTS_SQL = """WITH d AS (SELECT DISTINCT response_id, Dalc, Walc FROM survey_responses)

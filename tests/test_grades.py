@@ -15,6 +15,7 @@ CASES = [
     (G.forecast_band_summary_from_tables, G.FORECAST_BAND_SUMMARY_SQL),
     (G.course_grade_summary_from_tables, G.COURSE_GRADE_SUMMARY_SQL),
     (G.forecast_bias_by_author_from_tables, G.FORECAST_BIAS_BY_AUTHOR_SQL),
+    (G.grade_change_report_from_tables, G.GRADE_CHANGE_REPORT_SQL),
 ]
 
 
@@ -103,3 +104,26 @@ def test_split_keeps_rows_without_a_key(spark):
     from cohortscope.operators.sampling import train_test_split
     train, test = train_test_split(spark.createDataFrame([(None,), (1,), (2,)], "id long"), key="id")
     assert train.count() + test.count() == 3 and test.where("id is null").count() == 1
+
+
+def test_grade_deciles_within_rank_error(spark, sf001):
+    exact = duck(sf001).execute(f"""WITH {G.COURSE_GRADES_CTE}
+        SELECT school_year, subject, list(G3 ORDER BY G3) FROM cg WHERE G3 IS NOT NULL GROUP BY ALL""").fetchall()
+    rows = {(r["school_year"], r["subject"], r["decile"]): r
+            for r in G.approx_grade_quantiles_by_subject_from_tables(spark, sf001).collect()}
+    assert len(rows) == 9 * len(exact)
+    for year, subject, grades in exact:
+        for decile in range(1, 10):
+            r = rows[year, subject, decile]
+            low, high = (max(0, min(len(grades) - 1, round((decile / 10 + e) * len(grades)))) for e in (-0.02, 0.02))
+            assert r["n"] == len(grades) and grades[low] <= r["g3_quantile"] <= grades[high]
+
+
+def test_a_grade_that_changed_and_changed_back_is_unchanged(spark):
+    # Made-up records of three courses: changed back, withdrawn, failed after a pass.
+    rows = [(1, "a", 12, 1), (2, "a", 8, 2), (3, "a", 12, 3), (4, "b", 0, 1), (5, "b", 77, 2), (6, "c", 10, 1),
+            (7, "c", 9, 2), (8, "d", None, 1)]
+    records = spark.createDataFrame(rows, "record_id long, student_ref string, G3 int, day int").selectExpr(
+        "*", "'2024/25' school_year", "'Maths' subject", "' s1' school_code", "1 G1", "1 G2", "'final' record_kind",
+        "timestamp_seconds(day * 86400) recorded_at")
+    assert [tuple(r) for r in G.grade_change_report(records).collect()] == [("S1", "2024/25", 3, 1, 1, 0, 1)]

@@ -160,3 +160,20 @@ def test_ties_between_forms_go_to_the_larger_id(spark, sf001, tmp_path):
     upsert_latest(row, store, M.KEY, M.MERGE_ORDER)
     kept = M.stored_survey(spark, store).join(row.select(*M.KEY), M.KEY).collect()
     assert [r["source_id"] for r in kept] == [twin.first()["source_id"]]
+
+
+def test_field_forms(spark):
+    from cohortscope.functions.csv_fields import field_integer, field_timestamp_utc
+    rows = spark.createDataFrame([("5",), ("5\n",), ("5\r",), ("-3",)], "t string")
+    assert [r[0] for r in rows.select(field_integer(F.col("t"))).collect()] == [5, None, None, -3]
+    times = spark.createDataFrame([("2025-01-02 10:59:59",), ("2025-01-02 10:59:60",)], "t string")
+    assert [r[0] is None for r in times.select(field_timestamp_utc(F.col("t"))).collect()] == [False, True]
+
+
+def test_upload_report_when_most_files_share_a_name(spark):
+    # Made-up uploads: ten with one name, of which two arrive first at the same time, and one without a name.
+    rows = [(i, 1, "forms.csv", "S1", max(i, 2), "x") for i in range(1, 11)] + [(11, 1, None, "S1", 1, "x")]
+    uploads = spark.createDataFrame(rows, "upload_id long, line_no int, file_name string, school_code string, "
+                                          "second long, line string").selectExpr("*", "timestamp_seconds(second) uploaded_at")
+    got = {r["upload_id"]: r["resent"] for r in U.upload_file_report(uploads).collect()}
+    assert got == {i: 1 < i < 11 for i in range(1, 12)}

@@ -17,6 +17,7 @@ CASES = [
     (MO.survey_code_indices_from_tables, MO.INDEX_CATEGORIES_SQL),
     (MO.response_split_from_tables, MO.TRAIN_TEST_SPLIT_SQL),
     (MO.survey_model_table_from_tables, MO.SURVEY_MODEL_TABLE_SQL),
+    (MO.survey_grade_correlations_from_tables, MO.SURVEY_GRADE_CORRELATIONS_SQL),
 ]
 
 
@@ -97,6 +98,10 @@ def test_survey_forests_beat_baselines(spark, sf001):
     base = (sum((r["Walc"] - mean) ** 2 for r in got) / len(got)) ** 0.5
     assert rmse < base
     cls = MO.rf_classification_predict_from_tables(spark, sf001).collect()
+    assert sorted((r["response_id"], r["Walc"]) for r in cls) == sorted(test_rows)
+    first = MO.preview_predictions_from_tables(spark, sf001).collect()
+    assert [(r["response_id"], r["Walc"]) for r in first] == sorted(test_rows)[:10]
+    assert all(lo <= r["prediction"] <= hi for r in first)
     seen = {r[0] for r in train.select("Walc").distinct().collect()}
     assert all(int(r["prediction"]) in seen for r in cls)
     top = train.groupBy("Walc").count().orderBy(F.desc("count")).first()["count"] / train.count()
@@ -126,6 +131,8 @@ def test_grade_models(spark, sf001):
     rmse = (sum((r["G3"] - r["prediction"]) ** 2 for r in reg) / len(reg)) ** 0.5
     base = (sum((r["G3"] - mean) ** 2 for r in reg) / len(reg)) ** 0.5
     assert rmse < base
+    held_out = {r[:3]: r[3] for r in duck(sf001).execute(MO.COURSE_TEST_ROWS_SQL).fetchall()}
+    assert {tuple(r[:3]): r["G3"] for r in reg} == held_out
     test_students = {r["student_ref"] for r in reg}
     assert not test_students & {r[0] for r in train.select("student_ref").distinct().collect()}
 
@@ -133,9 +140,38 @@ def test_grade_models(spark, sf001):
     passed_share = train.where("G3 >= 10").count() / n_train
     pf = MO.pass_fail_classification_from_tables(spark, sf001).collect()
     assert sum(r["passed"] == r["prediction"] for r in pf) / len(pf) > max(passed_share, 1 - passed_share)
+    assert {tuple(r[:3]): r["passed"] for r in pf} == {k: int(g >= 10) for k, g in held_out.items()}
 
     from cohortscope.functions.codes import grade_band
     top_band = train.groupBy(grade_band("G3").alias("b")).count().orderBy(F.desc("count")).first()["count"] / n_train
     band = MO.grade_band_classification_from_tables(spark, sf001).collect()
     assert all(r["prediction"] in (0.0, 1.0, 2.0, 3.0, 4.0) for r in band)
+    assert {tuple(r[:3]) for r in band} == set(held_out)
     assert sum(r["band"] == r["prediction"] for r in band) / len(band) > top_band
+
+
+def test_null_category_raises_when_fitted_on_the_train_side(spark):
+    rows = spark.createDataFrame([("M", 1, 1), ("F", 2, 2), (None, 3, 3)], "sex string, absences int, Walc int")
+    prepared, _ = FE.prepare_features(rows, "Walc", ["sex", "absences"], ["sex"], fit_rows=rows.where("sex is not null"))
+    with pytest.raises(Exception, match="NULL category in sex"):
+        prepared.collect()
+
+
+def test_forecasts_against_model(spark, sf001):
+    rows = MO.compare_forecasts_with_model_from_tables(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r["n"] > 0 and 0 <= r["model_closer"] <= 1
+        assert r["staff_mae"] <= r["staff_rmse"] + 1e-9 and r["model_mae"] <= r["model_rmse"] + 1e-9
+
+
+def test_next_year_is_scored_by_a_saved_model(spark, sf001):
+    got = MO.score_next_school_year_from_tables(spark, sf001).collect()
+    courses = MO.with_last_form(MO.course_grades_from_tables(spark, sf001), MO.merged_survey_from_tables(spark, sf001))
+    wanted = courses.where("school_year = '2025/26'").select(
+        *MO.COURSE_KEY, "G3", MO.all_not_null(MO.GRADE_FEATURES).alias("complete")).collect()
+    assert sorted((*r[:3], r["prediction"] is not None) for r in got) == sorted((*r[:3], r["complete"]) for r in wanted)
+    learned = [r["G3"] for r in courses.where("school_year = '2024/25' and G3 is not null").collect()]
+    mean = sum(learned) / len(learned)
+    pairs = [(r["G3"], r["prediction"]) for r in got if r["G3"] is not None and r["prediction"] is not None]
+    assert sum((g - p) ** 2 for g, p in pairs) < sum((g - mean) ** 2 for g, _ in pairs)

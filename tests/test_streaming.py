@@ -10,9 +10,10 @@ import pytest
 from cohortscope.plans import grades as G
 from cohortscope.plans import survey_cleaning as C
 from cohortscope.plans import uploads as U
+from cohortscope.plans.modelling import SURVEY_MODEL_TABLE_SQL
 from cohortscope.sources import read_table
 from cohortscope.streaming import jobs as J
-from tests.conftest import data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck
 
 
 def _split_files(base, name, order_by, folder, pieces):
@@ -222,6 +223,7 @@ def test_watermark_drops_only_late_forms(spark, tmp_path):
     (J.stream_watermarked_counts_from_tables, ["survey_responses"]),
     (J.stream_upload_parsing_from_tables, ["survey_uploads"]),
     (J.stream_forecast_accuracy_from_tables, ["grade_records", "grade_forecasts"]),
+    (J.stream_course_model_table_from_tables, ["survey_responses", "survey_uploads", "grade_records", "schools"]),
 ])
 def test_streams_read_folders_of_part_files(spark, sf0001, tmp_path, job, tables):
     empty = tmp_path / "empty"
@@ -239,3 +241,15 @@ def test_streams_read_folders_of_part_files(spark, sf0001, tmp_path, job, tables
 
     assert rows(str(tmp_path)) == rows(sf0001)
     assert not rows(str(empty))
+
+
+def test_course_model_table_across_batches_and_a_restart(spark, sf0001, tmp_path):
+    schools = read_table(spark, sf0001, "schools")
+    for part in (1, 0):  # later rows first
+        for name in J.MODEL_FEEDS:
+            table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
+            third = table.num_rows // 3
+            for i in range(part, 3, 2):
+                pq.write_table(table.slice(i * third, third if i < 2 else None), tmp_path / f"{name}-{i}.parquet")
+        J.run_course_model_table(spark, str(tmp_path), schools, str(tmp_path / "out"), max_files_per_trigger=1)
+    assert_same_rows(J.course_model_rows(spark, str(tmp_path / "out")), duck(sf0001), SURVEY_MODEL_TABLE_SQL)
