@@ -4,13 +4,18 @@ Texts with the same set of word shingles form one class from the start.  Each
 class gets a one-permutation MinHash: one hash for each shingle, the smallest
 of every bin, and empty bins borrow from full ones.  Bands of bins put similar
 classes into the same buckets, and a bucket adds only a star of candidate
-links, from its members to its smallest one.  Classes that candidates connect
-are then compared on their full sets, block by block, so that every link
-between them is found and no bucket is expanded into pairs.
+links, from its members to its smallest one.
+
+Full sets decide in two passes.  First each class meets the smallest partner it
+has in any bucket, which joins nearly all copies at a cost that grows with
+their number.  Then only buckets whose members are still in several groups are
+compared, across these groups and block by block, so no link between classes
+that share a bucket is lost and no bucket is expanded into pairs.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -75,12 +80,19 @@ def sketch(documents: DataFrame, length: int) -> DataFrame:
     return documents.mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def linked_sets(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets: pairs that connect all that are similar enough."""
+def linked_sets(nodes: list[int], known: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the links between sets: pairs that connect all that are similar enough.
+
+    Sets of one ``known`` group are connected already and not compared.
+    """
+    members = Counter(known)
+    # The largest group comes last: the others are compared with it, and nothing is left to do inside it.
+    order = sorted(range(len(sets)), key=lambda i: (members[known[i]], known[i]))
+    nodes, known, sets = ([column[i] for i in order] for column in (nodes, known, sets))
     sizes = np.array(list(map(len, sets)))
     starts = np.cumsum(sizes) - sizes
     ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    parent = list(range(len(sets)))
+    parent = list(map({group: i for i, group in enumerate(known)}.__getitem__, known))
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -89,7 +101,9 @@ def linked_sets(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[
         return i
 
     links = []
-    for i in range(len(sets) - 1):
+    for i in range(len(sets) - members[known[-1]]):
+        if len(links) == len(members) - 1:
+            break  # all are connected
         held = np.zeros(ids.max() + 1, bool)
         held[ids[starts[i]:starts[i] + sizes[i]]] = True
         rest = starts[i + 1]
@@ -102,27 +116,62 @@ def linked_sets(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[
     return links
 
 
-def compare_groups(members: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links inside each group of (part, node, text) rows; a task holds one group at a time."""
+def compare_parts(members: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Links (a, b) inside each part of (part, node, known) rows; a task holds one part at a time."""
     def run(batches):
-        hashes, current, nodes, sets = WordHashes(lower=True), None, [], []
+        hashes, current, nodes, groups, sets = WordHashes(lower=True), None, [], [], []
 
         def links() -> pa.RecordBatch:
-            found = list(zip(*linked_sets(nodes, sets, percent))) if len(nodes) > 1 else []
+            found = list(zip(*linked_sets(nodes, groups, sets, percent))) if len(nodes) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found or ([], [])], names=["a", "b"])
 
         for batch in batches:
-            for part, node, text in zip(*(batch.column(c).to_pylist() for c in ("part", "node", "text"))):
+            for part, node, known, text in zip(*(batch.column(c).to_pylist()
+                                                 for c in ("part", "node", "known", "text"))):
                 if part != current:
                     yield links()
-                    current, nodes, sets = part, [], []
+                    current, nodes, groups, sets = part, [], [], []
                 found = shingles(hashes.of(text), length)
                 if len(found):
                     nodes.append(node)
+                    groups.append(known)
                     sets.append(found)
         yield links()
 
-    return members.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long")
+    return (members.join(texts, "node").select("part", "node", "known", "text")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long"))
+
+
+def partner_parts(shared: DataFrame, block_shingles: int) -> DataFrame:
+    """(part, node, known): every class beside the smallest class it shares a bucket with.
+
+    The classes around a much shared one are dealt out to several parts, each with a copy of it.
+    """
+    partners = staged(shared.where("hub < node").groupBy("node").agg(
+        F.min("hub").alias("hub"), F.first("n_shingles").alias("n_shingles")), "partners")
+    # Written before the join, so that adaptive execution can split a hub that very many classes share.
+    hubs = staged(partners.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("parts")), "hubs")
+    around = partners.join(hubs, "hub").selectExpr("xxhash64(hub, pmod(xxhash64(node), parts)) part", "node")
+    own = (hubs.select("hub", F.explode(F.expr("sequence(0L, parts - 1)")).alias("copy"))
+           .selectExpr("xxhash64(hub, copy) part", "hub node"))
+    return around.unionByName(own).withColumn("known", F.col("node"))
+
+
+def split_bucket_parts(shared: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
+    """(part, node, known): the members of buckets that hold several groups, every two blocks of a bucket once."""
+    members = staged(shared.join(groups, "node", "left").select(
+        "bucket", "node", "n_shingles", F.coalesce("component", "node").alias("known")), "members")
+    split = members.groupBy("bucket").agg(
+        F.min("known").alias("least"), F.max("known").alias("most"), F.count("*").alias("size"),
+        F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("content"),
+        F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks")).where("least < most")
+    # Similar classes meet in many buckets; of buckets with the same members one is enough.
+    split = staged(split.groupBy("size", "content").agg(F.min("bucket").alias("bucket"),
+                                                        F.first("blocks").alias("blocks")), "split-buckets")
+    return (members.join(split, "bucket").withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+            .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+            .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+                    "node", "known"))
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80,
@@ -134,30 +183,23 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80,
     lower case.  Texts with fewer words are one shingle; null texts and texts
     without words are linked with nothing.  Repeated rows are copies of each
     other and give equal results; a document without an id is linked with
-    nothing new; other columns are ignored.  Connected classes are compared in
-    blocks of about ``block_shingles`` shingles, every two blocks once.
+    nothing new; other columns are ignored.  A task compares texts of about
+    ``block_shingles`` shingles, or twice as many, at a time.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = staged(sketch(documents, length), "sketches")
     classes = staged(sketches.where("digest is not null and doc_id is not null").groupBy("digest")
                      .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
                           F.first("bands").alias("bands")), "classes")
-    buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    groups = staged(connected_components(buckets.join(hubs, "bucket").selectExpr("node a", "hub b")), "candidates")
-
-    sized = groups.join(classes.select("node", "n_shingles"), "node")
-    blocks = sized.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (groups.join(blocks, "component").withColumn("own", own)
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .select("node", F.struct("component", F.least("own", "other").alias("i"),
-                                      F.greatest("own", "other").alias("j")).alias("pair"))
-             .select("node", F.xxhash64("pair.component", "pair.i", "pair.j").alias("part")))
+    buckets = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    hubs = staged(buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+                  .where("hub < last").drop("last"), "buckets")
+    shared = staged(buckets.join(hubs, "bucket"), "shared-buckets")
+
     texts = documents.withColumnRenamed("doc_id", "node")
-    links = compare_groups(dealt.join(texts, "node"), length, percent)
-    components = connected_components(links)
+    groups = connected_components(compare_parts(partner_parts(shared, block_shingles), texts, length, percent))
+    links = compare_parts(split_bucket_parts(shared, groups, block_shingles), texts, length, percent)
+    components = connected_components(groups.selectExpr("node a", "component b").unionByName(links))
 
     named = (classes.select("digest", "node").join(components, "node", "left")
              .select("digest", F.coalesce("component", "node").alias("component_id")))

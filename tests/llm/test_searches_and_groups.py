@@ -11,7 +11,7 @@ import corpus_pipeline
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.curve_search import curve_neighbours, hilbert_index
 from cohortscope.llm.exact_search import exact_top_k
-from cohortscope.llm.near_duplicates import near_duplicates
+from cohortscope.llm.near_duplicates import linked_sets, near_duplicates
 
 VECTOR_TYPE = "vec_id long, embedding array<float>, score string"
 
@@ -86,6 +86,13 @@ def test_near_duplicate_groups(spark):
                 assert (r["component_id"], r["n_shingles"]) == (want[r["doc_id"]], len(sets[r["doc_id"]]))
 
 
+def test_only_sets_of_different_groups_are_compared():
+    sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [7, 8], [7, 8], [1, 2, 3, 4, 6])]
+    assert linked_sets([10, 11, 12, 13, 14], [10, 10, 12, 12, 14], sets, 80) == [(14, 11)]
+    assert linked_sets([10, 11, 12, 13], [10, 10, 10, 10], sets[:4], 80) == []
+    assert len(linked_sets([10, 11, 12, 13, 14], [10, 11, 12, 13, 14], sets, 80)) == 3
+
+
 def test_pipeline_on_odd_rows(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
