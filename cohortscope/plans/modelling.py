@@ -15,10 +15,13 @@ on partitioning and keep all courses of a student on one side.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -306,6 +309,41 @@ def score_next_school_year_from_tables(spark: SparkSession, base_dir: str, train
     return spark.read.schema(scored.schema).parquet(write_table(scored, os.path.join(out, "scored")))
 
 
+def tune_grade_forest(courses: DataFrame, path: str, depths: Sequence[int] = (3, 5, 8),
+                      tree_counts: Sequence[int] = (20, 50), folds: int = 3) -> DataFrame:
+    """Cross-validate forest settings for the final grade; save the best one, refitted, with its preparation.
+
+    One row per setting.  The training side of the keyed split is divided into
+    folds by student; ties go to fewer trees, then to the smaller depth.  Only
+    the chosen setting meets the held-out students, once: its ``test_rmse``.
+    """
+    preparation = preparation_pipeline(GRADE_FEATURES, GRADE_CATEGORICAL).fit(courses)
+    fold = F.pmod(F.xxhash64("student_ref"), F.lit(folds)).cast("int")
+    prepared = materialize(preparation.transform(courses).select("student_ref", PREPARED, "G3", fold.alias("fold")))
+    train, test = train_test_split(prepared, 0.8, 0, "student_ref")
+
+    forest = RandomForestRegressor(**forest_params("G3"))
+    grid = [setting for trees in sorted(tree_counts) for setting in
+            ParamGridBuilder().baseOn({forest.numTrees: trees}).addGrid(forest.maxDepth, sorted(depths)).build()]
+    rmse = RegressionEvaluator(labelCol="G3", metricName="rmse")
+    tuned = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=rmse, numFolds=folds,
+                           foldCol="fold").fit(train)
+    PipelineModel([preparation, tuned.bestModel]).write().save(path)
+
+    best = tuned.avgMetrics.index(min(tuned.avgMetrics))
+    test_rmse = rmse.evaluate(tuned.bestModel.transform(test))
+    return courses.sparkSession.createDataFrame(
+        [(setting[forest.maxDepth], setting[forest.numTrees], float(error), i == best, test_rmse if i == best else None)
+         for i, (setting, error) in enumerate(zip(grid, tuned.avgMetrics))],
+        "max_depth int, number_trees int, cv_rmse double, chosen boolean, test_rmse double")
+
+
+def tune_final_grade_forest_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the forest settings that predict final grades best, and save the winner."""
+    path = os.path.join(work_path(spark, "tune_final_grade_forest"), "model")
+    return tune_grade_forest(_grade_model_rows(spark, base_dir), path)
+
+
 # --- correlations -------------------------------------------------------------------------
 
 MEASURES = ["G1", "G2", "G3", "age", "Medu", "Fedu", "studytime", "failures", "goout", "Dalc", "Walc", "health",

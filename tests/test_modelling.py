@@ -175,3 +175,20 @@ def test_next_year_is_scored_by_a_saved_model(spark, sf001):
     mean = sum(learned) / len(learned)
     pairs = [(r["G3"], r["prediction"]) for r in got if r["G3"] is not None and r["prediction"] is not None]
     assert sum((g - p) ** 2 for g, p in pairs) < sum((g - mean) ** 2 for g, _ in pairs)
+
+
+def test_tuned_grade_forest(spark, sf001, tmp_path):
+    courses = MO._grade_model_rows(spark, sf001)
+    path = str(tmp_path / "model")
+    got = MO.tune_grade_forest(courses, path, depths=(5, 2), tree_counts=(6, 3)).collect()
+    assert [(r["number_trees"], r["max_depth"]) for r in got] == [(3, 2), (3, 5), (6, 2), (6, 5)]
+    chosen, = [r for r in got if r["chosen"]]
+    assert chosen["cv_rmse"] == min(r["cv_rmse"] for r in got)
+    assert all((r["test_rmse"] is None) != r["chosen"] for r in got)
+    train, test = MO.train_test_split(courses, 0.8, 0, "student_ref")
+    mean = train.agg({"G3": "avg"}).first()[0]
+    assert all(r["cv_rmse"] < train.selectExpr(f"sqrt(avg(pow(G3 - {mean}, 2)))").first()[0] for r in got)
+    assert chosen["test_rmse"] < test.selectExpr(f"sqrt(avg(pow(G3 - {mean}, 2)))").first()[0]
+    # The saved model, loaded again, makes the same errors on the held-out students.
+    scored = MO.score_courses(test, path).selectExpr("sqrt(avg(pow(G3 - prediction, 2)))").first()[0]
+    assert abs(scored - chosen["test_rmse"]) < 1e-9
