@@ -25,7 +25,7 @@ from cohortscope.llm.common import read_input, staged
 from cohortscope.llm.words import WordHashes, run_hashes, words_of
 
 PREFIX = 5  # words that a suffix is sorted by
-RUN_BYTES = 5  # of a run's hash; it only tells runs apart that share a prefix at the same place
+RUN_BYTES = 8  # a run's whole hash: the pairs it must tell apart grow with the square of a common prefix
 _PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 LEAF_TYPES = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("repeated", pa.int64()),
               ("prefix", pa.int64()), ("run", pa.binary())]
@@ -45,7 +45,7 @@ def _suffixes(words: np.ndarray, window: int):
     places = inside.argmin(axis=1) + np.arange(len(runs))
     firsts = np.flatnonzero(np.diff(places, prepend=-1))
     places = places[firsts]
-    return prefixes[places], places, firsts, runs.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
+    return prefixes[places], places, firsts, runs.astype("<u8").view(np.uint8).reshape(-1, RUN_BYTES)
 
 
 def repeated_runs(documents: DataFrame, window: int = 20) -> DataFrame:
