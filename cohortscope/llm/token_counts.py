@@ -3,12 +3,13 @@
 White space always separates tokens of the word-level vocabulary, so the count
 of a prefix is a recurrence over the text: the count up to the last space
 before its end, plus the tokens of the piece since that space.  One pass fills
-the table of counts; totals, budgets and cuts are then look-ups in it, and no
-text is ever encoded twice.
+the table of counts; totals and budgets are then look-ups in it.  Only a piece
+that a cut goes through is encoded again, to find the token to cut behind.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from itertools import accumulate
 
 import pyarrow as pa
@@ -41,17 +42,22 @@ class PrefixCounts:
         cells = table or self.table(head)
         return (cells[done - 1] if done else 0) + self._pieces[head.rpartition(" ")[2]]
 
-    @staticmethod
-    def fitting(text: str, table: list[int], limit: int) -> int:
-        """Characters of the longest prefix of whole pieces that has at most ``limit`` tokens."""
+    def fitting(self, text: str, table: list[int], limit: int) -> int:
+        """Characters of the text that fit ``limit`` tokens, up to the end of a token.
+
+        A word or a text without spaces may be cut inside; what is left of it
+        still has at most ``limit`` tokens when it is encoded on its own.
+        """
         if table[-1] <= limit:
             return len(text)
-        fitting = 0
-        for cell, piece in zip(table, text.split(" ")):
-            if cell > limit:
-                break
-            fitting += len(piece) + 1
-        return max(0, fitting - 1)
+        pieces = text.split(" ")
+        whole = bisect_right(table, limit)
+        start = sum(map(len, pieces[:whole])) + whole
+        piece, left = pieces[whole], limit - (table[whole - 1] if whole else 0)
+        ends = [end for _, end in self._tokenizer.encode(piece, add_special_tokens=False).offsets[:left]]
+        while ends and self._pieces[piece[:ends[-1]]] > left:  # a cut word can take more tokens than it had there
+            ends.pop()
+        return start + ends[-1] if ends else max(0, start - 1)
 
 
 def count_tokens(documents: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
