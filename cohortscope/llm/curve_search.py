@@ -117,8 +117,9 @@ def curve_neighbours(vectors: DataFrame, is_query: str, k: int = 20, curves: int
     schema = "vec_id long, vector array<double>, curve int, key long, wanted boolean"
     placed = (items.mapInPandas(lambda b: place(b, False), schema)
               .unionByName(items.where(is_query).mapInPandas(lambda b: place(b, True), schema)))
-    # The hash of the id deals equal vectors, which share their key, out to several cells.
-    cells = staged(placed.repartitionByRange(curves * -(-rows // cell_rows), "curve", "key", F.xxhash64("vec_id"))
+    # The hash deals equal vectors, which share their key, out to several cells, and to others on each curve.
+    cells = staged(placed.repartitionByRange(curves * -(-rows // cell_rows), "curve", "key",
+                                             F.xxhash64("vec_id", "curve"))
                    .select("vec_id", "vector", "curve", "wanted", F.spark_partition_id().alias("cell")), "curve-cells")
     made = cells.select("curve", "cell").distinct().count()
     reach = int(np.ceil(share * made / curves / 2))

@@ -49,6 +49,15 @@ def test_searches_equal_brute_force(vectors, search, k, quantised):
     assert search(vectors.limit(0), "vec_id % 10 = 0", k=k).count() == 0
 
 
+def test_curves_show_different_copies_of_a_common_vector(spark):
+    rows = np.random.default_rng(4).normal(size=(1500, 12))
+    rows[::3] = 3 * rows[0]
+    data = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = curve_neighbours(data, "vec_id in (300, 600, 900, 1200)", cell_rows=75).collect()
+    first = set(range(0, 60, 3))  # the 20 copies of smallest id
+    assert len(found) == 80 and sum(r["vec_id"] in first for r in found) >= 76
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = grid[np.argsort(hilbert_index(grid, 3))]
