@@ -16,6 +16,7 @@ WHITE_SPACE = "\t-\r\x20\x85\xa0  -     　"
 # The split pattern published with the rank files; \s and \S are spelled out as Unicode's White_Space.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^WS\p{L}\p{N}]+|[WS]+(?![^WS])|[WS]+"
                  .replace("WS", WHITE_SPACE))
+_RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 
@@ -63,7 +64,8 @@ def chunks(text: str) -> list[str]:
     chunks (a space and a word) come again and again, so their ids can be kept.
     """
     single = len(text.split()) == text.count(" ") + text.count("\n") + 1
-    if single and "\0" not in text:  # no two white spaces meet, so every space begins a chunk
+    # Without other white space, which could balance surplus spaces, no two meet: every space begins a chunk.
+    if single and "\0" not in text and not any(c in text for c in _RARE_SPACES):
         return text.replace(" ", "\0 ").split("\0")
     return _CHUNK.findall(text)
 
