@@ -208,6 +208,25 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80,
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The rows, whatever their columns, without all but one text of each group: the one of smallest id.
+
+    Rows are judged by their text: of rows equal in id and text one stays, but different texts under one id,
+    and texts without an id, are documents of their own that come after all others.  Null texts and texts
+    without words are in no group.  An empty table stays empty.
+    """
+    own = F.expr("4611686018427387904 + shiftrightunsigned(xxhash64(doc_id, text), 2)")  # from 2**62 on
+    hashed = documents.select(F.col("doc_id").alias("shared_id"), F.xxhash64("text").alias("hash"))
+    shared = (hashed.groupBy("shared_id").agg(F.min("hash").alias("first_hash"), F.max("hash").alias("last_hash"))
+              .where("shared_id is not null and first_hash != last_hash").drop("last_hash"))
+    keyed = documents.select(F.struct("*").alias("document"), "doc_id", "text").join(
+        shared, F.col("doc_id") == F.col("shared_id"), "left").select(
+        "document", "text", F.when(F.xxhash64("text") != F.col("first_hash"), own)
+        .otherwise(F.coalesce(F.col("doc_id").cast("long"), own)).alias("doc_id"))
+    dropped = near_duplicates(keyed, length, percent).where("not kept").select("doc_id").distinct()
+    return keyed.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("document.*")
+
+
 def near_duplicates_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by their word pairs."""
     return near_duplicates(read_input(spark, base_dir, "documents"), length=2)

@@ -64,7 +64,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
 
     ``max_examples`` bounds the sample of labelled rows, taken by a hash of
     their ids; labels that are null or without a document teach nothing, and of
-    a document's repeated labels the largest counts.
+    a document's repeated labels the largest counts.  Unless both kinds of label
+    are left the model is empty, and an empty model finds no text toxic.
     """
     sample = (labels.selectExpr("cast(doc_id as long) label_id", "toxic").dropna()
               .groupBy("label_id").agg(F.max("toxic").alias("toxic"))
@@ -78,6 +79,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 20
         for batch in batches:
             examples += [(features.of(text or ""), toxic) for text, toxic in
                          zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist())]
+        if len({toxic for _, toxic in examples}) < 2:
+            return
         bias, weights = ftrl(examples)
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *used], pa.int64()),
@@ -100,6 +103,8 @@ def _scorer(model: DataFrame):
         bias = values[used < 0].sum()
 
         def score(texts: list[str | None]) -> np.ndarray:
+            if not len(used):
+                return np.zeros(len(texts))
             total = np.array([bias + weights[features.of(text or "")].sum() for text in texts], float)
             return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
         return score
@@ -110,7 +115,7 @@ def score_toxicity(documents: DataFrame, model: DataFrame, threshold: float = TH
     """Each text's probability of being toxic, and whether it reaches ``threshold``.
 
     A null text counts as empty and gets the score of a text without any known
-    feature; repeated rows give repeated results; other columns are ignored.
+    feature; under an empty model all texts score 0 and none is predicted toxic; repeated rows give repeated results; other columns are ignored.
     """
     load = _scorer(model)
 
@@ -126,7 +131,7 @@ def score_toxicity(documents: DataFrame, model: DataFrame, threshold: float = TH
 
 
 def without_toxic(documents: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, whatever their columns, whose text scores below ``threshold``."""
+    """The rows, whatever their columns, whose text scores below ``threshold``; all under an empty model."""
     load = _scorer(model)
 
     def run(batches):

@@ -11,7 +11,8 @@ import corpus_pipeline
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.curve_search import curve_neighbours, hilbert_index
 from cohortscope.llm.exact_search import exact_top_k
-from cohortscope.llm.near_duplicates import linked_sets, near_duplicates
+from cohortscope.llm.near_duplicates import linked_sets, near_duplicates, without_near_duplicates
+from cohortscope.llm.toxicity import toxicity_from_tables
 
 VECTOR_TYPE = "vec_id long, embedding array<float>, score string"
 
@@ -95,6 +96,37 @@ def test_near_duplicate_groups(spark):
                 assert (r["component_id"], r["n_shingles"]) == (want[r["doc_id"]], len(sets[r["doc_id"]]))
 
 
+def test_texts_under_one_id_are_judged_apart(spark):
+    copy, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"x{i}" for i in range(60))
+    rows = [(1, copy), (2, copy + " end"), (2, other), (2, other), (3, None), (3, None), (None, copy), (None, "alone"),
+            (4, ""), (5, other + " end")]
+    data = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, hash string").repartition(3)
+    kept = without_near_duplicates(data)
+    assert kept.columns == data.columns
+    left = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    # (2, other) or (5, other + " end") stands for the other one, depending on which text of id 2 comes first.
+    others = [r for r in left if r[1] and r[1].startswith("x")]
+    assert len(others) == 1
+    assert sorted(map(str, set(left) - set(others))) == sorted(map(str, [(1, copy), (3, None), (None, "alone"), (4, "")]))
+    assert len(left) == 5 and without_near_duplicates(data.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(1, 1), (2, 1)]])
+def test_without_usable_labels_no_document_goes(spark, tmp_path, labels):
+    docs = spark.createDataFrame([(1, "a text"), (2, None), (3, "")], "doc_id long, text string")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = toxicity_from_tables(spark, str(tmp_path)).collect()
+    assert len(found) == 3 and all(r["predicted"] == 0 and 0 <= r["score"] < 0.3 for r in found)
+
+
+def test_pipeline_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_only_sets_of_different_groups_are_compared():
     sets = [np.array(s, np.uint64) for s in ([1, 2, 3, 4, 5], [1, 2, 3, 4, 5, 6], [7, 8], [7, 8], [1, 2, 3, 4, 6])]
     assert linked_sets([10, 11, 12, 13, 14], [10, 10, 12, 12, 14], sets, 80) == [(14, 11)]
