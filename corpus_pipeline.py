@@ -2,7 +2,8 @@
 
 Each stage works on all that the one before it kept.  All but the last return
 the columns of ``documents``; every result is written to the shared folder, so
-a lost executor costs no finished stage.
+a lost executor costs no finished stage.  An empty table passes through every
+stage and packs into nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortscope.llm.common import read_input, staged, tokenizer_path
-from cohortscope.llm.near_duplicates import near_duplicates
+from cohortscope.llm.near_duplicates import without_near_duplicates
 from cohortscope.llm.packing import pack_documents
 from cohortscope.llm.repeats import remove_repeats
 from cohortscope.llm.secrets import redact_secrets
@@ -26,34 +27,39 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that a model learned from all labels finds toxic."""
+    """Drop documents that a model learned from all labels finds toxic.
+
+    Null and empty texts are judged like a text of unknown words.  Without labels of both kinds nothing can
+    be learned, and every document stays.
+    """
     return without_toxic(docs, fit_toxicity(docs, read_input(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near-duplicates.
 
-    Of rows that share an id one stays; rows without an id all stay.
+    Rows are judged by their text, so different texts under one id don't stand for each other, and texts
+    without an id are compared too.  Of equal rows one stays; null and empty texts are in no group.
     """
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-    return (kept.where("doc_id is not null").dropDuplicates(["doc_id"])
-            .unionByName(docs.where("doc_id is null")))
+    return without_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that stood earlier; a document that consists of nothing else goes."""
+    """Cut passages that stood earlier; a document that consists of nothing else goes.
+
+    Null and empty texts have no passages and stay as they are.
+    """
     left = remove_repeats(docs).where("n_removed < n_words or n_words = 0")
     return _with_length(left.select("document.*", F.col("kept_text").alias("text")).select(docs.columns))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask passwords, tokens and keys; every document stays."""
+    """Mask passwords, tokens and keys; every document stays, null and empty texts unchanged."""
     return _with_length(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into sequences of at most 2048 ids."""
+    """Pack what is left into sequences of at most 2048 ids; a null or empty text is its end mark alone."""
     return pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
 
 
