@@ -191,13 +191,15 @@ rec AS (SELECT {', '.join(cleaned)}, upper(trim(school_code)) AS school_code, up
         FROM cls WHERE status = 'record')"""
 
 
-PARSE_SURVEY_UPLOADS_SQL = f"""WITH {_classified_sql()}
+CLASSIFIED_UPLOADS_CTE = _classified_sql()
+
+PARSE_SURVEY_UPLOADS_SQL = f"""WITH {CLASSIFIED_UPLOADS_CTE}
 SELECT {', '.join(PARSED_COLUMNS)} FROM (
   SELECT *, row_number() OVER (PARTITION BY student_ref, wave
                                ORDER BY submitted_at DESC, uploaded_at, upload_id, line_no) AS rn
   FROM rec) WHERE rn = 1"""
 
-UPLOAD_FILE_REPORT_SQL = f"""WITH {_classified_sql()},
+UPLOAD_FILE_REPORT_SQL = f"""WITH {CLASSIFIED_UPLOADS_CTE},
 u AS (SELECT upload_id, arg_min(file_name, line_no) AS file_name, arg_min(school_code, line_no) AS school_code,
              min(uploaded_at) AS uploaded_at, count(*) AS lines,
              count(*) FILTER (WHERE status = 'record') AS records,

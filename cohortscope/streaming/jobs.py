@@ -26,7 +26,7 @@ from cohortscope.operators.store import read_folder, read_store, upsert_latest,
 from cohortscope.plans import grades as G
 from cohortscope.plans.merge import merge_survey_sources
 from cohortscope.plans.modelling import MODEL_TABLE_COLUMNS, with_last_form
-from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, cleaned_columns
+from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, with_known_schools
 from cohortscope.plans.uploads import (
     PARSED_COLUMNS,
     RECORD_ORDER,
@@ -63,13 +63,6 @@ def _run(writer, trigger: str | None):
 
 # --- survey ingest -----------------------------------------------------------------------
 
-def with_known_schools(responses: DataFrame, schools: DataFrame) -> DataFrame:
-    """Cleaned forms, each with whether its school is in the register."""
-    known = schools.select("school_code", F.lit(True).alias("_known")).distinct()
-    return responses.select(*cleaned_columns()).join(known, on="school_code", how="left").select(
-        *RESPONSE_COLUMNS, F.coalesce(F.col("_known"), F.lit(False)).alias("_known"))
-
-
 def survey_ingest_batch(batch: DataFrame, batch_id: int, schools: DataFrame, store: str, quarantine: str,
                         buckets: int | None = None) -> None:
     """Apply one micro-batch of raw forms to the survey store and the quarantine."""
