@@ -27,7 +27,7 @@ def _batch_jobs():
     return {
         "clean-survey": lambda s, a: survey_cleaning.run_clean_survey_responses(s, a.input, a.output),
         "parse-uploads": lambda s, a: uploads.run_parse_survey_uploads(s, a.input, a.output),
-        "merge-sources": lambda s, a: merge.upsert_survey_store(s, a.input, a.output),
+        "merge-sources": lambda s, a: merge.upsert_survey_store(s, a.input, a.output, a.buckets),
         "upsert-grades": lambda s, a: _upsert_grades(s, a, grades),
         "analysis-suite": lambda s, a: analyses.survey_analysis_suite(
             s, read_table(s, a.input, "survey_responses"), a.output),

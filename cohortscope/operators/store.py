@@ -7,8 +7,11 @@ latest row of each key by a total order, whatever the order of arrival.
 
 Inside a batch, rows lie in hash buckets of their key, which lets a reader look
 up some keys without reading the rest.  Keys themselves stay in the files, with
-their exact text.  ``compact`` rewrites a store that has gathered many batches
-into a new folder, where the bucket count may change.
+their exact text.  A bucket has as many files as its size needs.
+
+``merge_batches`` adds one folder that stands for all batches but the newest, so
+that reading stays cheap while a stream goes on; ``compact`` writes the rows to a
+new store, where the bucket count may change.  Neither removes a folder.
 """
 
 from __future__ import annotations
@@ -39,6 +42,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(where)
 
 
+def _batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """The batch folders that hold a store's rows, in order; none if there is no store.
+
+    The folder -n - 1 stands for all batches up to n, once it is complete.
+    """
+    if not exists(spark, path):
+        return []
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    names = [f.getPath().getName() for f in
+             where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(where)]
+    found = [int(name.split("=")[1]) for name in names if name.startswith(f"{BATCH}=")]
+    if before is not None:
+        found = [n for n in found if (n if n >= 0 else -n - 1) < before]
+    merged = next((n for n in sorted(found) if n < 0 and exists(spark, f"{path}/{BATCH}={n}/_SUCCESS")), 0)
+    return [merged] * (merged < 0) + sorted(n for n in found if n >= 0 and n > -merged - 1)
+
+
 def read_folder(like: DataFrame, path: str) -> DataFrame:
     """A written table with the columns of ``like``; empty if it was never written."""
     if not exists(like.sparkSession, path):
@@ -61,8 +81,8 @@ def upsert_latest(updates: DataFrame, path: str, keys: Sequence[str], order: Seq
     bucket = bucket_of(placed_by or keys, buckets or DEFAULT_BUCKETS)
     rows = latest_per_key(updates, keys, order).withColumn(BUCKET, bucket)
     folder = f"{path}/{BATCH}={time.time_ns() if batch is None else batch}"
-    # One file for each bucket instead of one for each task and bucket.
-    rows.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+    # Few files for each bucket; adaptive execution splits large buckets over tasks and joins small ones in one.
+    rows.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
 
 
 def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence, wanted: DataFrame | None = None,
@@ -73,13 +93,13 @@ def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence,
     ``wanted`` limits the reading to the buckets of its keys (other keys of
     those buckets come along); ``before`` leaves out that batch and later ones.
     """
-    if not exists(like.sparkSession, path):
+    batches = _batches(like.sparkSession, path, before)
+    if not batches:
         return like.limit(0)
     places = [T.StructField(BATCH, T.LongType()), T.StructField(BUCKET, T.IntegerType())]
     schema = T.StructType([*like.schema.fields, *places])
-    rows = like.sparkSession.read.schema(schema).parquet(path)
-    if before is not None:
-        rows = rows.where(F.col(BATCH) < before)
+    rows = like.sparkSession.read.schema(schema).option("basePath", path).parquet(
+        *[f"{path}/{BATCH}={n}" for n in batches])
     if wanted is not None:  # at most as many small numbers as there are buckets
         bucket = bucket_of(placed_by or keys, buckets or DEFAULT_BUCKETS)
         touched = wanted.select(bucket.alias(BUCKET)).distinct().collect()
@@ -87,10 +107,23 @@ def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence,
     return latest_per_key(rows, keys, order).select(*like.columns)
 
 
+def merge_batches(like: DataFrame, path: str, keys: Sequence[str], order: Sequence, buckets: int | None = None,
+                  placed_by: Sequence[str] | None = None) -> None:
+    """Write the current rows of all batches but the newest to one folder, which is read instead of them.
+
+    The newest batch stays apart, so that a stream may still replay it.  Folders that are no longer read stay
+    where they are.
+    """
+    batches = _batches(like.sparkSession, path)
+    if len(batches) > 2:
+        rows = read_store(like, path, keys, order, before=batches[-1])
+        upsert_latest(rows, path, keys, order, buckets, -batches[-2] - 1, placed_by)
+
+
 def compact(like: DataFrame, path: str, new_path: str, keys: Sequence[str], order: Sequence,
-            buckets: int | None = None) -> None:
+            buckets: int | None = None, placed_by: Sequence[str] | None = None) -> None:
     """Write the current rows of a store as the first batch of a new one."""
-    upsert_latest(read_store(like, path, keys, order), new_path, keys, order, buckets, batch=0)
+    upsert_latest(read_store(like, path, keys, order), new_path, keys, order, buckets, 0, placed_by)
 
 
 def write_table(df: DataFrame, path: str) -> str:

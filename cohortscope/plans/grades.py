@@ -16,7 +16,7 @@ from cohortscope.functions.codes import clean_school_code, grade_band, in_range
 from cohortscope.operators.distributions import approx_quantiles
 from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.metrics import class_counts, regression_metrics, report_from_counts, summary_from_counts
-from cohortscope.operators.store import read_store, upsert_latest
+from cohortscope.operators.store import merge_batches, read_store, upsert_latest
 from cohortscope.session import work_path
 from cohortscope.sources import empty_table, read_table
 
@@ -53,6 +53,11 @@ def stored_course_grades(spark: SparkSession, store_path: str, **options) -> Dat
     return read_store(like, store_path, COURSE_KEY, RECORD_ORDER, **options).select(*COURSE_COLUMNS)
 
 
+def merge_course_grades(spark: SparkSession, store_path: str, buckets: int | None = None) -> None:
+    """Merge the gathered batches of a course-grade store."""
+    merge_batches(clean_grade_rows(empty_table(spark, "grade_records")), store_path, COURSE_KEY, RECORD_ORDER, buckets)
+
+
 def upsert_grade_records_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the merge into a fresh course-grade store and return its rows."""
     store = upsert_course_grades(read_table(spark, base_dir, "grade_records"), work_path(spark, "course_grades"))
@@ -82,6 +87,12 @@ def stored_forecasts(spark: SparkSession, store_path: str, **options) -> DataFra
     return read_store(like, store_path, COURSE_KEY, FORECAST_ORDER, **options)
 
 
+def merge_forecasts(spark: SparkSession, store_path: str, buckets: int | None = None) -> None:
+    """Merge the gathered batches of a current-forecast store."""
+    like = empty_table(spark, "grade_forecasts").select(*FORECAST_COLUMNS)
+    merge_batches(like, store_path, COURSE_KEY, FORECAST_ORDER, buckets)
+
+
 def latest_grade_forecasts_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the current-forecast table into a fresh store and return its rows."""
     store = write_latest_forecasts(read_table(spark, base_dir, "grade_forecasts"), work_path(spark, "forecasts"))

@@ -56,12 +56,12 @@ def merged_survey_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_survey_sources(clean, parsed)
 
 
-def upsert_survey_store(spark: SparkSession, base_dir: str, store_path: str) -> str:
+def upsert_survey_store(spark: SparkSession, base_dir: str, store_path: str, buckets: int | None = None) -> str:
     """Batch job: upsert both sources into the survey store keyed by (student_ref, wave)."""
     clean = clean_survey_responses(read_table(spark, base_dir, "survey_responses"),
                                    read_table(spark, base_dir, "schools"))
     parsed = parse_survey_uploads(read_table(spark, base_dir, "survey_uploads"))
-    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER)
+    upsert_latest(survey_sources(clean, parsed), store_path, KEY, MERGE_ORDER, buckets)
     return store_path
 
 

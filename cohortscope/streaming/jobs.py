@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortscope.functions.codes import clean_school_code
 from cohortscope.operators.frequencies import unpivot_measures
 from cohortscope.operators.latest import latest_per_key
-from cohortscope.operators.store import read_folder, read_store, upsert_latest, write_batch_partition
+from cohortscope.operators.store import merge_batches, read_folder, read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.merge import merge_survey_sources
 from cohortscope.plans.modelling import MODEL_TABLE_COLUMNS, with_last_form
@@ -51,6 +51,10 @@ def _held(batch: DataFrame):
         batch.unpersist()
 
 
+#: Streams that read their own stores merge the gathered batches whenever so many more have come.
+MERGE_EVERY = 20
+
+
 def _run(writer, trigger: str | None):
     """Start a streaming query; with the default trigger process what is available and stop."""
     if trigger is None:
@@ -314,7 +318,8 @@ def _stats_before(spark: SparkSession, stats_path: str, batch_id: int) -> DataFr
     return versions.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
 
 
-def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int | None = None) -> None:
+def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str, buckets: int | None = None,
+                            merge_every: int = MERGE_EVERY) -> None:
     """Apply one batch of grade records and forecasts and update the error metrics incrementally.
 
     1. Add the batch to the stores of current grades and forecasts.
@@ -349,19 +354,24 @@ def forecast_accuracy_batch(batch: DataFrame, batch_id: int, out_dir: str, bucke
                       .groupBy("school_year", "subject").agg(*[F.sum(c).alias(c) for c in _STAT_SUMS]))
             write_batch_partition(totals, statistics, batch_id)
             upsert_latest(changed.select(*new.columns), pairs, key, ["_batch"], buckets, batch_id)
+        if batch_id % merge_every == merge_every - 1:
+            merge_batches(new, pairs, key, ["_batch"], buckets)
+            G.merge_course_grades(spark, grades, buckets)
+            G.merge_forecasts(spark, forecasts, buckets)
     metrics_from_sums(_stats_before(spark, statistics, batch_id + 1)).write.mode("overwrite").parquet(
         os.path.join(out_dir, "metrics"))
 
 
 def run_forecast_accuracy(spark: SparkSession, source_dir: str, out_dir: str, grade_pattern: str | None = None,
                           forecast_pattern: str | None = None, max_files_per_trigger: int | None = None,
-                          trigger: str | None = None, buckets: int | None = None):
+                          trigger: str | None = None, buckets: int | None = None, merge_every: int = MERGE_EVERY):
     """One query over both streams (a union), so store updates and metric updates never race."""
     records = stream_table(spark, source_dir, "grade_records", grade_pattern, max_files_per_trigger)
     forecasts = stream_table(spark, source_dir, "grade_forecasts", forecast_pattern, max_files_per_trigger)
     both = _tagged(records, "grade", _GRADE_PART, forecasts).unionByName(
         _tagged(forecasts, "forecast", _FORECAST_PART, records))
-    writer = (both.writeStream.foreachBatch(lambda df, bid: forecast_accuracy_batch(df, bid, out_dir, buckets))
+    writer = (both.writeStream.foreachBatch(lambda df, bid: forecast_accuracy_batch(df, bid, out_dir, buckets,
+                                                                                    merge_every))
               .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 
@@ -394,7 +404,7 @@ def _feed_rows(rows: dict[str, DataFrame], schools: DataFrame) -> list[tuple[str
 
 
 def course_model_batch(batch: DataFrame, batch_id: int, schools: DataFrame, out_dir: str,
-                       buckets: int | None = None) -> None:
+                       buckets: int | None = None, merge_every: int = MERGE_EVERY) -> None:
     """Add one batch of forms, upload lines and grade records, and renew the rows of its students.
 
     All stores are placed by student, so only the buckets of the batch's
@@ -413,11 +423,14 @@ def course_model_batch(batch: DataFrame, batch_id: int, schools: DataFrame, out_
                       .join(touched, on=_BY_STUDENT, how="left_semi") for store, arrived, key, order in feeds]
             renewed = _model_rows(*stored).withColumn("_batch", F.lit(batch_id).cast("long"))
             upsert_latest(renewed, os.path.join(out_dir, "table"), G.COURSE_KEY, ["_batch"], batch=batch_id, **options)
+        if batch_id % merge_every == merge_every - 1:
+            for store, like, key, order in [*feeds, ("table", renewed, G.COURSE_KEY, ["_batch"])]:
+                merge_batches(like, os.path.join(out_dir, store), key, order, **options)
 
 
 def run_course_model_table(spark: SparkSession, source_dir: str, schools: DataFrame, out_dir: str,
                            max_files_per_trigger: int | None = None, trigger: str | None = None,
-                           buckets: int | None = None):
+                           buckets: int | None = None, merge_every: int = MERGE_EVERY):
     """Keep the course model table current while forms, uploads and grade records arrive.
 
     One query reads all three feeds, each row in a column named for its feed,
@@ -427,7 +440,7 @@ def run_course_model_table(spark: SparkSession, source_dir: str, schools: DataFr
              for name in MODEL_FEEDS]
     arrivals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     writer = (arrivals.writeStream.foreachBatch(
-        lambda df, bid: course_model_batch(df, bid, schools, out_dir, buckets))
+        lambda df, bid: course_model_batch(df, bid, schools, out_dir, buckets, merge_every))
         .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
     return _run(writer, trigger)
 

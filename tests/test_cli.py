@@ -15,3 +15,6 @@ def test_batch_and_stream_jobs(spark, sf0001, tmp_path):
     live = str(tmp_path / "live")
     main(["stream-grades", "--input", sf0001, "--output", live])
     assert spark.read.parquet(os.path.join(live, "store")).count() == spark.read.parquet(store).count()
+    merged = str(tmp_path / "merged")
+    main(["merge-sources", "--input", sf0001, "--output", merged, "--buckets", "3"])
+    assert {r[0] for r in spark.read.parquet(merged).select("_bucket").distinct().collect()} == {0, 1, 2}

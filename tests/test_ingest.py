@@ -140,6 +140,54 @@ def test_store_keeps_key_text_and_survives_a_broken_batch(spark, tmp_path):
     assert sorted(map(tuple, S.read_store(rows, f"{path}-new", keys, ["version"]).collect()), key=str) == want
 
 
+def test_merged_batches_are_read_instead_of_the_old_ones(spark, tmp_path):
+    import shutil
+
+    from cohortscope.operators import store as S
+    path, keys, options = str(tmp_path / "store"), ["student", "wave"], {"placed_by": ["student"], "buckets": 5}
+
+    def rows(version):
+        return spark.range(60).selectExpr("id div 3 student", "id % 3 wave", f"{version}L version").where(
+            f"student % {version} = 0")
+
+    def stored(where=path, **more):
+        return sorted(map(tuple, S.read_store(rows(1), where, keys, ["version"], **options, **more).collect()))
+
+    for version in range(1, 6):
+        S.upsert_latest(rows(version), path, keys, ["version"], batch=version, **options)
+    want, earlier = stored(), stored(before=5)
+    S.merge_batches(rows(1), path, keys, ["version"], **options)
+    assert S._batches(spark, path) == [-5, 5]  # the newest batch can still be replayed
+    for version in range(1, 5):
+        shutil.rmtree(f"{path}/{S.BATCH}={version}")
+    assert (stored(), stored(before=5)) == (want, earlier)
+    student = rows(1).where("student = 4")
+    assert {r for r in stored(wanted=student) if r[0] == 4} == {r for r in want if r[0] == 4} != set()
+    S.upsert_latest(rows(6), path, keys, ["version"], batch=6, **options)
+    S.merge_batches(rows(1), path, keys, ["version"], **options)
+    assert S._batches(spark, path) == [-6, 6]
+    S.compact(rows(1), path, f"{path}-new", keys, ["version"], **options)
+    assert stored(f"{path}-new") == stored() and len(stored(f"{path}-new", wanted=student)) < 60
+    assert {r for r in stored(f"{path}-new", wanted=student) if r[0] == 4} == {r for r in want if r[0] == 4}
+
+
+def test_large_buckets_are_written_by_several_tasks(spark, tmp_path):
+    from cohortscope.operators import store as S
+    rows = spark.range(200_000, numPartitions=8).selectExpr("id", "uuid() text", "1L version")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        for limit, least, most in (("256k", 9, 200), ("64m", 1, 4)):
+            spark.conf.set(size, limit)
+            path = str(tmp_path / limit)
+            S.upsert_latest(rows, path, ["id"], ["version"], buckets=2)
+            files = spark.read.parquet(path).select(F.input_file_name().alias("file")).distinct().count()
+            assert least <= files <= most
+            assert S.read_store(rows, path, ["id"], ["version"], buckets=2).count() == 200_000
+    finally:
+        spark.conf.set(size, before)
+
+
 def test_store_reads_only_the_buckets_of_wanted_keys(spark, sf001, tmp_path):
     from cohortscope.plans import grades as G
     from cohortscope.sources import read_table

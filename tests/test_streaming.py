@@ -142,9 +142,9 @@ def test_forecast_accuracy_two_streams(spark, sf001, staged):
     src, out = staged
     held = _stage(sf001, "grade_records", None, src, 3, 1)
     held += _stage(sf001, "grade_forecasts", None, src, 3, 1)
-    J.run_forecast_accuracy(spark, src, out, max_files_per_trigger=1)
+    J.run_forecast_accuracy(spark, src, out, max_files_per_trigger=1, merge_every=2)
     _release(held)
-    J.run_forecast_accuracy(spark, src, out, max_files_per_trigger=1)
+    J.run_forecast_accuracy(spark, src, out, max_files_per_trigger=1, merge_every=2)
     got = {(r[0], r[1]): r for r in spark.read.parquet(os.path.join(out, "metrics")).collect()}
     want = {(r[0], r[1]): r for r in G.forecast_accuracy(read_table(spark, sf001, "grade_records"),
                                                          read_table(spark, sf001, "grade_forecasts")).collect()}
@@ -248,8 +248,10 @@ def test_course_model_table_across_batches_and_a_restart(spark, sf0001, tmp_path
     for part in (1, 0):  # later rows first
         for name in J.MODEL_FEEDS:
             table = pq.read_table(os.path.join(sf0001, f"{name}.parquet"))
-            third = table.num_rows // 3
-            for i in range(part, 3, 2):
-                pq.write_table(table.slice(i * third, third if i < 2 else None), tmp_path / f"{name}-{i}.parquet")
-        J.run_course_model_table(spark, str(tmp_path), schools, str(tmp_path / "out"), max_files_per_trigger=1)
+            fourth = table.num_rows // 4
+            for i in range(part, 4, 2):
+                pq.write_table(table.slice(i * fourth, fourth if i < 3 else None), tmp_path / f"{name}-{i}.parquet")
+        J.run_course_model_table(spark, str(tmp_path), schools, str(tmp_path / "out"), max_files_per_trigger=1,
+                                 merge_every=1)
     assert_same_rows(J.course_model_rows(spark, str(tmp_path / "out")), duck(sf0001), SURVEY_MODEL_TABLE_SQL)
+    assert any("=-" in name for name in os.listdir(tmp_path / "out" / "forms"))  # batches were merged on the way
