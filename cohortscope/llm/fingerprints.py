@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 from cohortscope.llm.words import scrambled
 
@@ -26,6 +25,7 @@ FILTER_BITS, FILTER_FEATURES, FEATURE_BITS = 2048, 160, 5
 LEVELS = 1025  # entropy of a window in 1024ths of the most that it can have
 PLAIN = 256  # windows below this level, such as separator lines, are features only where there is nothing else
 PIECE = 1 << 18
+ROWS = 500  # texts that are held at a time
 
 _TERMS = np.array([0, *(round(n * np.log2(n) / (WINDOW * np.log2(WINDOW)) * 2 ** 26) for n in range(1, WINDOW + 1))],
                   np.int32)
@@ -55,10 +55,11 @@ def _piece_levels(data: np.ndarray) -> np.ndarray:
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Texts one after the other, and where each begins.
 
-    Filler in front of each lets a window end at every byte, so short texts have features too.
+    Filler in front of each lets a window end at every byte and a stretch at every window, so short texts
+    have features too.
     """
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + WINDOW - 1
-    filler = b"\xff" * (WINDOW - 1)
+    filler = b"\xff" * (WINDOW + STRETCH - 2)
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + len(filler)
     return np.frombuffer(filler + filler.join(texts), np.uint8), np.cumsum(sizes) - sizes
 
 
@@ -76,11 +77,12 @@ def _groups(texts: list[bytes]):
         yield group
 
 
-def _inside(starts: np.ndarray, length: int, size: int) -> np.ndarray:
-    """Whether the ``size`` bytes from each place on belong to one text."""
+def _inside(starts: np.ndarray, length: int, before: int, after: int) -> np.ndarray:
+    """All places but the first ``before`` and the last ``after`` of each text."""
     inside = np.ones(length, bool)
-    for end in [*starts[1:].tolist(), length]:
-        inside[max(0, end - size + 1):end] = False
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), length]):
+        inside[start:start + before] = False
+        inside[end - after:end] = False
     return inside
 
 
@@ -97,7 +99,8 @@ def improbable_levels(documents: DataFrame) -> list[int]:
             for group in _groups(texts):
                 data, starts = _joined([texts[i] for i in group])
                 levels = entropy_levels(data)
-                counts += np.bincount(levels[_inside(starts, len(data), WINDOW)[:len(levels)]], minlength=LEVELS)
+                whole = _inside(starts, len(data), STRETCH - 1, WINDOW - 1)[:len(levels)]
+                counts += np.bincount(levels[whole], minlength=LEVELS)
         yield pa.RecordBatch.from_pydict({"level": np.arange(LEVELS), "n": counts})
 
     found = documents.select("text").mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n")).collect()
@@ -112,15 +115,13 @@ def features(data: np.ndarray, starts: np.ndarray, ranks: np.ndarray) -> np.ndar
     last = np.int64(LEVELS) << 32
     best = np.full(len(data) + STRETCH - 1, last)
     best[:len(levels)] = (ranks[levels] << 32) + np.arange(len(levels))
-    best[:len(data)][~_inside(starts, len(data), WINDOW)] = last
+    best[:len(data)][~_inside(starts, len(data), STRETCH - 1, WINDOW - 1)] = last
     width = 1
     while width < STRETCH:  # the most improbable of twice as many windows, the first of equal ones
         best = np.minimum(best[:-width], best[width:])
         width *= 2
-    whole = _inside(starts, len(data), WINDOW + STRETCH - 1)
-    whole[starts] = True  # a text with fewer windows is one stretch
     taken = np.zeros(len(data), bool)
-    taken[best[whole] & 0xFFFFFFFF] = True
+    taken[best[_inside(starts, len(data), 0, WINDOW + STRETCH - 2)] & 0xFFFFFFFF] = True
     return np.flatnonzero(taken)
 
 
@@ -173,26 +174,27 @@ def shared_share(one: bytes, other: bytes) -> float:
     return float((best_a @ size_a + best_b @ size_b) / (size_a.sum() + size_b.sum()))
 
 
-def fingerprint_with(levels: list[int]) -> Callable[[str], Column]:
-    """A column function that gives a text's fingerprint, for texts compared under the same ``levels``.
+def fingerprint_with(levels: list[int]) -> Callable[..., Column]:
+    """A column function (text, *others) for texts that are compared under the same ``levels``.
 
-    Equal texts have equal fingerprints; null and empty texts have an empty one.
+    It gives a struct of the text's ``fingerprint`` and, for each other text, an entry of ``others`` with its
+    ``fingerprint`` and ``likeness`` to the first, from 0 to 1.  Equal texts have equal fingerprints and a
+    likeness of 1; a null or empty text has an empty fingerprint, unlike any but another empty one.
     """
     ranks = np.array(levels, np.int64)
-
-    @F.arrow_udf(StringType())
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        found = digests([text or b"" for text in texts.cast(pa.binary()).to_pylist()], ranks)
-        return pa.array([base64.b64encode(digest).decode() for digest in found], pa.string())
+    other = pa.struct([("fingerprint", pa.string()), ("likeness", pa.float64())])
+    result = pa.struct([("fingerprint", pa.string()), ("others", pa.list_(other))])
+
+    @F.arrow_udf("fingerprint string, others array<struct<fingerprint: string, likeness: double>>")
+    def fingerprint(*columns: pa.Array) -> pa.Array:
+        found = []
+        for start in range(0, len(columns[0]), ROWS):
+            rows = list(zip(*(column.slice(start, ROWS).cast(pa.binary()).to_pylist() for column in columns)))
+            texts = list({text or b"": None for row in rows for text in row})  # equal ones are read once
+            known = dict(zip(texts, digests(texts, ranks)))
+            for first, *others in ([known[text or b""] for text in row] for row in rows):
+                found.append({"fingerprint": base64.b64encode(first).decode(), "others": [
+                    {"fingerprint": base64.b64encode(d).decode(), "likeness": shared_share(first, d)} for d in others]})
+        return pa.array(found, result)
 
     return fingerprint
-
-
-@F.arrow_udf(DoubleType())
-def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
-    """How alike two fingerprints are, from 0 to 1; a null counts as an empty text's.
-
-    Equal fingerprints give 1, also two empty ones; an empty one is unlike any other.
-    """
-    pairs = zip(one.to_pylist(), other.to_pylist())
-    return pa.array([shared_share(*(base64.b64decode(x or "") for x in pair)) for pair in pairs], pa.float64())

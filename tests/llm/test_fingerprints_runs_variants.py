@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortscope.llm import fingerprints, periodic_runs, spelling_variants
 from cohortscope.llm.words import WordHashes
@@ -41,14 +42,14 @@ def test_likeness_follows_the_shared_part(spark):
     levels = fingerprints.improbable_levels(rows)
     assert sorted(levels) == list(range(fingerprints.LEVELS))
     fingerprint = fingerprints.fingerprint_with(levels)
-    found = (rows.withColumn("one", fingerprint("text")).withColumn("two", fingerprint("other"))
-             .withColumn("near", fingerprints.likeness("one", "two"))
-             .withColumn("back", fingerprints.likeness("two", "one")).collect())
+    found = (rows.withColumn("found", fingerprint("text", "other")).withColumn("back", fingerprint("other", "text"))
+             .select("name", "low", "high", "found.fingerprint", F.expr("found.others[0].likeness").alias("near"),
+                     F.expr("back.others[0].likeness").alias("back")).collect())
     assert len(found) == 2 * len(pairs)
     for r in found:
         assert r["low"] <= r["near"] <= r["high"], r["name"]
         assert abs(r["near"] - r["back"]) < 1e-9
-    assert len({r["one"] for r in found}) == 4  # of the long text, two short ones and the empty one
+    assert len({r["fingerprint"] for r in found}) == 4  # of the long text, two short ones and the empty one
 
 
 def test_fingerprints_do_not_depend_on_neighbours():
