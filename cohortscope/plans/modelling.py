@@ -310,12 +310,13 @@ def score_next_school_year_from_tables(spark: SparkSession, base_dir: str, train
 
 
 def tune_grade_forest(courses: DataFrame, path: str, depths: Sequence[int] = (3, 5, 8),
-                      tree_counts: Sequence[int] = (20, 50), folds: int = 3) -> DataFrame:
+                      tree_counts: Sequence[int] = (20, 50), folds: int = 3, at_once: int = 4) -> DataFrame:
     """Cross-validate forest settings for the final grade; save the best one, refitted, with its preparation.
 
     One row per setting.  The training side of the keyed split is divided into
     folds by student; ties go to fewer trees, then to the smaller depth.  Only
     the chosen setting meets the held-out students, once: its ``test_rmse``.
+    ``at_once`` forests are fitted side by side.
     """
     preparation = preparation_pipeline(GRADE_FEATURES, GRADE_CATEGORICAL).fit(courses)
     fold = F.pmod(F.xxhash64("student_ref"), F.lit(folds)).cast("int")
@@ -327,7 +328,7 @@ def tune_grade_forest(courses: DataFrame, path: str, depths: Sequence[int] = (3,
             ParamGridBuilder().baseOn({forest.numTrees: trees}).addGrid(forest.maxDepth, sorted(depths)).build()]
     rmse = RegressionEvaluator(labelCol="G3", metricName="rmse")
     tuned = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=rmse, numFolds=folds,
-                           foldCol="fold").fit(train)
+                           foldCol="fold", parallelism=at_once).fit(train)
     PipelineModel([preparation, tuned.bestModel]).write().save(path)
 
     best = tuned.avgMetrics.index(min(tuned.avgMetrics))
