@@ -59,6 +59,20 @@ def test_curves_show_different_copies_of_a_common_vector(spark):
     assert len(found) == 80 and sum(r["vec_id"] in first for r in found) >= 76
 
 
+def test_recall_over_many_cells(spark):
+    """Random directions are the hardest case; with 50 cells on each curve no query meets all rows by chance."""
+    rows = np.random.default_rng(6).normal(size=(3000, 32))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    data = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = curve_neighbours(data, "vec_id % 20 = 0", cell_rows=60).collect()
+    scores, hits = rows @ rows.T, 0
+    np.fill_diagonal(scores, -np.inf)
+    for r in found:
+        hits += r["vec_id"] in np.argsort(-scores[r["query_id"]])[:20]
+    assert len(found) == 150 * 20
+    assert hits >= 0.9 * len(found)
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     path = grid[np.argsort(hilbert_index(grid, 3))]
