@@ -217,8 +217,9 @@ def without_near_duplicates(documents: DataFrame, length: int = 5, percent: int
     """
     own = F.expr("4611686018427387904 + shiftrightunsigned(xxhash64(doc_id, text), 2)")  # from 2**62 on
     hashed = documents.select(F.col("doc_id").alias("shared_id"), F.xxhash64("text").alias("hash"))
-    shared = (hashed.groupBy("shared_id").agg(F.min("hash").alias("first_hash"), F.max("hash").alias("last_hash"))
-              .where("shared_id is not null and first_hash != last_hash").drop("last_hash"))
+    # Written first: Spark then knows how few ids are shared, and need not shuffle the texts to join them.
+    shared = staged(hashed.groupBy("shared_id").agg(F.min("hash").alias("first_hash"), F.max("hash").alias("last_hash"))
+                    .where("shared_id is not null and first_hash != last_hash").drop("last_hash"), "shared-ids")
     keyed = documents.select(F.struct("*").alias("document"), "doc_id", "text").join(
         shared, F.col("doc_id") == F.col("shared_id"), "left").select(
         "document", "text", F.when(F.xxhash64("text") != F.col("first_hash"), own)
