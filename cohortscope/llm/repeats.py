@@ -1,13 +1,13 @@
 """Remove passages that repeat: every word of a run that already stood somewhere earlier.
 
 Two places that share a run of words share every suffix that begins in it.  So
-the suffixes from a few words on are enough: each run is represented by the
-suffix in it whose first words have the smallest hash, the same one wherever
-the run stands.  The suffixes are sorted by these first words and cut into
-groups that fit a task; inside a group, suffixes with the same surroundings are
-the leaves below one deep node of the suffix tree: a repeat.  A prefix shared
-by very many places spans several groups, which then settle only their first
-leaves between each other.
+a few suffixes are enough: each run is represented by the suffix in it whose
+first words have the smallest hash, the same one wherever the run stands.  The
+suffixes are divided by these first words, their prefix.  A prefix is short at
+first; where too many suffixes share it, their runs are represented by longer
+ones, up to the whole run, until a group fits a task.  A group is a subtree of
+the suffix tree.  Its suffixes are sorted by their surroundings, and those that
+stand together for a whole run are the leaves below one deep node: a repeat.
 """
 
 from __future__ import annotations
@@ -24,11 +24,12 @@ from pyspark.sql import types as T
 from cohortscope.llm.common import read_input, staged
 from cohortscope.llm.words import WordHashes, run_hashes, words_of
 
-PREFIX = 5  # words that a suffix is sorted by
+PREFIX = 5  # words of the shortest prefix
 RUN_BYTES = 8  # a run's whole hash: the pairs it must tell apart grow with the square of a common prefix
-_PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+PARTS = 1024  # a whole run that is very common is divided further, by document
 LEAF_TYPES = [("doc_id", pa.int64()), ("text_key", pa.int64()), ("first", pa.int32()), ("repeated", pa.int64()),
-              ("prefix", pa.int64()), ("run", pa.binary())]
+              ("prefix", pa.int64()), ("run", pa.int64())]
+_PIECES = re.compile(rb"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 
 
 def _batch(rows: list[tuple], types: list) -> pa.RecordBatch:
@@ -37,25 +38,112 @@ def _batch(rows: list[tuple], types: list) -> pa.RecordBatch:
                                       names=[name for name, _ in types])
 
 
-def _suffixes(words: np.ndarray, window: int):
-    """Of the suffixes that represent a text's runs: prefix hashes, places, first runs; and all runs' hashes."""
-    prefixes = run_hashes(words, PREFIX)
-    runs = run_hashes(words, window)
-    inside = np.lib.stride_tricks.sliding_window_view(prefixes, window - PREFIX + 1)
-    places = inside.argmin(axis=1) + np.arange(len(runs))
-    firsts = np.flatnonzero(np.diff(places, prepend=-1))
-    places = places[firsts]
-    return prefixes[places], places, firsts, runs.astype("<u8").view(np.uint8).reshape(-1, RUN_BYTES)
+def prefix_lengths(window: int) -> list[int]:
+    """Lengths that a prefix takes in turn, in words."""
+    return sorted({PREFIX, (PREFIX + window) // 2, window})
+
+
+def _chosen(words: np.ndarray, window: int, length: int):
+    """For each run the smallest hash of ``length`` words in it, and where these stand."""
+    prefixes = run_hashes(words, length)
+    inside = np.lib.stride_tricks.sliding_window_view(prefixes, window - length + 1)
+    places = inside.argmin(axis=1) + np.arange(len(inside))
+    return prefixes[places], places
+
+
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    return known[np.searchsorted(known, values).clip(max=len(known) - 1)] == values if len(known) else \
+        np.zeros(len(values), bool)
 
 
-def repeated_runs(documents: DataFrame, window: int = 20) -> DataFrame:
+def _suffixes(words: np.ndarray, window: int, common: np.ndarray):
+    """Of the suffixes that represent a text's runs: prefixes, whether these stay common, first runs; all runs' hashes."""
+    prefixes, places = _chosen(words, window, PREFIX)
+    crowded = _among(prefixes, common)
+    for length in prefix_lengths(window)[1:]:
+        if not crowded.any():
+            break
+        longer, at = _chosen(words, window, length)
+        prefixes, places = np.where(crowded, longer, prefixes), np.where(crowded, at, places)
+        crowded &= _among(prefixes, common)
+    firsts = np.flatnonzero((np.diff(places, prepend=-1) != 0) | (np.diff(prefixes, prepend=prefixes[:1]) != 0))
+    return prefixes[firsts], crowded[firsts], firsts, run_hashes(words, window).astype("<u8").view(np.uint8)
+
+
+def common_prefixes(documents: DataFrame, window: int, sample_rows: int = 4000, often: int = 32) -> np.ndarray:
+    """Prefixes, of every length, that stand more than ``often`` times in about ``sample_rows`` documents.
+
+    They only decide how suffixes are divided, never which runs are found.
+    """
+    def prefixes(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            texts = [words for words in map(hashes.of, batch.column("text").to_pylist()) if len(words) >= window]
+            for length in prefix_lengths(window) if texts else ():
+                for words in texts:
+                    found, places = _chosen(words, window, length)
+                    found = found[np.diff(places, prepend=-1) != 0].view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(found)], names=["prefix"])
+
+    sample = documents.select("text").sample(min(1.0, sample_rows / max(documents.count(), 1)), seed=1)
+    common = sample.mapInArrow(prefixes, "prefix long").groupBy("prefix").count().where(F.col("count") > often)
+    return np.sort(np.array([r["prefix"] for r in common.select("prefix").collect()], np.int64).view(np.uint64))
+
+
+def deep_nodes(suffixes: pa.Table, open_prefix: int | None) -> pa.RecordBatch:
+    """Repeats below the prefixes of a sorted block, and each run's first leaf where others may have the prefix too."""
+    prefixes = suffixes["prefix"].to_numpy()
+    opened = suffixes["common"].to_numpy() | (prefixes == open_prefix)
+    same = prefixes[1:] == prefixes[:-1]
+    # A suffix alone below its prefix repeats nothing.
+    kept = np.flatnonzero(np.append(same, False) | np.insert(same, 0, False) | opened)
+    rows, opened = suffixes.take(kept).combine_chunks(), opened[kept]
+    if not len(rows):
+        return _batch([], LEAF_TYPES)
+    changes = {c: rows[c].fill_null(0).to_numpy() for c in ("prefix", "doc_id", "text_key", "first")}
+    changes["no_id"] = rows["doc_id"].is_null().to_numpy()
+    changes = {c: np.append(True, v[1:] != v[:-1]) for c, v in changes.items()}
+    subtree = np.cumsum(changes["prefix"])
+    place = np.cumsum(np.logical_or.reduce(list(changes.values())))  # rows that are there twice are one place
+    runs = rows["runs"].chunk(0)
+    bounds = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset:runs.offset + len(runs) + 1] // RUN_BYTES
+    leaves = np.frombuffer(runs.buffers()[2], "<u8")[bounds[0]:bounds[-1]]
+    starts = bounds[:-1] - bounds[0]
+    row = np.repeat(np.arange(len(rows)), np.diff(bounds))
+    step = np.arange(len(leaves)) - starts[row]
+
+    order = np.lexsort((leaves, subtree[row]))  # stable: the earliest leaf of a node comes first
+    begins = np.append(True, (np.diff(leaves[order]) != 0) | (np.diff(subtree[row[order]]) != 0))
+    heads = order[begins]
+    head = heads[np.cumsum(begins) - 1]
+    repeated = np.empty(len(leaves), bool)
+    repeated[order] = (place[row[order]] != place[row[head]]) | (step[order] != step[head])
+    bits = np.add.reduceat(np.where(repeated, np.left_shift(1, step), 0), starts)
+
+    found = np.flatnonzero(bits)
+    heads = heads[opened[row[heads]]]
+    owner = np.append(found, row[heads])
+    first = rows["first"].to_numpy()[owner]
+    first[len(found):] += step[heads].astype(np.int32)
+    inner = np.arange(len(owner)) < len(found)
+    return pa.RecordBatch.from_arrays(
+        [rows["doc_id"].chunk(0).take(pa.array(owner)), rows["text_key"].chunk(0).take(pa.array(owner)),
+         pa.array(first), pa.array(np.append(bits[found], np.zeros(len(heads), np.int64)), mask=~inner),
+         pa.array(rows["prefix"].to_numpy()[owner], mask=inner),
+         pa.array(np.append(np.zeros(len(found), np.int64), leaves[heads].view(np.int64)), mask=inner)],
+        names=[name for name, _ in LEAF_TYPES])
+
+
+def repeated_runs(documents: DataFrame, window: int = 20, group_rows: int = 100_000) -> DataFrame:
     """(doc_id, text_key, repeats): the runs of ``window`` words that also stand earlier.
 
     ``repeats`` lists (first, repeated): bit i of ``repeated`` is set if the run from
-    word ``first + i`` on is a repeat.
+    word ``first + i`` on is a repeat.  A task holds about ``group_rows`` suffixes at once.
     """
     if not PREFIX <= window <= 60 + PREFIX:
         raise ValueError(f"window must be from {PREFIX} to {60 + PREFIX} words")
+    common = common_prefixes(documents, window)
 
     def cut(batches):
         hashes = WordHashes()
@@ -64,55 +152,44 @@ def repeated_runs(documents: DataFrame, window: int = 20) -> DataFrame:
             long = [i for i, words in enumerate(texts) if len(words) >= window]
             if not long:
                 continue
-            prefixes, places, firsts, runs = zip(*(_suffixes(texts[i], window) for i in long))
+            prefixes, crowded, firsts, runs = zip(*(_suffixes(texts[i], window, common) for i in long))
             # A text's suffixes share its runs out between them, in order, so the bytes stay as they are.
             before = np.cumsum([0, *map(len, runs)])
-            ends = np.concatenate([*(f + b for f, b in zip(firsts, before)), before[-1:]]) * RUN_BYTES
+            ends = np.concatenate([*(f * RUN_BYTES + b for f, b in zip(firsts, before)), before[-1:]])
             owner = pa.array(np.repeat(long, [len(f) for f in firsts]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(prefixes).view(np.int64)), batch.column("doc_id").take(owner),
-                 batch.column("text_key").take(owner), pa.array(np.concatenate(places).astype(np.int32)),
+                [pa.array(np.concatenate(prefixes).view(np.int64)), pa.array(np.concatenate(crowded)),
+                 batch.column("doc_id").take(owner), batch.column("text_key").take(owner),
                  pa.array(np.concatenate(firsts).astype(np.int32)),
                  pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
                      None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.concatenate(runs))])],
-                names=["prefix", "doc_id", "text_key", "place", "first", "runs"])
-
-    def compare(batches):
-        """Walk through the sorted suffixes; remember the runs seen below the current prefix."""
-        current, seen, at_edge = None, {}, True
-
-        def first_leaves():  # the prefix may go on in the neighbouring group
-            return [(doc_id, key, start, None, current, run)
-                    for run, (doc_id, key, start) in seen.items()]
+                names=["prefix", "common", "doc_id", "text_key", "first", "runs"])
 
+    def grow(batches):
+        """Build one subtree after another; a prefix of more suffixes than a block holds is settled afterwards."""
+        held, rows, open_prefix = [], 0, None
         for batch in batches:
-            out = []
-            prefixes = batch.column("prefix").to_numpy()
-            same = prefixes[1:] == prefixes[:-1]
-            # A prefix that stands alone repeats nothing; the outermost ones may go on in the next batch.
-            shared = np.flatnonzero(np.append(same, True) | np.insert(same, 0, True))
-            for prefix, doc_id, key, place, first, runs in zip(*(c.to_pylist() for c in batch.take(shared).columns)):
-                if prefix != current:
-                    out += first_leaves() if at_edge and current is not None else []
-                    at_edge = current is None
-                    current, seen = prefix, {}
-                repeated = 0
-                for i in range(len(runs) // RUN_BYTES):
-                    start = first + i
-                    run = bytes([place - start]) + runs[i * RUN_BYTES:(i + 1) * RUN_BYTES]
-                    if seen.setdefault(run, (doc_id, key, start)) != (doc_id, key, start):
-                        repeated |= 1 << i
-                if repeated:
-                    out.append((doc_id, key, first, repeated, None, None))
-            yield _batch(out, LEAF_TYPES)
-        yield _batch(first_leaves() if current is not None else [], LEAF_TYPES)
+            held, rows = [*held, batch], rows + len(batch)
+            if rows < group_rows:
+                continue
+            block = pa.Table.from_batches(held)
+            last = block["prefix"][-1].as_py()
+            whole = int(np.searchsorted(block["prefix"].to_numpy(), last))
+            if not whole:
+                open_prefix = last
+            whole = whole or rows
+            yield deep_nodes(block.slice(0, whole), open_prefix)
+            held, rows = block.slice(whole).to_batches(), rows - whole
+        if rows:
+            yield deep_nodes(pa.Table.from_batches(held), open_prefix)
 
     suffixes = documents.select("doc_id", "text_key", "text").mapInArrow(
-        cut, "prefix long, doc_id long, text_key long, place int, first int, runs binary")
-    order = ["prefix", "doc_id", "text_key", "place"]
-    leaves = staged(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare, "doc_id long, text_key long, first int, repeated long, prefix long, run binary"), "repeats")
-    # Of a run that several groups saw first, only the very first stays; a group has one row for it.
+        cut, "prefix long, common boolean, doc_id long, text_key long, first int, runs binary")
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(PARTS)))
+    leaves = staged(suffixes.repartition("prefix", part)
+                    .sortWithinPartitions("prefix", "doc_id", "text_key", "first").mapInArrow(
+        grow, "doc_id long, text_key long, first int, repeated long, prefix long, run long"), "repeats")
+    # Of a run that several blocks saw first, only the very first stays; a block has one row for it.
     later = leaves.where("prefix is not null").selectExpr(
         "doc_id", "text_key", "first", "1L repeated",
         "rank() over (partition by prefix, run order by doc_id, text_key, first) place").where("place > 1")
