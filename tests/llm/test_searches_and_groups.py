@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from cohortscope.llm.components import connected_components
 from cohortscope.llm.curve_search import curve_neighbours, hilbert_index
-from cohortscope.llm.exact_search import exact_top_k
+from cohortscope.llm.exact_search import choose_pivots, exact_top_k, regions_in_reach, regions_of
 from cohortscope.llm.near_duplicates import linked_sets, near_duplicates, without_near_duplicates
 from cohortscope.llm.toxicity import toxicity_from_tables
 
@@ -50,6 +50,39 @@ def test_searches_equal_brute_force(vectors, search, k, quantised):
     assert search(vectors.limit(0), "vec_id % 10 = 0", k=k).count() == 0
 
 
+def test_exact_search_skips_regions_and_stays_exact(spark):
+    """Clusters far from each other, cut into many blocks of queries and candidates."""
+    rng = np.random.default_rng(7)
+    rows = (rng.normal(size=(12, 8)) * 20)[rng.integers(12, size=2000)] + rng.normal(size=(2000, 8))
+    rows[:700] = rows[0]  # a third of all rows is one vector
+    data = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    whole = np.floor(256 * rows).astype(np.int64)
+    scores = whole @ whole.T
+    found = {}
+    for r in exact_top_k(data, "vec_id % 10 = 0", query_block=30, candidate_block=90).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert len(found) == 200
+    for q, best in found.items():
+        order = [i for i in np.lexsort((np.arange(2000), -scores[q])) if i != q][:5]
+        assert best == [(i, scores[q, i]) for i in order]
+    pivots = choose_pivots(whole[:1000].astype(float), 12)
+    distances = np.linalg.norm(whole[:, None] - pivots, axis=2)
+    regions = [distances.argmin(axis=1) == i for i in range(12)]
+    lows, highs = (np.array([of(distances[r], axis=0) for r in regions]) for of in (np.min, np.max))
+    squares = np.array([(whole[r] ** 2).sum(axis=1).max() for r in regions])
+    reach = [len(regions_in_reach(distances[q], (whole[q] ** 2).sum(), found[q][-1][1], lows, highs, squares))
+             for q in found]
+    assert np.mean(reach) < 6  # of 12
+
+
+def test_regions_out_of_reach():
+    assert regions_of([5, 1, 9, 0, 3], 6).tolist() == [0, 0, 1, 2, 2]
+    # One pivot at 0; a query at 10 with a score of 90 at hand; rows at 9 to 11, and at 1 to 2.
+    reach = regions_in_reach(np.array([10.0]), 100.0, 90.0, np.array([[9.0], [1.0]]), np.array([[11.0], [2.0]]),
+                             np.array([121.0, 4.0]))
+    assert reach.tolist() == [0]
+
+
 def test_curves_show_different_copies_of_a_common_vector(spark):
     rows = np.random.default_rng(4).normal(size=(1500, 12))
     rows[::3] = 3 * rows[0]
