@@ -60,6 +60,8 @@ def regions_in_reach(distances: np.ndarray, square: float, least: float, lows: n
 def search_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` best candidates of one block; those below the query's ``least`` may be missing."""
     found = []
+    if candidates.empty:  # a small region may leave a part without rows
+        queries = queries[:0]
     vectors, table = matrix(candidates["vector"]).astype(np.int64), matrix(candidates["distances"])
     ids, squares = candidates["vec_id"].to_numpy(), (vectors.astype(float) ** 2).sum(axis=1)
     for query_id, vector, distances, start in zip(*(queries[c] for c in ("vec_id", "vector", "distances", "least"))):
