@@ -13,6 +13,7 @@ inverse; rare words, none of them hot, meet their documents in a join.
 from __future__ import annotations
 
 from collections import Counter
+from hashlib import md5
 from math import exp, log, log10
 
 import pyarrow as pa
@@ -134,8 +135,9 @@ def score_texts(documents: DataFrame, held_out, vocabulary_path: str, common_sha
             yield batch.append_column("weight", pa.array(weights, pa.float64()))
 
     words = staged(counts.mapInArrow(weigh, "word binary, learned long, seen long, weight double"), "word-weights")
-    # At most 1 / common_share words, of at most 64 bytes each, reach this share of all tokens.
-    frequent = words.where((F.col("seen") >= common_share * seen) & (F.octet_length("word") <= 64))
+    # At most 1 / common_share words reach this share of all tokens; those over 64 bytes are known by their digest.
+    frequent = words.where(F.col("seen") >= common_share * seen).select(
+        F.expr("if(octet_length(word) <= 64, word, unhex(md5(word)))").alias("word"), "learned", "weight")
     common = spark.sparkContext.broadcast({bytes(r["word"]): (r["learned"], r["weight"]) for r in frequent.collect()})
     unit = log10(train_tokens + 0.5 * (distinct + 1))
     end = Lattice(vocabulary.value, used, ends).end / log(10)
@@ -151,7 +153,7 @@ def score_texts(documents: DataFrame, held_out, vocabulary_path: str, common_sha
                 n_tokens, n_known = sum(times.values()) + 1, int(ends > 0)
                 base, model = log10(ends + 0.5) - n_tokens * unit, end
                 for word, n in times.items():
-                    if found := known.get(word):
+                    if found := known.get(word if len(word) <= 64 else md5(word).digest()):
                         n_known += n if found[0] else 0
                         base += n * log10(found[0] + 0.5)
                         model += n * found[1]

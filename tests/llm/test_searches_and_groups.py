@@ -119,6 +119,18 @@ def test_components_of_chains(spark):
     assert found == {**{i: 100 for i in range(100, 131)}, 5: 5, 9: 5, 900: 5}
 
 
+def test_components_of_random_links_and_a_hub(spark):
+    links = [*map(tuple, np.random.default_rng(4).integers(0, 400, (250, 2)).tolist()),
+             *((1000, i) for i in range(1001, 1400)), (1200, 2)]
+    want = {i: i for a, b in links if a != b for i in (a, b)}
+    for a, b in links:
+        if a != b:
+            a, b = sorted((want[a], want[b]))
+            want = {i: a if c == b else c for i, c in want.items()}
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert len(found) == len(want) and {r["node"]: r["component"] for r in found} == want
+
+
 def test_near_duplicate_groups(spark):
     base = [f"w{i}" for i in range(200)]
     edited = [*base[:100], "other", *base[101:]]
