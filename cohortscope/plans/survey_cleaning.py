@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,22 +76,20 @@ def quarantined_survey_responses(responses: DataFrame, schools: DataFrame) -> Da
 def run_clean_survey_responses(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Batch job: write ``<out_dir>/clean`` and ``<out_dir>/quarantine``.
 
-    The flagged forms are persisted so the current-form selection runs once for
-    both outputs; both are written with overwrite, so a re-run on the same
-    input leaves the same tables.
+    A form is quarantined if it is the latest of those from unknown schools and
+    its student and wave have no clean form, so only forms of unknown schools and
+    the keys of the clean table are read for it.  Both tables are written with
+    overwrite, so a re-run on the same input leaves the same tables.
     """
     responses = read_table(spark, base_dir, "survey_responses")
     schools = read_table(spark, base_dir, "schools")
-    flagged = _flagged(responses, schools).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = write_table(flagged.where(F.col("__known")).select(*RESPONSE_COLUMNS),
-                            os.path.join(out_dir, "clean"))
-        quarantine = write_table(
-            flagged.where(F.col("__known").isNull()).select(*RESPONSE_COLUMNS, F.lit(UNKNOWN_SCHOOL).alias("quarantine_reason")),
-            os.path.join(out_dir, "quarantine"))
-    finally:
-        flagged.unpersist()
-    return {"clean": clean, "quarantine": quarantine}
+    clean = write_table(clean_survey_responses(responses, schools), os.path.join(out_dir, "clean"))
+    settled = spark.read.schema(SURVEY_RESPONSES).parquet(clean).selectExpr("student_ref _student", "wave _wave")
+    unknown = responses.join(schools.select(F.col("school_code").alias("_code")),
+                             clean_school_code() == F.col("_code"), "left_anti")
+    left = quarantined_survey_responses(unknown, schools).join(
+        settled, F.expr("student_ref <=> _student and wave <=> _wave"), "left_anti")
+    return {"clean": clean, "quarantine": write_table(left, os.path.join(out_dir, "quarantine"))}
 
 
 def clean_survey_responses_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

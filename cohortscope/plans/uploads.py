@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,18 +104,14 @@ def quarantined_upload_lines(uploads: DataFrame) -> DataFrame:
 
 
 def run_parse_survey_uploads(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Batch job: write ``<out_dir>/parsed`` and ``<out_dir>/quarantine``."""
+    """Batch job: write ``<out_dir>/parsed`` and ``<out_dir>/quarantine``.
+
+    Each table reads the lines once.  Looking for malformed lines needs no
+    shuffle, which costs less than keeping the fields of all lines for it.
+    """
     uploads = read_table(spark, base_dir, "survey_uploads")
-    classified = classify_upload_lines(uploads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed = latest_per_key(upload_records(classified), ["student_ref", "wave"], RECORD_ORDER).select(*PARSED_COLUMNS)
-        parsed_path = write_table(parsed, os.path.join(out_dir, "parsed"))
-        quarantine_path = write_table(
-            rejected_lines(classified),
-            os.path.join(out_dir, "quarantine"))
-    finally:
-        classified.unpersist()
-    return {"parsed": parsed_path, "quarantine": quarantine_path}
+    return {"parsed": write_table(parse_survey_uploads(uploads), os.path.join(out_dir, "parsed")),
+            "quarantine": write_table(quarantined_upload_lines(uploads), os.path.join(out_dir, "quarantine"))}
 
 
 def parse_survey_uploads_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

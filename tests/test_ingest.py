@@ -49,6 +49,24 @@ def test_unknown_school_goes_to_quarantine(spark, sf001, tmp_path):
     assert clean.where(F.col("school_code") == hot.strip().upper()).count() == 0
 
 
+def test_cleaning_job_quarantines_the_latest_forms_of_unknown_schools(spark, odd, tmp_path):
+    """Some students have forms of known and of unknown schools in one wave."""
+    from cohortscope.sources import read_table
+    responses = read_table(spark, odd, "survey_responses")
+    moved = responses.withColumn("school_code", F.lit("elsewhere")).withColumn(
+        "submitted_at", F.expr("submitted_at + make_interval(0, 0, 0, if(response_id % 2 = 0, 1, -1))"))
+    responses = responses.unionByName(moved.where("response_id % 5 < 2"))
+    schools = read_table(spark, odd, "schools").where("school_code is not null")
+    responses.write.parquet(str(tmp_path / "survey_responses.parquet"))
+    schools.write.parquet(str(tmp_path / "schools.parquet"))
+    paths = C.run_clean_survey_responses(spark, str(tmp_path), str(tmp_path / "out"))
+    for name, want in (("clean", C.clean_survey_responses(responses, schools)),
+                       ("quarantine", C.quarantined_survey_responses(responses, schools))):
+        found = spark.read.parquet(paths[name])
+        assert found.columns == want.columns and found.count() == want.count() > 0
+        assert found.exceptAll(want).isEmpty()
+
+
 def test_upload_parsing_edge_lines(spark):
     # Made-up upload lines for the test: a BOM header, CR endings, quotes, bad fields.
     from cohortscope.functions.csv_fields import HEADER_LINE
