@@ -152,8 +152,10 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = 16,
         meetings = table.sparkSession.createDataFrame(
             pairs, "cell int, region int, parts int, query_region int, query_parts int")
         meetings = meetings if "cell" in on else meetings.drop("cell").distinct()
-        return rows.join(F.broadcast(meetings), on).select("*", F.pmod(F.xxhash64("vec_id"), F.col(own + "s")).alias(own),
-                           F.explode(F.expr(f"sequence(0, {other}s - 1)")).alias(other))
+        # Both sides need keys of one type: equal numbers of different types are shuffled to different partitions.
+        part = F.pmod(F.xxhash64("vec_id"), F.col(own + "s")).cast("int")
+        return rows.join(F.broadcast(meetings), on).select("*", part.alias(own),
+                                                           F.explode(F.expr(f"sequence(0, {other}s - 1)")).alias(other))
 
     sides = (dealt(aimed, ["query_region", "region"], "query_part", "part"), dealt(table, ["cell"], "part", "query_part"))
     queries, candidates = (side.groupBy("query_region", "query_part", "region", "part") for side in sides)

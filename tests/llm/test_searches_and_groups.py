@@ -75,6 +75,29 @@ def test_exact_search_skips_regions_and_stays_exact(spark):
     assert np.mean(reach) < 6  # of 12
 
 
+def test_exact_search_over_many_partitions(spark):
+    """Blocks meet their counterparts however many partitions the shuffle leaves."""
+    rows = np.random.default_rng(8).normal(size=(600, 6))
+    data = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    whole = np.floor(256 * rows).astype(np.int64)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in
+                 exact_top_k(data, "vec_id % 50 = 0", query_block=5, candidate_block=90).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = {}
+    for q in range(0, 600, 50):
+        scores = whole @ whole[q]
+        best = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:5]
+        want |= {(q, rank): (i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert found == want
+
+
 def test_regions_out_of_reach():
     assert regions_of([5, 1, 9, 0, 3], 6).tolist() == [0, 0, 1, 2, 2]
     # One pivot at 0; a query at 10 with a score of 90 at hand; rows at 9 to 11, and at 1 to 2.
