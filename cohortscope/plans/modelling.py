@@ -18,6 +18,8 @@ import os
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import RandomForestRegressor
@@ -351,20 +353,35 @@ MEASURES = ["G1", "G2", "G3", "age", "Medu", "Fedu", "studytime", "failures", "g
             "absences"]
 
 
+def _pair_sums(batches):
+    """Per subject and pair of measures: count, sums, squares and products over the rows that have both."""
+    first, second = np.triu_indices(len(MEASURES), 1)
+    names = np.array(MEASURES, object)
+    for batch in batches:
+        for subject, rows in batch.groupby("subject", dropna=False):
+            values = rows[MEASURES].to_numpy(float)
+            known = (~np.isnan(values)).astype(float)
+            values = np.nan_to_num(values)
+            total, squares = values.T @ known, (values ** 2).T @ known
+            yield pd.DataFrame({
+                "subject": None if pd.isna(subject) else subject, "measure_a": names[first], "measure_b": names[second],
+                "n": (known.T @ known)[first, second], "x": total[first, second], "y": total[second, first],
+                "xx": squares[first, second], "yy": squares[second, first], "xy": (values.T @ values)[first, second]})
+
+
 def survey_grade_correlations(courses: DataFrame) -> DataFrame:
     """Pearson correlation of every two measures per subject, over the courses that have both.
 
-    Each course is expanded into its pairs inside the task and combined there,
-    so the shuffle carries one row per task, subject and pair.  ``r`` is NULL
-    where one of the two measures does not vary.
+    Tasks add up all pairs of a batch of courses at once, so the shuffle
+    carries one row per batch, subject and pair.  Measures are whole numbers,
+    whose sums are exact.  ``r`` is NULL where one of the two does not vary.
     """
-    pairs = [F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"),
-                      F.when(F.col(b).isNotNull(), F.col(a)).cast("double").alias("x"),
-                      F.when(F.col(a).isNotNull(), F.col(b)).cast("double").alias("y"))
-             for a, b in combinations(MEASURES, 2)]
-    spread = F.sqrt(F.var_pop("x")) * F.sqrt(F.var_pop("y"))
-    return courses.select("subject", F.inline(F.array(*pairs))).groupBy("subject", "measure_a", "measure_b").agg(
-        F.count("x").alias("n"), F.try_divide(F.covar_pop("x", "y"), spread).alias("r"))
+    sums = ["n", "x", "y", "xx", "yy", "xy"]
+    parts = courses.select("subject", *[F.col(m).cast("double") for m in MEASURES]).mapInPandas(
+        _pair_sums, "subject string, measure_a string, measure_b string, " + ", ".join(f"{s} double" for s in sums))
+    totals = parts.groupBy("subject", "measure_a", "measure_b").agg(*[F.sum(s).alias(s) for s in sums])
+    return totals.select("subject", "measure_a", "measure_b", F.col("n").cast("long").alias("n"),
+                         F.expr("try_divide(n * xy - x * y, sqrt(n * xx - x * x) * sqrt(n * yy - y * y))").alias("r"))
 
 
 def survey_grade_correlations_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

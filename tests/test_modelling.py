@@ -1,5 +1,6 @@
 """Feature preparation, keyed splits, model tables and forests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -192,3 +193,23 @@ def test_tuned_grade_forest(spark, sf001, tmp_path):
     # The saved model, loaded again, makes the same errors on the held-out students.
     scored = MO.score_courses(test, path).selectExpr("sqrt(avg(pow(G3 - prediction, 2)))").first()[0]
     assert abs(scored - chosen["test_rmse"]) < 1e-9
+
+
+def test_correlations_do_not_multiply_courses(spark):
+    """All pairs of a course are added up side by side; missing answers and constant measures stay out of r."""
+    rng = np.random.default_rng(5)
+    rows = rng.integers(0, 20, size=(300, len(MO.MEASURES))).astype(object)
+    rows[rng.random(rows.shape) < 0.2] = None
+    rows[:, 3] = 17
+    courses = spark.createDataFrame([("Math" if i % 3 else "Art", *r) for i, r in enumerate(rows.tolist())],
+                                    "subject string, " + ", ".join(f"{m} int" for m in MO.MEASURES)).repartition(4)
+    result = MO.survey_grade_correlations(courses)
+    assert "Generate" not in result._jdf.queryExecution().toString()
+    found = {(r["subject"], r["measure_a"], r["measure_b"]): (r["n"], r["r"]) for r in result.collect()}
+    assert len(found) == 2 * 78
+    for (subject, a, b), (n, r) in found.items():
+        pair = [(row[MO.MEASURES.index(a)], row[MO.MEASURES.index(b)]) for i, row in enumerate(rows)
+                if ("Math" if i % 3 else "Art") == subject]
+        pair = np.array([p for p in pair if None not in p], float)
+        assert n == len(pair)
+        assert r is None if "age" in (a, b) else r == pytest.approx(np.corrcoef(pair.T)[0, 1], abs=1e-12)
