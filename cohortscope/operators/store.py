@@ -92,6 +92,8 @@ def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence,
 
     ``wanted`` limits the reading to the buckets of its keys (other keys of
     those buckets come along); ``before`` leaves out that batch and later ones.
+    With ``placed_by``, rows that are equal in it come in one partition, so that
+    joins and windows on it need no further shuffle.
     """
     batches = _batches(like.sparkSession, path, before)
     if not batches:
@@ -104,7 +106,11 @@ def read_store(like: DataFrame, path: str, keys: Sequence[str], order: Sequence,
         bucket = bucket_of(placed_by or keys, buckets or DEFAULT_BUCKETS)
         touched = wanted.select(bucket.alias(BUCKET)).distinct().collect()
         rows = rows.where(F.col(BUCKET).isin([r[BUCKET] for r in touched]))
-    return latest_per_key(rows, keys, order).select(*like.columns)
+    if placed_by:
+        rows = rows.repartition(*placed_by)
+    if len(batches) > 1:  # a batch holds each key once
+        rows = latest_per_key(rows, keys, order)
+    return rows.select(*like.columns)
 
 
 def merge_batches(like: DataFrame, path: str, keys: Sequence[str], order: Sequence, buckets: int | None = None,

@@ -9,6 +9,8 @@ older submission never replaces a newer one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +35,20 @@ def _form_first():
 MERGE_ORDER = ["submitted_at", _form_first, "source_id"]
 
 
-def survey_sources(clean_forms: DataFrame, parsed_uploads: DataFrame) -> DataFrame:
+def survey_sources(clean_forms: DataFrame, parsed_uploads: DataFrame,
+                   answers: Sequence[str] = CLEANED_ANSWERS) -> DataFrame:
     """Both inputs in the merged layout, tagged with ``source`` and ``source_id``."""
-    forms = clean_forms.select("student_ref", "wave", "school_code", "submitted_at", *CLEANED_ANSWERS,
+    forms = clean_forms.select("student_ref", "wave", "school_code", "submitted_at", *answers,
                                F.lit("form").alias("source"), F.col("response_id").alias("source_id"))
-    uploads = parsed_uploads.select("student_ref", "wave", "school_code", "submitted_at", *CLEANED_ANSWERS,
+    uploads = parsed_uploads.select("student_ref", "wave", "school_code", "submitted_at", *answers,
                                     F.lit("upload").alias("source"), F.col("upload_id").alias("source_id"))
     return forms.unionByName(uploads)
 
 
-def merge_survey_sources(clean_forms: DataFrame, parsed_uploads: DataFrame) -> DataFrame:
-    """One row per (student_ref, wave) over both sources."""
-    both = survey_sources(clean_forms, parsed_uploads)
-    return latest_per_key(both, KEY, MERGE_ORDER).select(*MERGED_COLUMNS)
+def merge_survey_sources(clean_forms: DataFrame, parsed_uploads: DataFrame,
+                         answers: Sequence[str] = CLEANED_ANSWERS) -> DataFrame:
+    """One row per (student_ref, wave) over both sources, with the ``answers`` named."""
+    return latest_per_key(survey_sources(clean_forms, parsed_uploads, answers), KEY, MERGE_ORDER)
 
 
 def merged_survey_from_tables(spark: SparkSession, base_dir: str) -> DataFrame:

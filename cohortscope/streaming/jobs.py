@@ -25,7 +25,7 @@ from cohortscope.operators.latest import latest_per_key
 from cohortscope.operators.store import merge_batches, read_folder, read_store, upsert_latest, write_batch_partition
 from cohortscope.plans import grades as G
 from cohortscope.plans.merge import merge_survey_sources
-from cohortscope.plans.modelling import MODEL_TABLE_COLUMNS, with_last_form
+from cohortscope.plans.modelling import MODEL_ANSWERS, MODEL_TABLE_COLUMNS, with_last_form
 from cohortscope.plans.survey_cleaning import RESPONSE_COLUMNS, UNKNOWN_SCHOOL, with_known_schools
 from cohortscope.plans.uploads import (
     PARSED_COLUMNS,
@@ -392,15 +392,19 @@ _BY_STUDENT = ["student_ref"]
 
 def _model_rows(forms: DataFrame, uploads: DataFrame, grades: DataFrame) -> DataFrame:
     """Every current course with the student's last survey answers, if there are any."""
-    merged = merge_survey_sources(forms.where(F.col("_known")), uploads)
+    merged = merge_survey_sources(forms.where(F.col("_known")), uploads, MODEL_ANSWERS)
     return with_last_form(grades, merged, how="left").withColumn("_batch", F.lit(None).cast("long"))
 
 
 def _feed_rows(rows: dict[str, DataFrame], schools: DataFrame) -> list[tuple[str, DataFrame, list, list]]:
-    """(store, rows, key, order) of the three stores that the model table is made from."""
-    return [("forms", with_known_schools(rows["survey_responses"], schools), SURVEY_KEY, SURVEY_ORDER),
-            ("uploads", upload_records(classify_upload_lines(rows["survey_uploads"])), SURVEY_KEY, RECORD_ORDER),
-            ("grades", G.clean_grade_rows(rows["grade_records"]), G.COURSE_KEY, G.RECORD_ORDER)]
+    """(store, rows, key, order) of the three stores that the model table is made from, with the columns it needs."""
+    survey = [*SURVEY_KEY, "school_code", "submitted_at", *MODEL_ANSWERS]
+    return [("forms", with_known_schools(rows["survey_responses"], schools).select(*survey, "response_id", "_known"),
+             SURVEY_KEY, SURVEY_ORDER),
+            ("uploads", upload_records(classify_upload_lines(rows["survey_uploads"])).select(
+                *survey, "uploaded_at", "upload_id", "line_no"), SURVEY_KEY, RECORD_ORDER),
+            ("grades", G.clean_grade_rows(rows["grade_records"]).select(*G.COURSE_KEY, "G1", "G2", "G3", *G.RECORD_ORDER),
+             G.COURSE_KEY, G.RECORD_ORDER)]
 
 
 def course_model_batch(batch: DataFrame, batch_id: int, schools: DataFrame, out_dir: str,

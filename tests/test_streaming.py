@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from cohortscope.operators.store import read_store, upsert_latest
 from cohortscope.plans import grades as G
 from cohortscope.plans import survey_cleaning as C
 from cohortscope.plans import uploads as U
@@ -255,3 +256,21 @@ def test_course_model_table_across_batches_and_a_restart(spark, sf0001, tmp_path
                                  merge_every=1)
     assert_same_rows(J.course_model_rows(spark, str(tmp_path / "out")), duck(sf0001), SURVEY_MODEL_TABLE_SQL)
     assert any("=-" in name for name in os.listdir(tmp_path / "out" / "forms"))  # batches were merged on the way
+
+
+def test_course_model_stores_hold_what_the_table_needs(spark, sf0001, tmp_path):
+    J.run_course_model_table(spark, sf0001, read_table(spark, sf0001, "schools"), str(tmp_path))
+    stored = {name: set(spark.read.parquet(str(tmp_path / name)).columns) for name in ("forms", "uploads", "grades")}
+    assert {"Walc", "submitted_at"} <= stored["forms"] & stored["uploads"] and "G3" in stored["grades"]
+    assert not {"guardian", "reason", "channel", "record_kind"} & set().union(*stored.values())
+
+
+def test_a_store_of_one_batch_is_read_without_a_shuffle(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 1, 6), ("a", 2, 1), ("b", 1, 2)], "k string, part int, at int")
+    path = str(tmp_path / "store")
+    upsert_latest(rows, path, ["k", "part"], ["at"], batch=0)
+    once = read_store(rows, path, ["k", "part"], ["at"])
+    assert "Exchange" not in once._jdf.queryExecution().toString()
+    assert _rows(once) == Counter([("a", 1, 6), ("a", 2, 1), ("b", 1, 2)])
+    upsert_latest(rows.selectExpr("k", "part", "at + 1 at"), path, ["k", "part"], ["at"], batch=1)
+    assert _rows(read_store(rows, path, ["k", "part"], ["at"])) == Counter([("a", 1, 7), ("a", 2, 2), ("b", 1, 3)])
