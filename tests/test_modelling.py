@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from cohortscope.operators import features as FE
@@ -195,6 +197,42 @@ def test_tuned_grade_forest(spark, sf001, tmp_path):
     assert abs(scored - chosen["test_rmse"]) < 1e-9
 
 
+def test_tuning_grows_one_forest_per_fold_and_tree_count(spark, tmp_path, monkeypatch):
+    """All depths are measured on the deepest forest, with the errors of forests grown to each depth alone."""
+    rng = np.random.default_rng(3)
+    rows = [(f"s{i}", "Math" if i % 3 else "Art", int(g), int(a), int(min(20, max(0, g + a % 5 - 2 + e))))
+            for i, (g, a, e) in enumerate(zip(rng.integers(0, 20, 900), rng.integers(0, 30, 900), rng.integers(-2, 3, 900)))]
+    answers = [c for c in MO.GRADE_FEATURES if c not in ("G1", "absences", "subject")]
+    courses = spark.createDataFrame(rows, "student_ref string, subject string, G1 int, absences int, G3 int").select(
+        "*", *[F.expr("'yes'" if c in MO.GRADE_CATEGORICAL else f"abs(hash(student_ref, '{c}')) % 5").alias(c)
+               for c in answers])
+    fits, fit = [], MO.RandomForestRegressor.fit
+    monkeypatch.setattr(MO.RandomForestRegressor, "fit", lambda self, *args: fits.append(self) or fit(self, *args))
+    depths = (1, 4, 6)
+    both = MO.tune_grade_forest(courses, str(tmp_path / "all"), depths=depths, tree_counts=(3, 5)).collect()
+    assert len(fits) == 3 * 2 + 1
+    alone = [MO.tune_grade_forest(courses, str(tmp_path / str(d)), depths=(d,), tree_counts=(3, 5)).collect()
+             for d in depths]
+    wanted = {(r["max_depth"], r["number_trees"]): r["cv_rmse"] for found in alone for r in found}
+    assert {(r["max_depth"], r["number_trees"]): r["cv_rmse"] for r in both} == pytest.approx(wanted, abs=1e-9)
+    assert len({round(v, 6) for v in wanted.values()}) == 6
+
+
+def test_errors_by_depth_are_those_of_forests_of_that_depth(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(Vectors.dense(x), float(x[0] * x[1] + x[2])) for x in rng.random((600, 4)).tolist()],
+                                 ["prepared_features", "y"]).repartition(3).localCheckpoint()
+
+    def forest(depth):
+        return MO.RandomForestRegressor(**MO.forest_params("y", max_depth=depth, num_trees=4)).fit(rows)
+
+    rmse = RegressionEvaluator(labelCol="y", metricName="rmse")
+    wanted = [rmse.evaluate(forest(depth).transform(rows)) for depth in (0, 2, 5)]
+    assert MO.rmse_by_depth(forest(5), rows, "y", [0, 2, 5], str(tmp_path / "forest")) == pytest.approx(wanted, abs=1e-9)
+    with pytest.raises(ValueError, match="no rows"):
+        MO.rmse_by_depth(forest(2), rows.where("y < 0"), "y", [2], str(tmp_path / "none"))
+
+
 def test_correlations_do_not_multiply_courses(spark):
     """All pairs of a course are added up side by side; missing answers and constant measures stay out of r."""
     rng = np.random.default_rng(5)
